@@ -2,6 +2,7 @@
 
 from tierline.functions.columns import (
     all_present,
+    elapsed_ms,
     file_name,
     finite,
     hour_of_time,
@@ -21,6 +22,7 @@ from tierline.functions.columns import (
 
 __all__ = [
     "all_present",
+    "elapsed_ms",
     "file_name",
     "finite",
     "hour_of_time",
