@@ -32,6 +32,9 @@ LEDGER = "control.file_ledger"
 LOAD_LOG = "control.load_log"
 STATUS_LOG = "control.status_log"
 MARKS = "control.extract_marks"
+# Running revenue by segment and category, kept by the stream as per-batch parts.
+REVENUE_PARTS = "gold.revenue_segment_category_parts"
+REVENUE_TRANSACTIONS = "gold.revenue_segment_category_transactions"
 
 DATA_TABLES = [BRONZE, SILVER, FACT, CUSTOMERS, PRODUCTS]
 
@@ -45,6 +48,13 @@ SCHEMAS: dict[str, T.StructType] = {
     LOAD_LOG: schemas.LOAD_LOG_SCHEMA,
     STATUS_LOG: T.StructType(schemas.STATUS_LOG_SCHEMA.fields + [T.StructField("run_ts", T.StringType(), False)]),
     MARKS: schemas.MARK_LOG_SCHEMA,
+    REVENUE_PARTS: T.StructType.fromDDL(
+        "phan_khuc_khach_hang string, loai_san_pham string, facts bigint, new_transactions bigint, "
+        "quantity bigint, revenue decimal(22,2), batch_id bigint"
+    ),
+    REVENUE_TRANSACTIONS: T.StructType.fromDDL(
+        "phan_khuc_khach_hang string, loai_san_pham string, ma_giao_dich bigint, batch_id bigint"
+    ),
 }
 
 PARTITIONS: dict[str, list[str]] = {
@@ -57,6 +67,8 @@ PARTITIONS: dict[str, list[str]] = {
     LOAD_LOG: ["table_name", schemas.BATCH_ID],
     STATUS_LOG: ["run_ts"],
     MARKS: ["run_ts"],
+    REVENUE_PARTS: [schemas.BATCH_ID],
+    REVENUE_TRANSACTIONS: [schemas.BATCH_ID],
 }
 
 
@@ -75,16 +87,19 @@ class Layers:
     root: str
     fail_after: int | None = None
     writes: int = field(default=0)
+    _created: bool = field(default=False, repr=False)
 
     def path(self, table: str) -> str:
         layer, name = table.split(".")
         return os.path.join(self.root, layer, name)
 
     def create(self) -> None:
-        """Create every missing table (an empty partitioned directory)."""
-        for table, schema in SCHEMAS.items():
-            empty = self.spark.createDataFrame([], schema)
-            empty.write.mode("append").partitionBy(*PARTITIONS[table]).parquet(self.path(table))
+        """Create every missing table (an empty directory) once per instance."""
+        if self._created:
+            return
+        for table in SCHEMAS:
+            make_dirs(self.spark, self.path(table))
+        self._created = True
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
@@ -121,6 +136,14 @@ class Layers:
             self.spark.sql(f"ALTER TABLE `{db}`.`{name}` RECOVER PARTITIONS")
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a directory on whatever file system ``path`` names (through the
+    session's Hadoop configuration, so object stores and HDFS work too)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns in declared order after checking that
     every name is present with the declared type.  Nothing is cast or

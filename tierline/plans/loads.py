@@ -131,6 +131,26 @@ def plan_new_batches(layers: Layers, landing: Landing, run_ts: datetime) -> Data
     return rejected
 
 
+def load_table(layers: Layers, table: str, df: DataFrame, batches: list[int], run_ts: datetime) -> tuple[int, int]:
+    """Write one table's rows for ``batches``, then its load-log rows; returns
+    (batches, rows added)."""
+    layers.write(table, df)
+    counts = batch_counts(layers, table, batches)
+    log = layers.spark.createDataFrame([(table, b, run_ts, n, "ok") for b, n in counts.items()], schemas.LOAD_LOG_SCHEMA)
+    layers.write(L.LOAD_LOG, log)
+    return len(batches), sum(counts.values())
+
+
+def refine_batches(layers: Layers, batches: list[int], run_ts: datetime) -> dict[str, tuple[int, int]]:
+    """Silver, both dimensions (before facts) and fact for bronze batches
+    already written; used by the stream, where each micro-batch is a batch."""
+    added = {L.SILVER: load_table(layers, L.SILVER, build_silver(layers, batches), batches, run_ts)}
+    for table in (L.CUSTOMERS, L.PRODUCTS):
+        added[table] = load_table(layers, table, build_dimension(layers, table, batches), batches, run_ts)
+    added[L.FACT] = load_table(layers, L.FACT, build_fact(layers, batches), batches, run_ts)
+    return added
+
+
 def load_run(
     layers: Layers,
     landing: Landing,
@@ -159,13 +179,7 @@ def load_run(
             df = build_fact(layers, batches)
         else:
             df = build_dimension(layers, table, batches)
-        layers.write(table, df)
-        counts = batch_counts(layers, table, batches)
-        log = spark.createDataFrame(
-            [(table, b, run_ts, n, "ok") for b, n in counts.items()], schemas.LOAD_LOG_SCHEMA
-        )
-        layers.write(L.LOAD_LOG, log)
-        added[table] = (len(batches), sum(counts.values()))
+        added[table] = load_table(layers, table, df, batches, run_ts)
     if probes is not None:
         stamp = run_ts.strftime("%Y%m%d_%H%M%S")
         layers.write(L.STATUS_LOG, status_rows(probes).withColumn("run_ts", F.lit(stamp)))

@@ -15,10 +15,12 @@ A landing zone offers two things to the loads:
 from __future__ import annotations
 
 import os
+import sys
 from dataclasses import dataclass
 from typing import Protocol
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +38,11 @@ OBJECT_SCHEMA = T.StructType(
 )
 
 
+# Functions of this module run on executors; ship them by value so workers
+# need nothing but pandas and pyarrow installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 class Landing(Protocol):
     def objects(self) -> DataFrame: ...
 
