@@ -48,12 +48,24 @@ SCHEMAS: dict[str, T.StructType] = {
     LOAD_LOG: schemas.LOAD_LOG_SCHEMA,
     STATUS_LOG: T.StructType(schemas.STATUS_LOG_SCHEMA.fields + [T.StructField("run_ts", T.StringType(), False)]),
     MARKS: schemas.MARK_LOG_SCHEMA,
-    REVENUE_PARTS: T.StructType.fromDDL(
-        "phan_khuc_khach_hang string, loai_san_pham string, facts bigint, new_transactions bigint, "
-        "quantity bigint, revenue decimal(22,2), batch_id bigint"
+    REVENUE_PARTS: T.StructType(
+        [
+            T.StructField("phan_khuc_khach_hang", T.StringType()),
+            T.StructField("loai_san_pham", T.StringType()),
+            T.StructField("facts", T.LongType()),
+            T.StructField("new_transactions", T.LongType()),
+            T.StructField("quantity", T.LongType()),
+            T.StructField("revenue", T.DecimalType(22, 2)),
+            T.StructField(schemas.BATCH_ID, T.LongType()),
+        ]
     ),
-    REVENUE_TRANSACTIONS: T.StructType.fromDDL(
-        "phan_khuc_khach_hang string, loai_san_pham string, ma_giao_dich bigint, batch_id bigint"
+    REVENUE_TRANSACTIONS: T.StructType(
+        [
+            T.StructField("phan_khuc_khach_hang", T.StringType()),
+            T.StructField("loai_san_pham", T.StringType()),
+            T.StructField("ma_giao_dich", T.LongType()),
+            T.StructField(schemas.BATCH_ID, T.LongType()),
+        ]
     ),
 }
 

@@ -9,6 +9,8 @@ folder so the plan does not grow with the number of rounds.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +43,11 @@ def chain_positions(nodes: DataFrame, node: str, parent: str, group: list[str])
         (F.col("n._next").isNotNull() & F.col("p._pid").isNull()).alias("_broken"),
     ).checkpoint()
 
-    # 2**MAX_ROUNDS exceeds any chain length; nodes still linked after that lie on a cycle.
-    for _ in range(MAX_ROUNDS):
+    # After r rounds every chain of up to 2**r links is ranked, so
+    # ceil(log2(nodes)) + 1 rounds suffice; nodes still linked then lie on a cycle.
+    total = state.count()
+    rounds = min(MAX_ROUNDS, max(1, math.ceil(math.log2(total + 1)) + 1))
+    for _ in range(rounds):
         if state.where(F.col("_next").isNotNull() & ~F.col("_broken")).limit(1).count() == 0:
             break
         hop = state.select(
