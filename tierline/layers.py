@@ -9,7 +9,9 @@ The control tables are the file ledger (which landed file became which
 batch, fixed before any data of the batch is written), the load log (one row
 per table and batch, written after the table's data: a batch counts as
 loaded into a table only once its log row exists), the status log of service
-health checks and the extract marks.
+health checks and the extract marks.  The ledger and the load log are
+append-only files without partitions (a repeated log row changes nothing),
+so reading them never lists one directory per batch.
 """
 
 from __future__ import annotations
@@ -75,8 +77,8 @@ PARTITIONS: dict[str, list[str]] = {
     FACT: [schemas.BATCH_ID],
     CUSTOMERS: [schemas.BATCH_ID],
     PRODUCTS: [schemas.BATCH_ID],
-    LEDGER: [schemas.BATCH_ID],
-    LOAD_LOG: ["table_name", schemas.BATCH_ID],
+    LEDGER: [],
+    LOAD_LOG: [],
     STATUS_LOG: ["run_ts"],
     MARKS: ["run_ts"],
     REVENUE_PARTS: [schemas.BATCH_ID],
@@ -117,14 +119,14 @@ class Layers:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
     def write(self, table: str, df: DataFrame) -> None:
-        """Replace the partitions present in ``df`` (and only those)."""
+        """Replace the partitions present in ``df`` (and only those); a table
+        without partitions (a log) is appended to, one file set per write."""
         conformed = conform(df, SCHEMAS[table])
-        (
-            conformed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITIONS[table])
-            .parquet(self.path(table))
-        )
+        if PARTITIONS[table]:
+            writer = conformed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(*PARTITIONS[table]).parquet(self.path(table))
+        else:
+            conformed.write.mode("append").parquet(self.path(table))
         self.writes += 1
         if self.fail_after is not None and self.writes == self.fail_after:
             raise InjectedFailure(f"stopped after write {self.writes} ({table})")
@@ -141,11 +143,12 @@ class Layers:
             self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             parts = ", ".join(f"`{p}`" for p in PARTITIONS[table])
+            partitioned = f" PARTITIONED BY ({parts})" if parts else ""
             self.spark.sql(
-                f"CREATE TABLE `{db}`.`{name}` ({cols}) USING parquet PARTITIONED BY ({parts}) "
-                f"LOCATION '{self.path(table)}'"
+                f"CREATE TABLE `{db}`.`{name}` ({cols}) USING parquet{partitioned} LOCATION '{self.path(table)}'"
             )
-            self.spark.sql(f"ALTER TABLE `{db}`.`{name}` RECOVER PARTITIONS")
+            if parts:
+                self.spark.sql(f"ALTER TABLE `{db}`.`{name}` RECOVER PARTITIONS")
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:

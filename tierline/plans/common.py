@@ -33,7 +33,10 @@ def loadable_rows(spark: SparkSession, folder: str) -> DataFrame:
 def history_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rows of every loadable file, each file cleaned as its own batch.
     Columns: the 26 source columns, file_path and modified_at."""
-    return clean(loadable_rows(spark, folder), [schemas.FILE_PATH])
+    # modified_at is a function of the file, so keying the de-duplication on
+    # it changes nothing, but every consumer (facts, both member tables) then
+    # reads one identical aggregate and Spark shuffles the rows only once.
+    return clean(loadable_rows(spark, folder), [schemas.FILE_PATH, "modified_at"])
 
 
 def history_customers(silver: DataFrame) -> DataFrame:

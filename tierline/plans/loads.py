@@ -10,7 +10,7 @@ One run does, in order:
 2. **Load every pending batch of every table**, each table in one job over all
    its pending batches: bronze (rows of the batch's file), silver (cleaned per
    batch), the two dimensions (new keys only), then the fact table.  A table's
-   pending batches are those its upstream has logged and it has not.
+   pending batches are the recorded batches it has not logged.
 3. After each table's data write, one load-log row per (table, batch).
 
 Each data write replaces exactly its own batch partitions, and the
@@ -21,10 +21,11 @@ run.  A second run with nothing new adds nothing.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierline import layers as L
@@ -40,7 +41,6 @@ from tierline.sources.tables import file_ledger, landed_rows, landing_objects, r
 
 BID = schemas.BATCH_ID
 STAGES = [L.BRONZE, L.SILVER, L.CUSTOMERS, L.PRODUCTS, L.FACT]
-UPSTREAM = {L.BRONZE: L.LEDGER, L.SILVER: L.BRONZE, L.CUSTOMERS: L.SILVER, L.PRODUCTS: L.SILVER, L.FACT: L.SILVER}
 SUMMARY_SCHEMA = "table_name string, batches bigint, rows_added bigint"
 # Batch id under which rows loaded before this lakehouse's own history are kept.
 PRIOR_BATCH = 0
@@ -63,18 +63,22 @@ def sorted_for_write(df: DataFrame, key: str) -> DataFrame:
     return df.repartitionByRange(BID, key).sortWithinPartitions(BID, key)
 
 
-def logged_batches(layers: Layers, table: str) -> DataFrame:
-    if table == L.LEDGER:
-        return layers.read(L.LEDGER).where(F.col(BID) > PRIOR_BATCH).select(BID).distinct()
-    log = layers.read(L.LOAD_LOG)
-    return log.where((F.col("table_name") == table) & (F.col("status") == "ok")).select(BID).distinct()
-
-
-def pending_batches(layers: Layers, table: str) -> list[int]:
-    """Batches the upstream has completed and this table has not (batch ids
-    are the only thing collected)."""
-    todo = logged_batches(layers, UPSTREAM[table]).join(logged_batches(layers, table), BID, "left_anti")
-    return sorted(r[0] for r in todo.collect())
+def pending_by_table(layers: Layers, tables: list[str]) -> dict[str, list[int]]:
+    """For each table, the recorded batches it has not logged yet, from one
+    read of the ledger and one of the load log (only batch ids are collected).
+    Tables run in order within a run, so whatever a table's upstream has not
+    finished yet, it finishes first."""
+    recorded = layers.read(L.LEDGER).where(F.col(BID) > PRIOR_BATCH).select(BID).distinct()
+    done = layers.read(L.LOAD_LOG).where(F.col("status") == "ok").select("table_name", BID).distinct()
+    rows = (
+        recorded.withColumn("table_name", F.explode(F.array(*[F.lit(t) for t in tables])))
+        .join(done, ["table_name", BID], "left_anti")
+        .collect()
+    )
+    pending: dict[str, list[int]] = {t: [] for t in tables}
+    for r in rows:
+        pending[r.table_name].append(r[BID])
+    return {t: sorted(b) for t, b in pending.items()}
 
 
 def _in(batches: list[int]):
@@ -109,10 +113,17 @@ def build_fact(layers: Layers, batches: list[int]) -> DataFrame:
     return sorted_for_write(project_fact(silver, [BID]), schemas.TRANSACTION_ID)
 
 
-def batch_counts(layers: Layers, table: str, batches: list[int]) -> dict[int, int]:
-    counts = layers.read(table).where(_in(batches)).groupBy(BID).count().collect()
-    found = {r[0]: r[1] for r in counts}
-    return {b: found.get(b, 0) for b in batches}
+def write_counted(layers: Layers, table: str, df: DataFrame, batches: list[int]) -> dict[int, int]:
+    """Write the rows and count them per batch in the same pass (observed
+    metrics of the write, one sum per batch)."""
+    if not batches:
+        layers.write(table, df)
+        return {}
+    observation = Observation(f"rows_{table}_{uuid.uuid4().hex}")
+    sums = [F.sum(F.when(F.col(BID) == b, F.lit(1)).otherwise(F.lit(0))).alias(f"b{b}") for b in batches]
+    layers.write(table, df.observe(observation, F.count(F.lit(1)).alias("_all"), *sums))
+    metrics = observation.get
+    return {b: int(metrics.get(f"b{b}") or 0) for b in batches}
 
 
 def plan_new_batches(layers: Layers, landing: Landing, run_ts: datetime) -> DataFrame:
@@ -134,8 +145,7 @@ def plan_new_batches(layers: Layers, landing: Landing, run_ts: datetime) -> Data
 def load_table(layers: Layers, table: str, df: DataFrame, batches: list[int], run_ts: datetime) -> tuple[int, int]:
     """Write one table's rows for ``batches``, then its load-log rows; returns
     (batches, rows added)."""
-    layers.write(table, df)
-    counts = batch_counts(layers, table, batches)
+    counts = write_counted(layers, table, df, batches)
     log = layers.spark.createDataFrame([(table, b, run_ts, n, "ok") for b, n in counts.items()], schemas.LOAD_LOG_SCHEMA)
     layers.write(L.LOAD_LOG, log)
     return len(batches), sum(counts.values())
@@ -164,10 +174,10 @@ def load_run(
     layers.create()
     rejected = plan_new_batches(layers, landing, run_ts)
     added: dict[str, tuple[int, int]] = {}
-    for table in STAGES:
-        if stages is not None and table not in stages:
-            continue
-        batches = pending_batches(layers, table)
+    todo = [t for t in STAGES if stages is None or t in stages]
+    pending = pending_by_table(layers, todo)
+    for table in todo:
+        batches = pending[table]
         if not batches:
             added[table] = (0, 0)
             continue

@@ -36,7 +36,9 @@ def write_bronze_batch(layers: Layers, rows: DataFrame, batch: int) -> None:
         ledger = files.select(
             "path", F.lit(batch).cast("bigint").alias(BID), F.lit(run_ts).cast("timestamp").alias("loaded_at")
         )
-        layers.write(L.LEDGER, ledger)
+        # The ledger is append-only: a replayed micro-batch records its files once.
+        if layers.read(L.LEDGER).where(F.col(BID) == batch).limit(1).count() == 0:
+            layers.write(L.LEDGER, ledger)
         load_table(layers, L.BRONZE, sorted_for_write(tagged, schemas.TRANSACTION_ID), [batch], run_ts)
     finally:
         rows.unpersist()
