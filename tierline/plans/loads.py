@@ -85,6 +85,12 @@ def _in(batches: list[int]):
     return F.col(BID).isin(batches)
 
 
+def read_increment(df: DataFrame, after: int, through: int) -> DataFrame:
+    """Rows of batches in (after, through]: a partition filter, so only those
+    batch directories are listed and read."""
+    return df.where((F.col(BID) > after) & (F.col(BID) <= through))
+
+
 def build_bronze(layers: Layers, landing: Landing, batches: list[int]) -> DataFrame:
     files = layers.read(L.LEDGER).where(_in(batches)).select("path", BID)
     rows = landing.rows(files).join(files.withColumnRenamed("path", schemas.FILE_PATH), schemas.FILE_PATH)
