@@ -51,7 +51,7 @@ def test_total_quantiles_rank_error(spark, sf01):
 
 def test_latency_percentiles_rank_error(spark, odd):
     got = service_latency_percentiles_approx(spark, odd).collect()
-    checks = distinct_checks(health_probes(spark, odd)).where("ok").select("service", "elapsed_ms").collect()
+    checks = distinct_checks(health_probes(spark, odd)).where("ok AND elapsed_ms IS NOT NULL").select("service", "elapsed_ms").collect()
     values = {}
     for r in checks:
         values.setdefault(r.service, []).append(r.elapsed_ms)

@@ -49,7 +49,6 @@ def history_products(silver: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- DuckDB SQL
 
-_COLS = ", ".join(schemas.SOURCE_COLUMNS)
 _G_COLS = ", ".join(f"g.{c}" for c in schemas.SOURCE_COLUMNS)
 _NOT_NULL = " AND ".join(f"g.{c} IS NOT NULL" for c in schemas.SOURCE_COLUMNS)
 _FIRST_ORDER = ", ".join(["modified_at", "file_path"] + schemas.FIRST_ROW_ORDER)
