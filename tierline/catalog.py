@@ -34,6 +34,7 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "new_members_by_month": (customers.new_members_by_month, customers.NEW_MEMBERS_BY_MONTH_SQL),
     "distinct_customers_per_day_approx": (customers.distinct_customers_per_day_approx, None),
     "total_quantiles_by_category_approx": (customers.total_quantiles_by_category_approx, None),
+    "repeat_customers_by_month": (customers.repeat_customers_by_month, customers.REPEAT_CUSTOMERS_BY_MONTH_SQL),
     # landing zone and ledger
     "list_data_files": (landing.list_data_files, landing.LIST_DATA_FILES_SQL),
     "plan_pending_batches": (landing.plan_pending_batches, landing.PLAN_PENDING_BATCHES_SQL),
@@ -66,6 +67,7 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "dimension_key_conflicts": (quality.dimension_key_conflicts, quality.DIMENSION_KEY_CONFLICTS_SQL),
     "facts_without_dimension": (quality.facts_without_dimension, quality.FACTS_WITHOUT_DIMENSION_SQL),
     "nonpositive_totals_by_month": (quality.nonpositive_totals_by_month, quality.NONPOSITIVE_TOTALS_BY_MONTH_SQL),
+    "refunds_by_category": (quality.refunds_by_category, quality.REFUNDS_BY_CATEGORY_SQL),
     # loads (each writes a new lakehouse under the shared checkpoint folder)
     "load_bronze": (loads.load_bronze, loads.LOAD_BRONZE_SQL),
     "load_silver": (loads.load_silver, loads.LOAD_SILVER_SQL),

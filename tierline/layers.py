@@ -140,7 +140,12 @@ class Layers:
             layer, name = table.split(".")
             db = f"{database_prefix}{layer}"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-            self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
+            if self.spark.catalog.tableExists(f"`{db}`.`{name}`"):
+                existing = self.spark.catalog.getTable(f"`{db}`.`{name}`")
+                if existing.tableType != "EXTERNAL":
+                    raise ValueError(f"{db}.{name} exists as a {existing.tableType} table; not replacing it")
+                # Only the catalog entry of an external table goes; its files stay.
+                self.spark.sql(f"DROP TABLE `{db}`.`{name}`")
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             parts = ", ".join(f"`{p}`" for p in PARTITIONS[table])
             partitioned = f" PARTITIONED BY ({parts})" if parts else ""

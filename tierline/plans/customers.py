@@ -199,3 +199,35 @@ def total_quantiles_by_category_approx(spark: SparkSession, folder: str) -> Data
             "n",
         )
     )
+
+
+# ------------------------------------------------------ repeat customers
+
+
+def repeat_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: customers with facts, those with two or more distinct
+    transactions that month, and the repeat rate.  Per-customer counts are
+    aggregated first, so a busy customer is one row before the monthly sum."""
+    per_customer = (
+        history_silver(spark, folder)
+        .where(valid_date("ngay"))
+        .groupBy(month_of("ngay").alias("month"), schemas.CUSTOMER_KEY)
+        .agg(F.countDistinct("ma_giao_dich").alias("_t"))
+    )
+    return per_customer.groupBy("month").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count(F.when(F.col("_t") >= 2, F.lit(1))).alias("repeat_customers"),
+        (F.count(F.when(F.col("_t") >= 2, F.lit(1))) / F.count(F.lit(1))).cast("double").alias("repeat_rate"),
+    )
+
+
+REPEAT_CUSTOMERS_BY_MONTH_SQL = f"""
+WITH {HISTORY_SILVER_SQL},
+per_customer AS (
+  SELECT substr(ngay, 1, 7) AS month, ma_khach_hang, count(DISTINCT ma_giao_dich) AS t
+  FROM silver WHERE {valid_date_sql("ngay")} GROUP BY 1, 2
+)
+SELECT month, count(*)::BIGINT AS customers, count(*) FILTER (WHERE t >= 2)::BIGINT AS repeat_customers,
+       CAST(count(*) FILTER (WHERE t >= 2) AS DOUBLE) / count(*) AS repeat_rate
+FROM per_customer GROUP BY 1
+"""

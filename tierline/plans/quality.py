@@ -339,3 +339,36 @@ FROM giao_dich g JOIN loadable l ON g.file_path = l.path
 WHERE {valid_date_sql("ngay")}
 GROUP BY 1
 """
+
+
+# ------------------------------------------------------- refunds by category
+
+
+def refunds_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Refunds (negative totals) per product category as stored on the landed
+    rows of loadable files, copies included: the returns that cleaning drops
+    from silver, with their share of the category's rows that carry a total."""
+    t = F.col("tong_tien")
+    return (
+        loadable_rows(spark, folder)
+        .where(t.isNotNull() & ~F.isnan(t))
+        .groupBy("loai_san_pham")
+        .agg(
+            F.count(F.when(t < 0, F.lit(1))).alias("refund_rows"),
+            money_sum(F.when(t < 0, -t)).alias("refund_amount"),
+            F.count(F.when(t > 0, F.lit(1))).alias("sale_rows"),
+            (F.count(F.when(t < 0, F.lit(1))) / F.count(F.lit(1))).cast("double").alias("refund_share"),
+        )
+    )
+
+
+REFUNDS_BY_CATEGORY_SQL = f"""
+WITH {LOADABLE_FILES_SQL}
+SELECT loai_san_pham, count(*) FILTER (WHERE tong_tien < 0)::BIGINT AS refund_rows,
+       {money_sum_sql("CASE WHEN tong_tien < 0 THEN -tong_tien END")} AS refund_amount,
+       count(*) FILTER (WHERE tong_tien > 0)::BIGINT AS sale_rows,
+       CAST(count(*) FILTER (WHERE tong_tien < 0) AS DOUBLE) / count(*) AS refund_share
+FROM giao_dich g JOIN loadable l ON g.file_path = l.path
+WHERE tong_tien IS NOT NULL AND NOT isnan(tong_tien)
+GROUP BY 1
+"""
