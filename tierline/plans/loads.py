@@ -25,7 +25,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline import layers as L
@@ -85,6 +85,24 @@ def _in(batches: list[int]):
     return F.col(BID).isin(batches)
 
 
+def load_history(layers: Layers, table: str) -> DataFrame:
+    """A table's completed loads: batch, parent (the batch loaded before it),
+    load time and rows; the window runs over one table's log only."""
+    log = (
+        layers.read(L.LOAD_LOG)
+        .where((F.col("table_name") == table) & (F.col("status") == "ok"))
+        .groupBy("table_name", BID)
+        .agg(F.min("loaded_at").alias("loaded_at"), F.max("row_count").alias("row_count"))
+    )
+    parent = F.lag(BID).over(Window.partitionBy("table_name").orderBy(BID))
+    return log.withColumn("parent_batch", parent)
+
+
+def latest_loads(layers: Layers, table: str, k: int = 2) -> DataFrame:
+    """The ``k`` newest loads of a table (a distributed take-ordered)."""
+    return load_history(layers, table).orderBy(F.desc("loaded_at"), F.desc(BID)).limit(k)
+
+
 def read_increment(df: DataFrame, after: int, through: int) -> DataFrame:
     """Rows of batches in (after, through]: a partition filter, so only those
     batch directories are listed and read."""
@@ -157,16 +175,6 @@ def load_table(layers: Layers, table: str, df: DataFrame, batches: list[int], ru
     return len(batches), sum(counts.values())
 
 
-def refine_batches(layers: Layers, batches: list[int], run_ts: datetime) -> dict[str, tuple[int, int]]:
-    """Silver, both dimensions (before facts) and fact for bronze batches
-    already written; used by the stream, where each micro-batch is a batch."""
-    added = {L.SILVER: load_table(layers, L.SILVER, build_silver(layers, batches), batches, run_ts)}
-    for table in (L.CUSTOMERS, L.PRODUCTS):
-        added[table] = load_table(layers, table, build_dimension(layers, table, batches), batches, run_ts)
-    added[L.FACT] = load_table(layers, L.FACT, build_fact(layers, batches), batches, run_ts)
-    return added
-
-
 def load_run(
     layers: Layers,
     landing: Landing,

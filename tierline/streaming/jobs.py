@@ -15,7 +15,7 @@ from tierline.functions import money_sum
 from tierline.layers import Layers
 from tierline.operators.star import with_attributes
 from tierline.operators.status import status_rows
-from tierline.plans.loads import load_table, refine_batches, sorted_for_write
+from tierline.plans.loads import build_dimension, build_fact, build_silver, sorted_for_write, write_counted
 from tierline.session import new_work_folder
 from tierline.streaming.sources import landed_file_stream, probe_stream
 
@@ -26,8 +26,8 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def write_bronze_batch(layers: Layers, rows: DataFrame, batch: int) -> None:
-    """Bronze rows of one micro-batch, its ledger entries and its log row."""
+def write_bronze_batch(layers: Layers, rows: DataFrame, batch: int) -> dict[str, int]:
+    """Bronze rows of one micro-batch and its ledger entries; returns rows written."""
     run_ts = _now()
     rows = rows.persist()
     try:
@@ -39,9 +39,26 @@ def write_bronze_batch(layers: Layers, rows: DataFrame, batch: int) -> None:
         # The ledger is append-only: a replayed micro-batch records its files once.
         if layers.read(L.LEDGER).where(F.col(BID) == batch).limit(1).count() == 0:
             layers.write(L.LEDGER, ledger)
-        load_table(layers, L.BRONZE, sorted_for_write(tagged, schemas.TRANSACTION_ID), [batch], run_ts)
+        counts = write_counted(layers, L.BRONZE, sorted_for_write(tagged, schemas.TRANSACTION_ID), [batch])
     finally:
         rows.unpersist()
+    return {L.BRONZE: counts[batch]}
+
+
+def refine_batch(layers: Layers, batch: int) -> dict[str, int]:
+    """Silver, both dimensions (before facts) and fact of one bronze batch."""
+    written = {L.SILVER: write_counted(layers, L.SILVER, build_silver(layers, [batch]), [batch])[batch]}
+    for table in (L.CUSTOMERS, L.PRODUCTS):
+        written[table] = write_counted(layers, table, build_dimension(layers, table, [batch]), [batch])[batch]
+    written[L.FACT] = write_counted(layers, L.FACT, build_fact(layers, [batch]), [batch])[batch]
+    return written
+
+
+def log_batch(layers: Layers, batch: int, written: dict[str, int]) -> None:
+    """The micro-batch's load-log rows, one per table, written last in one append."""
+    run_ts = _now()
+    rows = [(table, batch, run_ts, n, "ok") for table, n in written.items()]
+    layers.write(L.LOAD_LOG, layers.spark.createDataFrame(rows, schemas.LOAD_LOG_SCHEMA))
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, trigger_seconds: int) -> StreamingQuery:
@@ -63,7 +80,7 @@ def stream_bronze(
     layers.create()
 
     def handle(rows: DataFrame, epoch: int) -> None:
-        write_bronze_batch(layers, rows, epoch + 1)
+        log_batch(layers, epoch + 1, write_bronze_batch(layers, rows, epoch + 1))
 
     return _start(landed_file_stream(spark, landing_root, files_per_batch=files_per_batch), handle, checkpoint, available_now, trigger_seconds)
 
@@ -84,10 +101,11 @@ def stream_refine(
 
     def handle(rows: DataFrame, epoch: int) -> None:
         batch = epoch + 1
-        write_bronze_batch(layers, rows, batch)
-        refine_batches(layers, [batch], _now())
+        written = write_bronze_batch(layers, rows, batch)
+        written.update(refine_batch(layers, batch))
         if keep_revenue:
             update_revenue(layers, batch)
+        log_batch(layers, batch, written)
 
     return _start(landed_file_stream(spark, landing_root, files_per_batch=files_per_batch), handle, checkpoint, available_now, trigger_seconds)
 
