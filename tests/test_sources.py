@@ -28,12 +28,21 @@ def test_directory_landing_loads_good_files_only(spark):
     _rows(spark, [4], "2025-01-02").coalesce(1).write.parquet(os.path.join(root, "raw/nested/a"))
     with open(os.path.join(root, "raw/broken.parquet"), "wb") as f:
         f.write(b"PAR1" + b"\0" * 30 + b"NOPE")  # deliberately truncated upload, made up for the test
+    # made-up damaged extracts: sound magic bytes around a broken footer, and
+    # an integer column landed as floating point
+    with open(os.path.join(root, "raw/bad_footer.parquet"), "wb") as f:
+        f.write(b"PAR1" + b"\x07" * 40 + b"PAR1")
+    _rows(spark, [9], "2025-01-03").withColumn("tuoi", F.col("tuoi").cast("double")).coalesce(1).write.parquet(
+        os.path.join(root, "raw/float_age")
+    )
     landing = DirectoryLanding(spark, root)
     objects = {r.path: r for r in landing.objects().collect()}
     assert "raw/broken.parquet" in objects and bytes(objects["raw/broken.parquet"].tail) == b"NOPE"
     layers = fresh_layers(spark)
     report = load_run(layers, landing)
-    assert "raw/broken.parquet" in [r.path for r in report.rejected.collect()]
+    rejected = {r.path: r.problem for r in report.rejected.collect()}
+    assert "raw/broken.parquet" in rejected and "raw/bad_footer.parquet" in rejected
+    assert any("tuoi is double" in (p or "") for k, p in rejected.items() if k.startswith("raw/float_age/"))
     bronze = layers.read(L.BRONZE)
     assert sorted(r.ma_giao_dich for r in bronze.collect()) == [1, 2, 3, 4]
     assert all(p.startswith("raw/") for p in [r.file_path for r in bronze.collect()])
@@ -57,3 +66,20 @@ def test_extract_lands_then_moves_mark(spark):
     assert landed is None and mark == "2025-08-17"
     assert not os.path.exists(os.path.join(root, "landing/raw/giao_dich_20250819_000000.parquet"))
     assert source.where(F.col("ngay").isNull()).count() == 1
+
+
+def test_status_stream_restart_keeps_each_check_once(spark, odd):
+    from tierline.session import new_work_folder
+    from tierline.streaming.jobs import stream_status_log
+
+    inbox = new_work_folder(spark, "probe-inbox")
+    probes = spark.read.parquet(os.path.join(odd, "health_probes.parquet"))
+    first, second = probes.randomSplit([0.5, 0.5], seed=7)
+    first.write.parquet(os.path.join(inbox, "a"))
+    work = new_work_folder(spark, "probe-stream")
+    status_dir, checkpoint = os.path.join(work, "log"), os.path.join(work, "ck")
+    stream_status_log(spark, os.path.join(inbox, "a"), status_dir, checkpoint).awaitTermination()
+    stream_status_log(spark, os.path.join(inbox, "a"), status_dir, checkpoint).awaitTermination()
+    second.write.mode("append").parquet(os.path.join(inbox, "a"))
+    stream_status_log(spark, os.path.join(inbox, "a"), status_dir, checkpoint).awaitTermination()
+    assert spark.read.parquet(status_dir).count() == probes.count()

@@ -155,12 +155,15 @@ def plan_new_batches(layers: Layers, landing: Landing, run_ts: datetime) -> Data
     rejected data objects (not loadable, not recorded)."""
     objects = landing.objects()
     ledger = layers.read(L.LEDGER)
-    rejected = unrecorded(data_files(objects).where(~loadable_flag(objects)), ledger, "path").select(
-        "path", "size_bytes", "modified_at"
+    bad_ends = unrecorded(data_files(objects).where(~loadable_flag(objects)), ledger, "path").select(
+        "path", "size_bytes", "modified_at", F.lit("not a complete Parquet file").alias("problem")
     )
+    candidates = landing.screen(unrecorded(loadable_files(objects), ledger, "path").select("path", "size_bytes", "modified_at"))
+    candidates = candidates.cache()
+    rejected = bad_ends.unionByName(candidates.where(F.col("problem").isNotNull()))
     last = ledger.agg(F.max(BID)).first()[0]
     start = (last if last is not None else PRIOR_BATCH) + 1
-    new = number_batches(unrecorded(loadable_files(objects), ledger, "path").select("path", "modified_at"), start)
+    new = number_batches(candidates.where(F.col("problem").isNull()).select("path", "modified_at"), start)
     if new.limit(1).count() > 0:
         layers.write(L.LEDGER, new.select("path", BID, F.lit(run_ts).cast("timestamp").alias("loaded_at")))
     return rejected

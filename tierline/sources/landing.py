@@ -48,6 +48,8 @@ class Landing(Protocol):
 
     def rows(self, files: DataFrame) -> DataFrame: ...
 
+    def screen(self, files: DataFrame) -> DataFrame: ...
+
 
 @dataclass
 class TableLanding:
@@ -63,6 +65,10 @@ class TableLanding:
         keys = files.select(F.col("path").alias(schemas.FILE_PATH)).distinct()
         return self.landed.join(keys, schemas.FILE_PATH, "left_semi")
 
+    def screen(self, files: DataFrame) -> DataFrame:
+        """Rows are already typed tables: every file with sound ends is readable."""
+        return files.withColumn("problem", F.lit(None).cast("string"))
+
 
 def _edge_bytes(batches):
     """Read the first and last 4 bytes of each listed file (runs on executors)."""
@@ -92,6 +98,40 @@ def _edge_bytes(batches):
         )
 
 
+# Declared source columns with the Arrow type each must have in a landed file.
+_ARROW_TYPES = {f.name: {"bigint": "int64", "double": "double", "string": "string"}[f.dataType.simpleString()] for f in schemas.SOURCE_SCHEMA.fields}
+
+
+def _footer_problems(batches):
+    """Read each file's Parquet footer (runs on executors): NULL when the file
+    opens and every declared column is present with its declared type."""
+    import pyarrow.parquet as papq
+    from pyarrow import fs as pafs
+
+    wanted = _ARROW_TYPES
+    for pdf in batches:
+        problems = []
+        for uri in pdf["uri"]:
+            if uri.startswith("file:") and not uri.startswith("file://"):
+                uri = "file://" + uri[len("file:") :]
+            try:
+                filesystem, path = pafs.FileSystem.from_uri(uri)
+                with filesystem.open_input_file(path) as f:
+                    schema = papq.ParquetFile(f).schema_arrow
+                have = {field.name: str(field.type) for field in schema}
+                wrong = [
+                    f"{name} is {have.get(name, 'missing')}"
+                    for name, arrow_type in wanted.items()
+                    if have.get(name) not in (arrow_type, "large_string" if arrow_type == "string" else arrow_type, "null")
+                ]
+                problems.append("; ".join(wrong) if wrong else None)
+            except Exception as error:  # any unreadable footer rejects the file
+                problems.append(f"unreadable footer: {error}"[:300])
+        out = pdf.drop(columns=["uri"]).copy()
+        out["problem"] = problems
+        yield out
+
+
 @dataclass
 class DirectoryLanding:
     """A landing zone that is a directory tree of files.
@@ -126,6 +166,15 @@ class DirectoryLanding:
         )
         return probed
 
+    def screen(self, files: DataFrame) -> DataFrame:
+        """Add ``problem``: NULL for a file whose footer reads and whose columns
+        fit the declared schema, else why it cannot be loaded.  Footers are
+        read by the executors, one small read per file."""
+        base = self._uri_root().rstrip("/") + "/"
+        with_uri = files.withColumn("uri", F.concat(F.lit(base), F.col("path")))
+        schema = T.StructType(files.schema.fields + [T.StructField("problem", T.StringType(), True)])
+        return with_uri.mapInPandas(_footer_problems, schema)
+
     def rows(self, files: DataFrame) -> DataFrame:
         # Only the paths of one load (not its rows) pass through the driver.
         keys = [r.path for r in files.select("path").distinct().collect()]
