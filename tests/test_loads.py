@@ -140,3 +140,16 @@ def test_schema_is_checked_before_append(spark):
     with pytest.raises(ValueError, match="missing column"):
         layers.write(L.BRONZE, bad)
     rows_added(layers).collect()
+
+
+def test_history_increment_and_counts_without_observation(spark, monkeypatch):
+    from tierline.plans import loads
+
+    monkeypatch.setattr(loads, "MAX_OBSERVED_BATCHES", 1)
+    layers = fresh_layers(spark)
+    report = load_run(layers, edge_landing(spark))
+    assert report.added[L.SILVER] == (2, 7)
+    history = loads.load_history(layers, L.SILVER).orderBy("batch_id").collect()
+    assert [(r.batch_id, r.parent_batch, r.row_count) for r in history] == [(1, None, 4), (2, 1, 3)]
+    assert [r.batch_id for r in loads.latest_loads(layers, L.SILVER, 1).collect()] == [2]
+    assert loads.read_increment(layers.read(L.SILVER), 1, 2).count() == 3

@@ -44,6 +44,9 @@ STAGES = [L.BRONZE, L.SILVER, L.CUSTOMERS, L.PRODUCTS, L.FACT]
 SUMMARY_SCHEMA = "table_name string, batches bigint, rows_added bigint"
 # Batch id under which rows loaded before this lakehouse's own history are kept.
 PRIOR_BATCH = 0
+# Up to this many batches per write, row counts are observed during the write
+# itself (one conditional sum per batch); beyond it they are read back.
+MAX_OBSERVED_BATCHES = 256
 
 
 @dataclass
@@ -143,6 +146,13 @@ def write_counted(layers: Layers, table: str, df: DataFrame, batches: list[int])
     if not batches:
         layers.write(table, df)
         return {}
+    if len(batches) > MAX_OBSERVED_BATCHES:
+        # A long backlog: count from the written partitions instead (one
+        # grouped read of the row-group metadata, no wide aggregate).
+        layers.write(table, df)
+        counts = layers.read(table).where(_in(batches)).groupBy(BID).count().collect()
+        found = {r[0]: r[1] for r in counts}
+        return {b: found.get(b, 0) for b in batches}
     observation = Observation(f"rows_{table}_{uuid.uuid4().hex}")
     sums = [F.sum(F.when(F.col(BID) == b, F.lit(1)).otherwise(F.lit(0))).alias(f"b{b}") for b in batches]
     layers.write(table, df.observe(observation, F.count(F.lit(1)).alias("_all"), *sums))
