@@ -22,7 +22,7 @@ from tierline.plans.common import (
 
 
 def _dated(silver: DataFrame) -> DataFrame:
-    return silver.where(valid_date("ngay")).withColumn("day", F.to_date("ngay", "yyyy-MM-dd"))
+    return silver.where(valid_date("ngay")).withColumn("day", F.try_to_date("ngay", "yyyy-MM-dd"))
 
 
 # ------------------------------------------------------------- customer RFM

@@ -368,6 +368,7 @@ def initial_full_load(spark: SparkSession, folder: str) -> DataFrame:
     """First run on empty tables: every loadable file becomes a batch."""
     layers = fresh_layers(spark)
     load_run(layers, fixture_landing(spark, folder))
+    layers.register()
     return initial_report(layers)
 
 

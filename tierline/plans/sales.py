@@ -37,7 +37,7 @@ def _facts_with(silver: DataFrame, customer_attrs: list[str], product_attrs: lis
 
 def _dated(silver: DataFrame) -> DataFrame:
     """Facts whose ngay is a real yyyy-MM-dd date, with the date as `day`."""
-    return silver.where(valid_date("ngay")).withColumn("day", F.to_date("ngay", "yyyy-MM-dd"))
+    return silver.where(valid_date("ngay")).withColumn("day", F.try_to_date("ngay", "yyyy-MM-dd"))
 
 
 # ------------------------------------------------------- revenue by segment
@@ -344,7 +344,7 @@ def category_month_growth(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("loai_san_pham", "month")
         .agg(money_sum("tong_tien").alias("revenue"))
     )
-    next_month = F.date_format(F.add_months(F.to_date(F.concat(F.col("month"), F.lit("-01"))), 1), "yyyy-MM")
+    next_month = F.date_format(F.add_months(F.try_to_date(F.concat(F.col("month"), F.lit("-01")), "yyyy-MM-dd"), 1), "yyyy-MM")
     prev = monthly.select(
         F.col("loai_san_pham").alias("_cat"), next_month.alias("_month"), F.col("revenue").alias("prev_revenue")
     )
