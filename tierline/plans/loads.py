@@ -119,7 +119,8 @@ def build_bronze(layers: Layers, landing: Landing, batches: list[int]) -> DataFr
 
 
 def build_silver(layers: Layers, batches: list[int]) -> DataFrame:
-    bronze = layers.read(L.BRONZE).where(_in(batches))
+    # Only the columns silver keeps go through the de-duplication shuffle.
+    bronze = layers.read(L.BRONZE).where(_in(batches)).select(*schemas.SOURCE_COLUMNS, BID)
     return sorted_for_write(clean(bronze, [BID]), schemas.TRANSACTION_ID)
 
 

@@ -18,7 +18,12 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "tierline", shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with adaptive execution on and the time zone pinned to UTC."""
+    """A session with adaptive execution on and the time zone pinned to UTC.
+
+    Shuffles start with ``shuffle_partitions`` (set it to a few times the
+    cluster's cores for large loads) and adaptive execution merges them
+    towards 128 MB each, splits skewed join partitions, and picks broadcast
+    joins from measured sizes; scans split files into 128 MB partitions."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -26,6 +31,8 @@ def build_session(master: str | None = None, app_name: str = "tierline", shuffle
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+        .config("spark.sql.files.maxPartitionBytes", "128m")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
