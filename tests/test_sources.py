@@ -58,9 +58,9 @@ def test_extract_lands_then_moves_mark(spark):
     assert sorted(r.ma_giao_dich for r in landed.collect()) == [3, 4]
     assert mark == "2025-08-17" and last_mark(layers) == "2025-08-17"
     assert os.path.isdir(os.path.join(root, "landing/raw/giao_dich_20250818_090000.parquet"))
-    # a retry of the same run overwrites its own landing folder
-    landed, _ = extract(source, layers, os.path.join(root, "landing"), run1, mark="2025-08-16")
-    assert landed.count() == 2
+    # repeating a finished run changes nothing, not even with nothing new left
+    landed, again = extract(source, layers, os.path.join(root, "landing"), run1)
+    assert landed.count() == 2 and again == "2025-08-17"
     # nothing newer than the saved mark: nothing lands, the mark stays
     landed, mark = extract(source, layers, os.path.join(root, "landing"), dt.datetime(2025, 8, 19))
     assert landed is None and mark == "2025-08-17"

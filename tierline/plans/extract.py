@@ -59,21 +59,36 @@ def extract(
     given); returns the landed rows read back (None when nothing was new) and
     the mark in force afterwards."""
     layers.create()
+    target = os.path.join(landing_root, landing_key(run_ts))
+    done = layers.read(L.MARKS).where((F.col("source") == SOURCE_NAME) & (F.col("run_ts") == run_stamp(run_ts)))
+    finished = done.select("mark").first()
+    if finished is not None:
+        # This run already landed and saved its mark: a repeat changes nothing.
+        return layers.spark.read.schema(schemas.SOURCE_SCHEMA).parquet(target), finished[0]
     mark = mark if mark is not None else last_mark(layers)
     rows = conform(newer_than(source, cursor, mark), schemas.SOURCE_SCHEMA)
-    new_mark = rows.agg(F.max(cursor)).first()[0]
-    if new_mark is None:
-        return None, mark
-    target = os.path.join(landing_root, landing_key(run_ts))
+    # Land first (the source is read once), then take the mark from the files.
     rows.write.mode("overwrite").parquet(target)
     landed = layers.spark.read.schema(schemas.SOURCE_SCHEMA).parquet(target)
+    count, new_mark = landed.agg(F.count(F.lit(1)), F.max(cursor)).first()
+    if count == 0:
+        # Nothing was newer: remove the empty folder this call just wrote.
+        remove_path(layers.spark, target)
+        return None, mark
     record = layers.spark.createDataFrame(
-        [(SOURCE_NAME, run_stamp(run_ts), new_mark, landed.count(), "landed")], schemas.MARK_LOG_SCHEMA
+        [(SOURCE_NAME, run_stamp(run_ts), new_mark, count, "landed")], schemas.MARK_LOG_SCHEMA
     )
     layers.write(L.MARKS, record)
     return landed, new_mark
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder through the session's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def extract_increment(spark: SparkSession, folder: str, mark: str = DEFAULT_MARK) -> DataFrame:
     """Extract the folder's source rows dated after ``mark`` into a new
     landing zone; returns the landed rows (empty when nothing was new)."""
