@@ -153,3 +153,16 @@ def test_history_increment_and_counts_without_observation(spark, monkeypatch):
     assert [(r.batch_id, r.parent_batch, r.row_count) for r in history] == [(1, None, 4), (2, 1, 3)]
     assert [r.batch_id for r in loads.latest_loads(layers, L.SILVER, 1).collect()] == [2]
     assert loads.read_increment(layers.read(L.SILVER), 1, 2).count() == 3
+
+
+def test_reports_on_gold_equal_reports_on_history(spark):
+    from oracle import rows_of_spark
+    from tierline.plans import customers, sales
+    from tierline.plans.common import history_star, lakehouse_star
+
+    folder = data_dir("sf0.001")
+    layers = fresh_layers(spark)
+    load_run(layers, fixture_landing(spark, folder))
+    gold, history = lakehouse_star(layers), history_star(spark, folder)
+    for report in (sales.revenue_by_segment_category_of, sales.top_products_by_category_of, customers.customer_rfm_of):
+        assert rows_of_spark(report(gold)) == rows_of_spark(report(history)), report.__name__

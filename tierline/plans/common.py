@@ -12,6 +12,8 @@ each query against an independent engine over the same Parquet tables.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline import schemas
@@ -47,6 +49,35 @@ def history_products(silver: DataFrame) -> DataFrame:
     return product_members(silver, FILE_BATCH_ORDER)
 
 
+@dataclass
+class Star:
+    """Facts with their two dimensions, one row per key in each dimension.
+    Reports are written against this, so they run on the landed history or
+    on a lakehouse's gold tables alike."""
+
+    facts: DataFrame
+    customers: DataFrame
+    products: DataFrame
+
+
+def history_star(spark: SparkSession, folder: str) -> Star:
+    """The star of the whole landed history: silver rows as facts, members
+    from the first batch holding each key."""
+    silver = history_silver(spark, folder)
+    return Star(silver, history_customers(silver), history_products(silver))
+
+
+def lakehouse_star(layers) -> Star:
+    """The star held by a lakehouse's gold tables (every loaded batch)."""
+    from tierline import layers as L
+
+    return Star(
+        layers.read(L.FACT),
+        layers.read(L.CUSTOMERS).drop(schemas.BATCH_ID),
+        layers.read(L.PRODUCTS).drop(schemas.BATCH_ID),
+    )
+
+
 # ---------------------------------------------------------------- DuckDB SQL
 
 _G_COLS = ", ".join(f"g.{c}" for c in schemas.SOURCE_COLUMNS)

@@ -13,25 +13,24 @@ from tierline.operators.star import with_attributes
 from tierline.plans.common import (
     HISTORY_MEMBERS_SQL,
     HISTORY_SILVER_SQL,
-    history_customers,
-    history_products,
-    history_silver,
+    Star,
+    history_star,
     money_sum_sql,
     valid_date_sql,
 )
 
 
-def _dated(silver: DataFrame) -> DataFrame:
-    return silver.where(valid_date("ngay")).withColumn("day", F.try_to_date("ngay", "yyyy-MM-dd"))
+def _dated(facts: DataFrame) -> DataFrame:
+    return facts.where(valid_date("ngay")).withColumn("day", F.try_to_date("ngay", "yyyy-MM-dd"))
 
 
 # ------------------------------------------------------------- customer RFM
 
 
-def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+def customer_rfm_of(star: Star) -> DataFrame:
     """Recency, frequency and monetary profile per customer (walk-in included)."""
     return (
-        _dated(history_silver(spark, folder))
+        _dated(star.facts)
         .groupBy(schemas.CUSTOMER_KEY)
         .agg(
             F.min("day").alias("first_day"),
@@ -43,6 +42,11 @@ def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer rfm over the whole landed history (see ``customer_rfm_of``)."""
+    return customer_rfm_of(history_star(spark, folder))
+
+
 CUSTOMER_RFM_SQL = f"""
 WITH {HISTORY_SILVER_SQL}
 SELECT ma_khach_hang, min(CAST(ngay AS DATE)) AS first_day, max(CAST(ngay AS DATE)) AS last_day,
@@ -55,20 +59,24 @@ FROM silver WHERE {valid_date_sql("ngay")} GROUP BY 1
 # ------------------------------------------------------------ top customers
 
 
-def top_customers(spark: SparkSession, folder: str, top: int = 100) -> DataFrame:
+def top_customers_of(star: Star, top: int = 100) -> DataFrame:
     """The ``top`` customers by revenue (ties by id), with name and transactions.
     The global top-k is a distributed take-ordered: each task keeps its own
     best ``top`` rows and only those reach the final merge."""
-    silver = history_silver(spark, folder)
-    per_customer = silver.groupBy(schemas.CUSTOMER_KEY).agg(
+    per_customer = star.facts.groupBy(schemas.CUSTOMER_KEY).agg(
         F.countDistinct("ma_giao_dich").alias("transactions"), money_sum("tong_tien").alias("revenue")
     )
     best = per_customer.orderBy(F.desc("revenue"), F.asc(schemas.CUSTOMER_KEY)).limit(top)
-    named = with_attributes(best, history_customers(silver), schemas.CUSTOMER_KEY, ["ten"])
+    named = with_attributes(best, star.customers, schemas.CUSTOMER_KEY, ["ten"])
     rank = F.row_number().over(Window.orderBy(F.desc("revenue"), F.asc(schemas.CUSTOMER_KEY))).cast("int")
     return named.select(rank.alias("rank"), "ma_khach_hang", "ten", "transactions", "revenue")
 
 
+def top_customers(spark: SparkSession, folder: str, top: int = 100) -> DataFrame:
+    """Top customers over the whole landed history (see ``top_customers_of``)."""
+    return top_customers_of(history_star(spark, folder), top=top)
+
+
 TOP_CUSTOMERS_SQL = f"""
 WITH {HISTORY_MEMBERS_SQL},
 per_customer AS (
@@ -87,10 +95,10 @@ SELECT * FROM ranked WHERE rank <= 100
 # --------------------------------------------------------- cohort retention
 
 
-def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_retention_of(star: Star) -> DataFrame:
     """Customers active in each month after their first-purchase month."""
     active = (
-        _dated(history_silver(spark, folder))
+        _dated(star.facts)
         .select(schemas.CUSTOMER_KEY, F.trunc("day", "month").alias("month_start"))
         .distinct()
     )
@@ -111,6 +119,11 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort retention over the whole landed history (see ``cohort_retention_of``)."""
+    return cohort_retention_of(history_star(spark, folder))
+
+
 COHORT_RETENTION_SQL = f"""
 WITH {HISTORY_SILVER_SQL},
 active AS (
@@ -129,9 +142,9 @@ GROUP BY 1, 2, 4
 # ------------------------------------------------------ new members by month
 
 
-def new_members_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def new_members_by_month_of(star: Star) -> DataFrame:
     """Customers and products seen for the first time in each month with facts."""
-    dated = history_silver(spark, folder).where(valid_date("ngay")).withColumn("month", month_of("ngay"))
+    dated = star.facts.where(valid_date("ngay")).withColumn("month", month_of("ngay"))
     months = dated.select("month").distinct()
 
     def firsts(key: str, name: str) -> DataFrame:
@@ -149,6 +162,11 @@ def new_members_by_month(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def new_members_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """New members by month over the whole landed history (see ``new_members_by_month_of``)."""
+    return new_members_by_month_of(history_star(spark, folder))
+
+
 NEW_MEMBERS_BY_MONTH_SQL = f"""
 WITH {HISTORY_SILVER_SQL},
 dated AS (SELECT * FROM silver WHERE {valid_date_sql("ngay")}),
@@ -166,26 +184,30 @@ FROM months m LEFT JOIN nc USING (month) LEFT JOIN np USING (month)
 DISTINCT_RSD = 0.01
 
 
-def distinct_customers_per_day_approx(spark: SparkSession, folder: str) -> DataFrame:
+def distinct_customers_per_day_approx_of(star: Star) -> DataFrame:
     """Estimated distinct customers per day, from mergeable HyperLogLog++ sketches."""
     return (
-        _dated(history_silver(spark, folder))
+        _dated(star.facts)
         .groupBy("day")
         .agg(F.approx_count_distinct(schemas.CUSTOMER_KEY, DISTINCT_RSD).alias("customers"))
     )
 
 
+def distinct_customers_per_day_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers per day approx over the whole landed history (see ``distinct_customers_per_day_approx_of``)."""
+    return distinct_customers_per_day_approx_of(history_star(spark, folder))
+
+
 # ------------------------------------------- approximate total quantiles
 
 # Accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def total_quantiles_by_category_approx(spark: SparkSession, folder: str) -> DataFrame:
+def total_quantiles_by_category_approx_of(star: Star) -> DataFrame:
     """Approximate median, 90th and 99th percentile of finite totals per category."""
-    silver = history_silver(spark, folder)
     facts = with_attributes(
-        silver.drop("loai_san_pham"), history_products(silver), schemas.PRODUCT_KEY, ["loai_san_pham"]
+        star.facts.drop("loai_san_pham"), star.products, schemas.PRODUCT_KEY, ["loai_san_pham"]
     ).where(finite("tong_tien"))
     q = F.percentile_approx("tong_tien", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
@@ -201,15 +223,20 @@ def total_quantiles_by_category_approx(spark: SparkSession, folder: str) -> Data
     )
 
 
+def total_quantiles_by_category_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Total quantiles by category approx over the whole landed history (see ``total_quantiles_by_category_approx_of``)."""
+    return total_quantiles_by_category_approx_of(history_star(spark, folder))
+
+
 # ------------------------------------------------------ repeat customers
 
 
-def repeat_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def repeat_customers_by_month_of(star: Star) -> DataFrame:
     """Per month: customers with facts, those with two or more distinct
     transactions that month, and the repeat rate.  Per-customer counts are
     aggregated first, so a busy customer is one row before the monthly sum."""
     per_customer = (
-        history_silver(spark, folder)
+        star.facts
         .where(valid_date("ngay"))
         .groupBy(month_of("ngay").alias("month"), schemas.CUSTOMER_KEY)
         .agg(F.countDistinct("ma_giao_dich").alias("_t"))
@@ -221,6 +248,11 @@ def repeat_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeat_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeat customers by month over the whole landed history (see ``repeat_customers_by_month_of``)."""
+    return repeat_customers_by_month_of(history_star(spark, folder))
+
+
 REPEAT_CUSTOMERS_BY_MONTH_SQL = f"""
 WITH {HISTORY_SILVER_SQL},
 per_customer AS (

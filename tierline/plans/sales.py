@@ -1,9 +1,11 @@
 """Star queries over the loaded history: revenue by segment and category, by
 day, month, city, payment, status, shipping, rating, age band and hour.
 
-Each job takes (spark, folder) and returns a lazy DataFrame; the pure
-DataFrame part is in the ``*_of`` function beside it.  Facts are the silver
-rows; attributes come from the history's dimension members.  Revenue is the
+Each report is written against a :class:`Star` (facts plus one row per
+customer and per product) in its ``*_of`` function, so it runs on the landed
+history (``history_star``: silver rows and first-batch members) or on a
+lakehouse's gold tables (``lakehouse_star``) alike; the job beside it takes
+(spark, folder) and uses the landed history.  Revenue is the
 exact sum of finite totals rounded to cents (infinite totals add nothing).
 """
 
@@ -18,33 +20,33 @@ from tierline.operators.star import with_attributes
 from tierline.plans.common import (
     HISTORY_MEMBERS_SQL,
     HISTORY_SILVER_SQL,
-    history_customers,
-    history_products,
-    history_silver,
+    Star,
+    history_star,
     money_sum_sql,
     valid_date_sql,
 )
 
 
-def _facts_with(silver: DataFrame, customer_attrs: list[str], product_attrs: list[str]) -> DataFrame:
-    facts = silver
+def _facts_with(star: Star, customer_attrs: list[str], product_attrs: list[str]) -> DataFrame:
+    """Facts carrying the named attributes of their customer and product."""
+    facts = star.facts
     if customer_attrs:
-        facts = with_attributes(facts.drop(*customer_attrs), history_customers(silver), schemas.CUSTOMER_KEY, customer_attrs)
+        facts = with_attributes(facts.drop(*customer_attrs), star.customers, schemas.CUSTOMER_KEY, customer_attrs)
     if product_attrs:
-        facts = with_attributes(facts.drop(*product_attrs), history_products(silver), schemas.PRODUCT_KEY, product_attrs)
+        facts = with_attributes(facts.drop(*product_attrs), star.products, schemas.PRODUCT_KEY, product_attrs)
     return facts
 
 
-def _dated(silver: DataFrame) -> DataFrame:
+def _dated(facts: DataFrame) -> DataFrame:
     """Facts whose ngay is a real yyyy-MM-dd date, with the date as `day`."""
-    return silver.where(valid_date("ngay")).withColumn("day", F.try_to_date("ngay", "yyyy-MM-dd"))
+    return facts.where(valid_date("ngay")).withColumn("day", F.try_to_date("ngay", "yyyy-MM-dd"))
 
 
 # ------------------------------------------------------- revenue by segment
 
 
-def revenue_by_segment_category_of(silver: DataFrame) -> DataFrame:
-    facts = _facts_with(silver, ["phan_khuc_khach_hang"], ["loai_san_pham"])
+def revenue_by_segment_category_of(star: Star) -> DataFrame:
+    facts = _facts_with(star, ["phan_khuc_khach_hang"], ["loai_san_pham"])
     return facts.groupBy("phan_khuc_khach_hang", "loai_san_pham").agg(
         F.count(F.lit(1)).alias("facts"),
         F.countDistinct("ma_giao_dich").alias("transactions"),
@@ -56,7 +58,7 @@ def revenue_by_segment_category_of(silver: DataFrame) -> DataFrame:
 def revenue_by_segment_category(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, facts, transactions and quantity by customer segment and
     product category over the whole loaded history."""
-    return revenue_by_segment_category_of(history_silver(spark, folder))
+    return revenue_by_segment_category_of(history_star(spark, folder))
 
 
 REVENUE_BY_SEGMENT_CATEGORY_SQL = f"""
@@ -72,10 +74,10 @@ GROUP BY 1, 2
 # ------------------------------------------------------------ daily revenue
 
 
-def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def daily_revenue_of(star: Star) -> DataFrame:
     """Facts, transactions, quantity and revenue per calendar day."""
     return (
-        _dated(history_silver(spark, folder))
+        _dated(star.facts)
         .groupBy("day")
         .agg(
             F.count(F.lit(1)).alias("facts"),
@@ -86,6 +88,11 @@ def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue over the whole landed history (see ``daily_revenue_of``)."""
+    return daily_revenue_of(history_star(spark, folder))
+
+
 DAILY_REVENUE_SQL = f"""
 WITH {HISTORY_SILVER_SQL}
 SELECT CAST(ngay AS DATE) AS day, count(*)::BIGINT AS facts, count(DISTINCT ma_giao_dich)::BIGINT AS transactions,
@@ -98,11 +105,10 @@ GROUP BY 1
 # ------------------------------------------------------ monthly by city
 
 
-def monthly_revenue_by_city(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_revenue_by_city_of(star: Star) -> DataFrame:
     """Monthly revenue per customer city, the city taken from the customer's
     dimension attributes as stored (spellings are not merged)."""
-    silver = history_silver(spark, folder)
-    facts = _facts_with(silver, ["thanh_pho"], [])
+    facts = _facts_with(star, ["thanh_pho"], [])
     return (
         facts.where(valid_date("ngay"))
         .withColumn("month", month_of("ngay"))
@@ -116,6 +122,11 @@ def monthly_revenue_by_city(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def monthly_revenue_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue by city over the whole landed history (see ``monthly_revenue_by_city_of``)."""
+    return monthly_revenue_by_city_of(history_star(spark, folder))
+
+
 MONTHLY_REVENUE_BY_CITY_SQL = f"""
 WITH {HISTORY_MEMBERS_SQL}
 SELECT substr(s.ngay, 1, 7) AS month, c.thanh_pho, count(*)::BIGINT AS facts,
@@ -130,15 +141,14 @@ GROUP BY 1, 2
 # -------------------------------------------------- top products by category
 
 
-def top_products_by_category(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+def top_products_by_category_of(star: Star, top: int = 10) -> DataFrame:
     """The ``top`` products by revenue in each category (ties by product id).
 
     Revenue is first aggregated per product (one row per product), and the
     per-category ranking then keeps only ``top`` rows per category on each
     task before the final shuffle (window group limit)."""
-    silver = history_silver(spark, folder)
-    per_product = silver.groupBy(schemas.PRODUCT_KEY).agg(money_sum("tong_tien").alias("revenue"))
-    ranked = with_attributes(per_product, history_products(silver), schemas.PRODUCT_KEY, ["loai_san_pham", "san_pham"])
+    per_product = star.facts.groupBy(schemas.PRODUCT_KEY).agg(money_sum("tong_tien").alias("revenue"))
+    ranked = with_attributes(per_product, star.products, schemas.PRODUCT_KEY, ["loai_san_pham", "san_pham"])
     order = Window.partitionBy("loai_san_pham").orderBy(F.desc("revenue"), F.asc(schemas.PRODUCT_KEY))
     return (
         ranked.withColumn("rank", F.row_number().over(order).cast("int"))
@@ -147,6 +157,11 @@ def top_products_by_category(spark: SparkSession, folder: str, top: int = 10) ->
     )
 
 
+def top_products_by_category(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """Top products by category over the whole landed history (see ``top_products_by_category_of``)."""
+    return top_products_by_category_of(history_star(spark, folder), top=top)
+
+
 TOP_PRODUCTS_BY_CATEGORY_SQL = f"""
 WITH {HISTORY_MEMBERS_SQL},
 per_product AS (
@@ -164,16 +179,20 @@ SELECT * FROM ranked WHERE rank <= 10
 # -------------------------------------------------- brand share in category
 
 
-def brand_share_in_category(spark: SparkSession, folder: str) -> DataFrame:
+def brand_share_in_category_of(star: Star) -> DataFrame:
     """Each brand's revenue and share of its category's revenue."""
-    silver = history_silver(spark, folder)
-    facts = _facts_with(silver, [], ["loai_san_pham", "thuong_hieu"])
+    facts = _facts_with(star, [], ["loai_san_pham", "thuong_hieu"])
     per_brand = facts.groupBy("loai_san_pham", "thuong_hieu").agg(money_sum("tong_tien").alias("revenue"))
     category_total = F.sum("revenue").over(Window.partitionBy("loai_san_pham"))
     share = F.when(category_total != 0, F.col("revenue").cast("double") / category_total.cast("double"))
     return per_brand.withColumn("share", share)
 
 
+def brand_share_in_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Brand share in category over the whole landed history (see ``brand_share_in_category_of``)."""
+    return brand_share_in_category_of(history_star(spark, folder))
+
+
 BRAND_SHARE_IN_CATEGORY_SQL = f"""
 WITH {HISTORY_MEMBERS_SQL},
 per_brand AS (
@@ -190,10 +209,10 @@ FROM per_brand
 # ------------------------------------------------ payment method mix monthly
 
 
-def payment_method_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
+def payment_method_mix_monthly_of(star: Star) -> DataFrame:
     """Facts, revenue and share of the month's facts per payment method."""
     per_method = (
-        history_silver(spark, folder)
+        star.facts
         .where(valid_date("ngay"))
         .withColumn("month", month_of("ngay"))
         .groupBy("month", "phuong_thuc_thanh_toan")
@@ -203,6 +222,11 @@ def payment_method_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return per_method.withColumn("fact_share", F.col("facts").cast("double") / month_facts.cast("double"))
 
 
+def payment_method_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment method mix monthly over the whole landed history (see ``payment_method_mix_monthly_of``)."""
+    return payment_method_mix_monthly_of(history_star(spark, folder))
+
+
 PAYMENT_METHOD_MIX_MONTHLY_SQL = f"""
 WITH {HISTORY_SILVER_SQL},
 per_method AS (
@@ -217,10 +241,10 @@ SELECT *, CAST(facts AS DOUBLE) / CAST(sum(facts) OVER (PARTITION BY month) AS D
 # ----------------------------------------------------- order status by month
 
 
-def order_status_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def order_status_by_month_of(star: Star) -> DataFrame:
     """Facts and transactions per order status and month."""
     return (
-        history_silver(spark, folder)
+        star.facts
         .where(valid_date("ngay"))
         .withColumn("month", month_of("ngay"))
         .groupBy("month", "trang_thai_don_hang")
@@ -228,6 +252,11 @@ def order_status_by_month(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def order_status_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Order status by month over the whole landed history (see ``order_status_by_month_of``)."""
+    return order_status_by_month_of(history_star(spark, folder))
+
+
 ORDER_STATUS_BY_MONTH_SQL = f"""
 WITH {HISTORY_SILVER_SQL}
 SELECT substr(ngay, 1, 7) AS month, trang_thai_don_hang, count(*)::BIGINT AS facts,
@@ -239,10 +268,10 @@ FROM silver WHERE {valid_date_sql("ngay")} GROUP BY 1, 2
 # --------------------------------------------------- shipping method ratings
 
 
-def shipping_method_ratings(spark: SparkSession, folder: str) -> DataFrame:
+def shipping_method_ratings_of(star: Star) -> DataFrame:
     """Facts, mean rating and share of low (<= 2) ratings per shipping method."""
     return (
-        history_silver(spark, folder)
+        star.facts
         .groupBy("phuong_thuc_giao_hang")
         .agg(
             F.count(F.lit(1)).alias("facts"),
@@ -252,6 +281,11 @@ def shipping_method_ratings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def shipping_method_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipping method ratings over the whole landed history (see ``shipping_method_ratings_of``)."""
+    return shipping_method_ratings_of(history_star(spark, folder))
+
+
 SHIPPING_METHOD_RATINGS_SQL = f"""
 WITH {HISTORY_SILVER_SQL}
 SELECT phuong_thuc_giao_hang, count(*)::BIGINT AS facts, avg(CAST(danh_gia AS DOUBLE)) AS avg_rating,
@@ -263,13 +297,17 @@ FROM silver GROUP BY 1
 # ------------------------------------------- rating distribution by category
 
 
-def rating_distribution_by_category(spark: SparkSession, folder: str) -> DataFrame:
+def rating_distribution_by_category_of(star: Star) -> DataFrame:
     """Facts per (category, rating) present."""
-    silver = history_silver(spark, folder)
-    facts = _facts_with(silver, [], ["loai_san_pham"])
+    facts = _facts_with(star, [], ["loai_san_pham"])
     return facts.groupBy("loai_san_pham", "danh_gia").agg(F.count(F.lit(1)).alias("facts"))
 
 
+def rating_distribution_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating distribution by category over the whole landed history (see ``rating_distribution_by_category_of``)."""
+    return rating_distribution_by_category_of(history_star(spark, folder))
+
+
 RATING_DISTRIBUTION_BY_CATEGORY_SQL = f"""
 WITH {HISTORY_MEMBERS_SQL}
 SELECT p.loai_san_pham, s.danh_gia, count(*)::BIGINT AS facts
@@ -280,10 +318,9 @@ FROM silver s JOIN products p USING (ma_san_pham) GROUP BY 1, 2
 # ------------------------------------------------ revenue by age band/gender
 
 
-def revenue_by_age_band_gender(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_by_age_band_gender_of(star: Star) -> DataFrame:
     """Customers, facts and revenue by ten-year age band and gender."""
-    silver = history_silver(spark, folder)
-    facts = _facts_with(silver, ["tuoi", "gioi_tinh"], [])
+    facts = _facts_with(star, ["tuoi", "gioi_tinh"], [])
     return (
         facts.withColumn("age_band", (F.floor(F.col("tuoi") / 10) * 10).cast("bigint"))
         .groupBy("age_band", "gioi_tinh")
@@ -295,6 +332,11 @@ def revenue_by_age_band_gender(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def revenue_by_age_band_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by age band gender over the whole landed history (see ``revenue_by_age_band_gender_of``)."""
+    return revenue_by_age_band_gender_of(history_star(spark, folder))
+
+
 REVENUE_BY_AGE_BAND_GENDER_SQL = f"""
 WITH {HISTORY_MEMBERS_SQL}
 SELECT CAST(floor(c.tuoi / 10) * 10 AS BIGINT) AS age_band, c.gioi_tinh,
@@ -307,10 +349,10 @@ FROM silver s JOIN customers c USING (ma_khach_hang) GROUP BY 1, 2
 # ---------------------------------------------------- hourly sales pattern
 
 
-def hourly_sales_pattern(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_sales_pattern_of(star: Star) -> DataFrame:
     """Facts and revenue by ISO weekday (1 = Monday) and hour of day."""
     return (
-        _dated(history_silver(spark, folder))
+        _dated(star.facts)
         .withColumn("hour", hour_of_time("thoi_gian"))
         .where(F.col("hour").isNotNull())
         .withColumn("weekday", weekday_of("day"))
@@ -319,6 +361,11 @@ def hourly_sales_pattern(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def hourly_sales_pattern(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly sales pattern over the whole landed history (see ``hourly_sales_pattern_of``)."""
+    return hourly_sales_pattern_of(history_star(spark, folder))
+
+
 HOURLY_SALES_PATTERN_SQL = f"""
 WITH {HISTORY_SILVER_SQL}
 SELECT CAST(isodow(CAST(ngay AS DATE)) AS INTEGER) AS weekday, CAST(substr(thoi_gian, 1, 2) AS INTEGER) AS hour,
@@ -332,12 +379,11 @@ GROUP BY 1, 2
 # --------------------------------------------------- category month growth
 
 
-def category_month_growth(spark: SparkSession, folder: str) -> DataFrame:
+def category_month_growth_of(star: Star) -> DataFrame:
     """Month-over-month revenue growth per product category.  The previous
     month is the previous calendar month, joined by key (not by row order),
     so a gap month gives NULL."""
-    silver = history_silver(spark, folder)
-    facts = _facts_with(silver, [], ["loai_san_pham"])
+    facts = _facts_with(star, [], ["loai_san_pham"])
     monthly = (
         facts.where(valid_date("ngay"))
         .withColumn("month", month_of("ngay"))
@@ -357,6 +403,11 @@ def category_month_growth(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("loai_san_pham", "month", "revenue", "prev_revenue", growth.alias("growth"))
 
 
+def category_month_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Category month growth over the whole landed history (see ``category_month_growth_of``)."""
+    return category_month_growth_of(history_star(spark, folder))
+
+
 CATEGORY_MONTH_GROWTH_SQL = f"""
 WITH {HISTORY_MEMBERS_SQL},
 monthly AS (
