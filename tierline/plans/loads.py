@@ -148,8 +148,8 @@ def write_counted(layers: Layers, table: str, df: DataFrame, batches: list[int])
         layers.write(table, df)
         return {}
     if len(batches) > MAX_OBSERVED_BATCHES:
-        # A long backlog: count from the written partitions instead (one
-        # grouped read of the row-group metadata, no wide aggregate).
+        # A long backlog: count the written partitions instead (one grouped
+        # read of the batch column only, rather than one sum per batch).
         layers.write(table, df)
         counts = layers.read(table).where(_in(batches)).groupBy(BID).count().collect()
         found = {r[0]: r[1] for r in counts}
