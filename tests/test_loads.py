@@ -102,6 +102,10 @@ def test_resume_after_every_write(spark):
         assert _table_rows(layers) == expected, f"stop after write {stop}"
         ledger = layers.read(L.LEDGER).where(F.col("batch_id") > 0)
         assert ledger.count() == ledger.select("path").distinct().count()
+        outcomes = [r.status for r in layers.read(L.RUN_LOG).orderBy("run_ts").collect()]
+        # the stopped run logged its failure (or, stopped after its very last
+        # write, its success); the resumed run logged success
+        assert len(outcomes) == 2 and outcomes[-1] == "ok", outcomes
         stop += 1
     assert stop > 10
 

@@ -34,6 +34,7 @@ LEDGER = "control.file_ledger"
 LOAD_LOG = "control.load_log"
 STATUS_LOG = "control.status_log"
 MARKS = "control.extract_marks"
+RUN_LOG = "control.run_log"
 # Running revenue by segment and category, kept by the stream as per-batch parts.
 REVENUE_PARTS = "gold.revenue_segment_category_parts"
 REVENUE_TRANSACTIONS = "gold.revenue_segment_category_transactions"
@@ -50,6 +51,15 @@ SCHEMAS: dict[str, T.StructType] = {
     LOAD_LOG: schemas.LOAD_LOG_SCHEMA,
     STATUS_LOG: T.StructType(schemas.STATUS_LOG_SCHEMA.fields + [T.StructField("run_ts", T.StringType(), False)]),
     MARKS: schemas.MARK_LOG_SCHEMA,
+    RUN_LOG: T.StructType(
+        [
+            T.StructField("run_ts", T.TimestampType()),
+            T.StructField("status", T.StringType()),
+            T.StructField("error", T.StringType()),
+            T.StructField("batches", T.LongType()),
+            T.StructField("rows_added", T.LongType()),
+        ]
+    ),
     REVENUE_PARTS: T.StructType(
         [
             T.StructField("phan_khuc_khach_hang", T.StringType()),
@@ -81,6 +91,7 @@ PARTITIONS: dict[str, list[str]] = {
     LOAD_LOG: [],
     STATUS_LOG: ["run_ts"],
     MARKS: ["run_ts"],
+    RUN_LOG: [],
     REVENUE_PARTS: [schemas.BATCH_ID],
     REVENUE_TRANSACTIONS: [schemas.BATCH_ID],
 }

@@ -196,12 +196,47 @@ def load_run(
     stages: list[str] | None = None,
     probes: DataFrame | None = None,
 ) -> LoadReport:
-    """One incremental run.  Stops at the first error and re-raises it."""
-    spark = layers.spark
+    """One incremental run.  Stops at the first error and re-raises it; the
+    outcome (success, or the error that stopped it) is a row of the run log."""
     run_ts = run_ts or datetime.now(timezone.utc).replace(tzinfo=None)
     layers.create()
-    rejected = plan_new_batches(layers, landing, run_ts)
     added: dict[str, tuple[int, int]] = {}
+    try:
+        report = _run_stages(layers, landing, run_ts, stages, probes, added)
+    except Exception as error:
+        record_run(layers, run_ts, "failed", f"{type(error).__name__}: {error}"[:2000], added)
+        raise
+    record_run(layers, run_ts, "ok", None, added)
+    return report
+
+
+def record_run(layers: Layers, run_ts: datetime, status: str, error: str | None, added: dict[str, tuple[int, int]]) -> None:
+    """Append the run's outcome.  A failure to record a failed run never hides
+    the error that stopped it."""
+    row = [(run_ts, status, error, added.get(L.BRONZE, (0, 0))[0], sum(n for _, n in added.values()))]
+    frame = layers.spark.createDataFrame(row, L.SCHEMAS[L.RUN_LOG])
+    if status == "ok":
+        layers.write(L.RUN_LOG, frame)
+        return
+    stop, layers.fail_after = layers.fail_after, None
+    try:
+        layers.write(L.RUN_LOG, frame)
+    except Exception:
+        pass
+    finally:
+        layers.fail_after = stop
+
+
+def _run_stages(
+    layers: Layers,
+    landing: Landing,
+    run_ts: datetime,
+    stages: list[str] | None,
+    probes: DataFrame | None,
+    added: dict[str, tuple[int, int]],
+) -> LoadReport:
+    spark = layers.spark
+    rejected = plan_new_batches(layers, landing, run_ts)
     todo = [t for t in STAGES if stages is None or t in stages]
     pending = pending_by_table(layers, todo)
     for table in todo:
