@@ -83,3 +83,29 @@ def test_status_stream_restart_keeps_each_check_once(spark, odd):
     second.write.mode("append").parquet(os.path.join(inbox, "a"))
     stream_status_log(spark, os.path.join(inbox, "a"), status_dir, checkpoint).awaitTermination()
     assert spark.read.parquet(status_dir).count() == probes.count()
+
+
+def test_file_with_broken_pages_is_retried_not_loaded(spark):
+    import pyarrow.parquet as pq
+
+    root = tempfile.mkdtemp(prefix="poison-")
+    _rows(spark, [1, 2], "2025-02-01").coalesce(1).write.parquet(os.path.join(root, "raw/good"))
+    broken_dir = os.path.join(root, "raw/broken")
+    _rows(spark, list(range(100, 400)), "2025-02-02").coalesce(1).write.option("compression", "snappy").parquet(broken_dir)
+    target = next(os.path.join(broken_dir, f) for f in os.listdir(broken_dir) if f.endswith(".parquet"))
+    footer_start = os.path.getsize(target) - 8 - int.from_bytes(open(target, "rb").read()[-8:-4], "little")
+    with open(target, "r+b") as f:  # made-up damage: scramble data pages, keep the footer intact
+        f.seek(4)
+        f.write(bytes((i * 37) % 256 for i in range(footer_start - 8)))
+    assert pq.ParquetFile(target).metadata.num_rows == 300
+    landing = DirectoryLanding(spark, root)
+    layers = fresh_layers(spark)
+    report = load_run(layers, landing)
+    assert sorted(r.ma_giao_dich for r in layers.read(L.BRONZE).collect()) == [1, 2]
+    assert report.added[L.BRONZE][1] == 2
+    rejected_log = layers.read(L.LOAD_LOG).where("status = 'rejected'").count()
+    assert rejected_log == 1
+    # the next run tries the broken file again (and rejects it again)
+    load_run(layers, landing)
+    assert layers.read(L.LOAD_LOG).where("status = 'rejected'").count() == 2
+    assert layers.read(L.BRONZE).count() == 2

@@ -72,7 +72,7 @@ def pending_by_table(layers: Layers, tables: list[str]) -> dict[str, list[int]]:
     Tables run in order within a run, so whatever a table's upstream has not
     finished yet, it finishes first."""
     recorded = layers.read(L.LEDGER).where(F.col(BID) > PRIOR_BATCH).select(BID).distinct()
-    done = layers.read(L.LOAD_LOG).where(F.col("status") == "ok").select("table_name", BID).distinct()
+    done = layers.read(L.LOAD_LOG).where(F.col("status").isin("ok", "rejected")).select("table_name", BID).distinct()
     rows = (
         recorded.withColumn("table_name", F.explode(F.array(*[F.lit(t) for t in tables])))
         .join(done, ["table_name", BID], "left_anti")
@@ -165,14 +165,17 @@ def plan_new_batches(layers: Layers, landing: Landing, run_ts: datetime) -> Data
     """Record new loadable files in the ledger as numbered batches; return the
     rejected data objects (not loadable, not recorded)."""
     objects = landing.objects()
-    ledger = layers.read(L.LEDGER)
+    # Files of batches whose data could not be read count as not yet loaded,
+    # so every run tries them again under a new batch.
+    unreadable = layers.read(L.LOAD_LOG).where((F.col("table_name") == L.BRONZE) & (F.col("status") == "rejected"))
+    ledger = layers.read(L.LEDGER).join(unreadable.select(BID).distinct(), BID, "left_anti")
     bad_ends = unrecorded(data_files(objects).where(~loadable_flag(objects)), ledger, "path").select(
         "path", "size_bytes", "modified_at", F.lit("not a complete Parquet file").alias("problem")
     )
     candidates = landing.screen(unrecorded(loadable_files(objects), ledger, "path").select("path", "size_bytes", "modified_at"))
     candidates = candidates.cache()
     rejected = bad_ends.unionByName(candidates.where(F.col("problem").isNotNull()))
-    last = ledger.agg(F.max(BID)).first()[0]
+    last = layers.read(L.LEDGER).agg(F.max(BID)).first()[0]
     start = (last if last is not None else PRIOR_BATCH) + 1
     new = number_batches(candidates.where(F.col("problem").isNull()).select("path", "modified_at"), start)
     if new.limit(1).count() > 0:
@@ -180,6 +183,30 @@ def plan_new_batches(layers: Layers, landing: Landing, run_ts: datetime) -> Data
     return rejected
 
 
+def load_bronze_batches(layers: Layers, landing: Landing, batches: list[int], run_ts: datetime) -> tuple[int, int]:
+    """Load the batches' files into bronze together.  If that fails and the
+    landing zone can test files one by one, the batches of unreadable files
+    are logged as rejected (they add no rows and their files are retried by
+    the next run) and the others are loaded; otherwise the error stands."""
+    try:
+        return load_table(layers, L.BRONZE, build_bronze(layers, landing, batches), batches, run_ts)
+    except InjectedFailure:
+        raise
+    except Exception:
+        if not hasattr(landing, "unreadable"):
+            raise
+        files = layers.read(L.LEDGER).where(_in(batches)).select("path", BID)
+        bad = {r[BID] for r in files.join(landing.unreadable(files), "path").select(BID).collect()}
+        if not bad:
+            raise
+    rejected = layers.spark.createDataFrame([(L.BRONZE, b, run_ts, 0, "rejected") for b in sorted(bad)], schemas.LOAD_LOG_SCHEMA)
+    layers.write(L.LOAD_LOG, rejected)
+    good = [b for b in batches if b not in bad]
+    if not good:
+        return 0, 0
+    return load_table(layers, L.BRONZE, build_bronze(layers, landing, good), good, run_ts)
+
+
 def load_table(layers: Layers, table: str, df: DataFrame, batches: list[int], run_ts: datetime) -> tuple[int, int]:
     """Write one table's rows for ``batches``, then its load-log rows; returns
     (batches, rows added)."""
@@ -245,8 +272,9 @@ def _run_stages(
             added[table] = (0, 0)
             continue
         if table == L.BRONZE:
-            df = build_bronze(layers, landing, batches)
-        elif table == L.SILVER:
+            added[table] = load_bronze_batches(layers, landing, batches, run_ts)
+            continue
+        if table == L.SILVER:
             df = build_silver(layers, batches)
         elif table == L.FACT:
             df = build_fact(layers, batches)

@@ -132,6 +132,26 @@ def _footer_problems(batches):
         yield out
 
 
+def _decode_problems(batches):
+    """Fully decode each file (runs on executors): NULL when every page reads."""
+    import pyarrow.parquet as papq
+    from pyarrow import fs as pafs
+
+    for pdf in batches:
+        problems = []
+        for uri in pdf["uri"]:
+            if uri.startswith("file:") and not uri.startswith("file://"):
+                uri = "file://" + uri[len("file:") :]
+            try:
+                filesystem, path = pafs.FileSystem.from_uri(uri)
+                with filesystem.open_input_file(path) as f:
+                    papq.read_table(f)
+                problems.append(None)
+            except Exception as error:  # any page that does not decode rejects the file
+                problems.append(f"unreadable data: {error}"[:300])
+        yield pd.DataFrame({"path": pdf["path"], "problem": problems})
+
+
 @dataclass
 class DirectoryLanding:
     """A landing zone that is a directory tree of files.
@@ -175,6 +195,14 @@ class DirectoryLanding:
         schema = T.StructType(files.schema.fields + [T.StructField("problem", T.StringType(), True)])
         return with_uri.mapInPandas(_footer_problems, schema)
 
+    def unreadable(self, files: DataFrame) -> DataFrame:
+        """The files among ``files.path`` whose pages do not decode, with why
+        (each file read in full by one executor task)."""
+        base = self._uri_root().rstrip("/") + "/"
+        with_uri = files.select("path").distinct().withColumn("uri", F.concat(F.lit(base), F.col("path")))
+        checked = with_uri.repartition(max(1, self.spark.sparkContext.defaultParallelism), "path")
+        return checked.mapInPandas(_decode_problems, "path string, problem string").where(F.col("problem").isNotNull())
+
     def rows(self, files: DataFrame) -> DataFrame:
         # Only the paths of one load (not its rows) pass through the driver.
         keys = [r.path for r in files.select("path").distinct().collect()]
