@@ -109,3 +109,18 @@ def test_file_with_broken_pages_is_retried_not_loaded(spark):
     load_run(layers, landing)
     assert layers.read(L.LOAD_LOG).where("status = 'rejected'").count() == 2
     assert layers.read(L.BRONZE).count() == 2
+
+
+def test_stream_reports_what_it_skips(spark):
+    from tierline.streaming.jobs import rejected_objects, stream_bronze
+    from tierline.layers import Layers
+    from tierline.session import new_work_folder
+
+    root = tempfile.mkdtemp(prefix="stream-landing-")
+    _rows(spark, [5, 6], "2025-03-01").coalesce(1).write.parquet(os.path.join(root, "raw/ok"))
+    with open(os.path.join(root, "raw/cut.parquet"), "wb") as f:
+        f.write(b"PAR1" + b"\0" * 16)  # made-up interrupted upload, for the test
+    layers = Layers(spark, new_work_folder(spark, "stream-lake"))
+    stream_bronze(spark, root, layers, new_work_folder(spark, "stream-ck")).awaitTermination()
+    assert sorted(r.ma_giao_dich for r in layers.read(L.BRONZE).collect()) == [5, 6]
+    assert [r.path for r in rejected_objects(spark, root).collect()] == ["raw/cut.parquet"]

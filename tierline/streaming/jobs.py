@@ -13,10 +13,12 @@ from tierline import layers as L
 from tierline import schemas
 from tierline.functions import money_sum
 from tierline.layers import Layers
+from tierline.operators.files import data_files, loadable_files, loadable_flag
 from tierline.operators.star import with_attributes
 from tierline.operators.status import status_rows
 from tierline.plans.loads import build_dimension, build_fact, build_silver, sorted_for_write, write_counted
 from tierline.session import new_work_folder
+from tierline.sources.landing import DirectoryLanding
 from tierline.streaming.sources import landed_file_stream, probe_stream
 
 BID = schemas.BATCH_ID
@@ -110,6 +112,19 @@ def stream_refine(
     return _start(landed_file_stream(spark, landing_root, files_per_batch=files_per_batch), handle, checkpoint, available_now, trigger_seconds)
 
 
+def rejected_objects(spark: SparkSession, landing_root: str, prefix: str = "raw/") -> DataFrame:
+    """Data objects of a landing directory that a load would not take: not a
+    complete Parquet file, or a footer that does not fit the declared columns.
+    The file stream skips them (they add no rows); this reports them."""
+    landing = DirectoryLanding(spark, landing_root)
+    objects = landing.objects()
+    bad_ends = data_files(objects, prefix).where(~loadable_flag(objects)).select(
+        "path", "size_bytes", "modified_at", F.lit("not a complete Parquet file").alias("problem")
+    )
+    screened = landing.screen(loadable_files(objects, prefix).select("path", "size_bytes", "modified_at"))
+    return bad_ends.unionByName(screened.where(F.col("problem").isNotNull()))
+
+
 # ------------------------------------------------- running revenue summary
 
 _GROUP = ["phan_khuc_khach_hang", "loai_san_pham"]
