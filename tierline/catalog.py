@@ -27,6 +27,7 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "revenue_by_age_band_gender": (sales.revenue_by_age_band_gender, sales.REVENUE_BY_AGE_BAND_GENDER_SQL),
     "hourly_sales_pattern": (sales.hourly_sales_pattern, sales.HOURLY_SALES_PATTERN_SQL),
     "category_month_growth": (sales.category_month_growth, sales.CATEGORY_MONTH_GROWTH_SQL),
+    "average_order_value_by_month": (sales.average_order_value_by_month, sales.AVERAGE_ORDER_VALUE_BY_MONTH_SQL),
     # customers
     "customer_rfm": (customers.customer_rfm, customers.CUSTOMER_RFM_SQL),
     "top_customers": (customers.top_customers, customers.TOP_CUSTOMERS_SQL),

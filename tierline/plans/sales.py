@@ -421,3 +421,31 @@ FROM monthly m LEFT JOIN monthly p
   ON p.loai_san_pham = m.loai_san_pham
  AND p.month = strftime(CAST(m.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
 """
+
+
+# ---------------------------------------------------- average order value
+
+
+def average_order_value_by_month_of(star: Star) -> DataFrame:
+    """Per month: distinct transactions, revenue, and revenue per transaction
+    (the average order value, as a double)."""
+    monthly = (
+        star.facts.where(valid_date("ngay"))
+        .groupBy(month_of("ngay").alias("month"))
+        .agg(F.countDistinct("ma_giao_dich").alias("transactions"), money_sum("tong_tien").alias("revenue"))
+    )
+    return monthly.withColumn("avg_order_value", F.col("revenue").cast("double") / F.col("transactions").cast("double"))
+
+
+def average_order_value_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Average order value per month over the whole landed history (see ``average_order_value_by_month_of``)."""
+    return average_order_value_by_month_of(history_star(spark, folder))
+
+
+AVERAGE_ORDER_VALUE_BY_MONTH_SQL = f"""
+WITH {HISTORY_SILVER_SQL}
+SELECT substr(ngay, 1, 7) AS month, count(DISTINCT ma_giao_dich)::BIGINT AS transactions,
+       {money_sum_sql("tong_tien")} AS revenue,
+       CAST({money_sum_sql("tong_tien")} AS DOUBLE) / count(DISTINCT ma_giao_dich) AS avg_order_value
+FROM silver WHERE {valid_date_sql("ngay")} GROUP BY 1
+"""
