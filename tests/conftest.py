@@ -26,6 +26,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.checkpoint.dir", checkpoints)
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="tierline-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

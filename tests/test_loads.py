@@ -170,3 +170,18 @@ def test_reports_on_gold_equal_reports_on_history(spark):
     gold, history = lakehouse_star(layers), history_star(spark, folder)
     for report in (sales.revenue_by_segment_category_of, sales.top_products_by_category_of, customers.customer_rfm_of):
         assert rows_of_spark(report(gold)) == rows_of_spark(report(history)), report.__name__
+
+
+def test_register_never_replaces_a_managed_table(spark):
+    layers = fresh_layers(spark)
+    spark.sql("CREATE DATABASE IF NOT EXISTS kept_bronze")
+    spark.sql("DROP TABLE IF EXISTS kept_bronze.giao_dich")
+    spark.sql("CREATE TABLE kept_bronze.giao_dich (x INT) USING parquet")
+    spark.sql("INSERT INTO kept_bronze.giao_dich VALUES (1)")
+    with pytest.raises(ValueError, match="not replacing"):
+        layers.register(database_prefix="kept_")
+    assert spark.table("kept_bronze.giao_dich").count() == 1
+    spark.sql("DROP TABLE kept_bronze.giao_dich")
+    layers.register(database_prefix="kept_")
+    assert spark.table("kept_bronze.giao_dich").count() == 0
+    assert spark.catalog.getTable("kept_bronze.giao_dich").tableType == "EXTERNAL"
