@@ -124,3 +124,19 @@ def test_stream_reports_what_it_skips(spark):
     stream_bronze(spark, root, layers, new_work_folder(spark, "stream-ck")).awaitTermination()
     assert sorted(r.ma_giao_dich for r in layers.read(L.BRONZE).collect()) == [5, 6]
     assert [r.path for r in rejected_objects(spark, root).collect()] == ["raw/cut.parquet"]
+
+
+def test_same_base_name_under_two_prefixes_loads_twice(spark):
+    import pyarrow.parquet as pq
+
+    root = tempfile.mkdtemp(prefix="same-name-")
+    for folder, ids in (("raw/a", [1, 2]), ("raw/b", [3])):
+        os.makedirs(os.path.join(root, folder))
+        table = _rows(spark, ids, "2025-04-01").toArrow()
+        pq.write_table(table, os.path.join(root, folder, "x.parquet"))
+    layers = fresh_layers(spark)
+    load_run(layers, DirectoryLanding(spark, root))
+    ledger = sorted(r.path for r in layers.read(L.LEDGER).collect())
+    assert ledger == ["raw/a/x.parquet", "raw/b/x.parquet"]
+    assert sorted(r.ma_giao_dich for r in layers.read(L.BRONZE).collect()) == [1, 2, 3]
+    assert layers.read(L.BRONZE).select("batch_id").distinct().count() == 2
