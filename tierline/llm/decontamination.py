@@ -20,7 +20,7 @@ from math import log
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.text import as_rows, documents, map_rows
+from tierline.llm.text import as_rows, documents, map_rows, plain_words
 from tierline.sources.tables import read_table
 
 MIN_SCORE = 0.6
@@ -34,12 +34,11 @@ _K1, _B = 1.2, 0.75
 _POSTINGS = 64
 _HIT = "struct<item_id: long, score: double, question_overlap: double, answer_overlap: double, first_word: long>"
 _BREAK = re.compile(r"[?\n]|[.!](?=\s)")
-_GAPS = bytes(c if c > 0x7F or chr(c).isalnum() else 0x20 for c in range(256))
 
 
 def words_of(text: str) -> list[bytes]:
     """Lower-cased words as UTF-8; ASCII punctuation separates them."""
-    return text.lower().encode().translate(_GAPS).split()
+    return plain_words(text.lower().encode())
 
 
 def question_and_answer(text: str) -> tuple[str, str]:

@@ -17,6 +17,13 @@ from tierline.sources.tables import read_table
 #: They are also what ``bytes.split()`` splits at.
 SPACES = r"[\x20\x09-\x0D]+"
 
+_GAPS = bytes(c if c > 0x7F or chr(c).isalnum() else 0x20 for c in range(256)).lower()
+
+
+def plain_words(text: bytes) -> list[bytes]:
+    """Words of ASCII letters, digits and all non-ASCII characters, A-Z lower-cased."""
+    return text.translate(_GAPS).split()
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
