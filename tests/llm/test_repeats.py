@@ -53,6 +53,12 @@ def test_trimmed_documents_keep_their_columns(spark):
     assert trim_repeats(docs.limit(0)).count() == 0
 
 
+def test_characters_cut_in_two_are_dropped(spark):
+    passage = "".join(map(str, range(80)))
+    docs = spark.createDataFrame([(1, passage + "é"), (2, "\ufffd " + passage + "è end")], "doc_id long, text string")  # é and è begin with the same byte
+    assert {r.doc_id: r.text for r in trim_repeats(docs).collect()} == {1: passage + "é", 2: "\ufffd  end"}
+
+
 def test_matching_statistics_follow_from_run_samples():
     pick = random.Random(3)
     for _ in range(30):

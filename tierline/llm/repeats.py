@@ -229,7 +229,8 @@ def trim_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Bytes of a character that was cut in two are dropped."""
     left = without_repeats(docs, length).where("n_removed = 0 or n_removed < n_bytes")
-    text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(F.regexp_replace(F.decode("kept", "UTF-8"), "�", ""))
+    whole_characters = F.udf(lambda kept: kept.decode(errors="ignore"), "string", useArrow=True)
+    text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(whole_characters("kept"))
     new = left.select("row", text.alias("text"))
     return new.select(*[new.text if c == "text" else F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(f"row.`{c}`") for c in docs.columns])
 
