@@ -96,7 +96,7 @@ def weekday_of(day: Column | str) -> Column:
 def hour_of_time(text: Column | str) -> Column:
     """Hour of a HH:mm:ss time string, NULL when the text is not such a time."""
     t = _c(text)
-    ok = t.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
+    ok = t.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
     return F.when(ok, F.substring(t, 1, 2).cast("int"))
 
 

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from tierline.session import shared_root
 
-MAX_ROUNDS = 64
-
 
 def chain_positions(nodes: DataFrame, node: str, parent: str, group: list[str]) -> DataFrame:
     """Add ``position`` (1 for a root) to every node reachable from a root.
@@ -46,7 +44,7 @@ def chain_positions(nodes: DataFrame, node: str, parent: str, group: list[str])
     # After r rounds every chain of up to 2**r links is ranked, so
     # ceil(log2(nodes)) + 1 rounds suffice; nodes still linked then lie on a cycle.
     total = state.count()
-    rounds = min(MAX_ROUNDS, max(1, math.ceil(math.log2(total + 1)) + 1))
+    rounds = max(1, math.ceil(math.log2(total + 1)) + 1)
     for _ in range(rounds):
         if state.where(F.col("_next").isNotNull() & ~F.col("_broken")).limit(1).count() == 0:
             break

@@ -231,7 +231,7 @@ def load_run(
     try:
         report = _run_stages(layers, landing, run_ts, stages, probes, added)
     except Exception as error:
-        record_run(layers, run_ts, "failed", f"{type(error).__name__}: {error}"[:2000], added)
+        record_run(layers, run_ts, "failed", f"{type(error).__name__}: {error}", added)
         raise
     record_run(layers, run_ts, "ok", None, added)
     return report

@@ -126,7 +126,7 @@ def _footer_problems(batches):
                 ]
                 problems.append("; ".join(wrong) if wrong else None)
             except Exception as error:  # any unreadable footer rejects the file
-                problems.append(f"unreadable footer: {error}"[:300])
+                problems.append(f"unreadable footer: {error}")
         out = pdf.drop(columns=["uri"]).copy()
         out["problem"] = problems
         yield out
@@ -148,7 +148,7 @@ def _decode_problems(batches):
                     papq.read_table(f)
                 problems.append(None)
             except Exception as error:  # any page that does not decode rejects the file
-                problems.append(f"unreadable data: {error}"[:300])
+                problems.append(f"unreadable data: {error}")
         yield pd.DataFrame({"path": pdf["path"], "problem": problems})
 
 

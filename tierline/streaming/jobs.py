@@ -213,5 +213,6 @@ def stream_status_log_job(spark: SparkSession, folder: str) -> DataFrame:
     consumed; returns the status log."""
     work = new_work_folder(spark, "status-stream")
     status_dir, checkpoint = f"{work}/status_log", f"{work}/checkpoint"
-    stream_status_log(spark, folder, status_dir, checkpoint, file_glob="health_probes.parquet").awaitTermination()
+    # As a pattern, the path is read alike whether the table is one file or a folder of part files.
+    stream_status_log(spark, f"{folder}/health_probes.parque[t]", status_dir, checkpoint).awaitTermination()
     return spark.read.schema(schemas.STATUS_LOG_SCHEMA).parquet(status_dir)
