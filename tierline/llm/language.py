@@ -9,7 +9,8 @@ n-grams votes in its place.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from array import array
+from collections import Counter
 from collections.abc import Iterable
 from functools import partial
 
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tierline.llm.text import documents, map_batches, map_rows, remainder
 
@@ -27,62 +29,75 @@ SAMPLE_DOCS = 4000
 MAX_WORDS = 200_000
 LONGEST_GRAM = 5
 _WORD = re.compile(r"[^\W\d_]+")
-_CACHED = 200_000
 
 
 class LanguageModel:
-    """Log frequencies of words and character n-grams per language."""
+    """Log frequencies of words and character n-grams per language.
+
+    They stand in one table of votes for the words and one for each length of
+    n-gram, whose rows are found by hash; every worker holds a copy."""
 
     def __init__(self, counts: Iterable[tuple[str, str, int]]) -> None:
-        words: dict[str, Counter] = defaultdict(Counter)
-        for lang, word, n in counts:
-            words[word][lang] += n
-        self.languages = sorted({lang for by in words.values() for lang in by})
-        grams: list[dict[str, Counter]] = [defaultdict(Counter) for _ in range(LONGEST_GRAM + 1)]
-        for word, by in words.items():
-            for size in range(1, LONGEST_GRAM + 1):
-                for gram in _grams(word, size):
-                    grams[size][gram].update(by)
-        self.words = self._logs(words)
-        self.grams = [self._logs(g) for g in grams]
-        self.unseen: dict[str, np.ndarray] = {}
-
-    def _logs(self, counts: dict[str, Counter]) -> dict[str, np.ndarray]:
-        """log((n + 1/2) / (all + half the number of entries)) for every entry and language."""
-        table = np.array([[by[lang] for lang in self.languages] for by in counts.values()], float).reshape(len(counts), len(self.languages)) + 0.5
-        return dict(zip(counts, np.log(table / table.sum(0)).astype(np.float32)))
-
-    def _back_off(self, word: str) -> np.ndarray:
-        for size in range(LONGEST_GRAM, 0, -1):
-            if known := [self.grams[size][g] for g in _grams(word, size) if g in self.grams[size]]:
-                return np.mean(known, axis=0)
-        return np.zeros(len(self.languages), np.float32)
+        self.words: dict[str, int] = {}
+        found = [(self.words.setdefault(word, len(self.words)), lang, n) for lang, word, n in counts]
+        self.languages = sorted({lang for _, lang, _ in found})
+        table = np.zeros((len(self.words), len(self.languages)))
+        for row, lang, n in found:
+            table[row, self.languages.index(lang)] += n
+        self.votes = _logs(table)
+        self.grams = [(size, *_gram_votes(self.words, table, size)) for size in range(LONGEST_GRAM, 0, -1)]
+
+    def _back_off(self, words: list[str]) -> np.ndarray:
+        """The sum of the unseen words' votes; each is the mean over the word's known n-grams of the greatest length that has any."""
+        total = np.zeros(len(self.languages))
+        for size, keys, votes in self.grams:
+            if not words:
+                break
+            grams = [_grams(word, size) for word in words]
+            owner = np.repeat(np.arange(len(words)), [len(g) for g in grams])
+            own = np.array([g for of_word in grams for g in of_word], np.uint64)
+            at = np.searchsorted(keys, own)
+            known = (at < len(keys)) & (np.append(keys, np.uint64(0))[at] == own)
+            found = np.bincount(owner[known], minlength=len(words))
+            total += (1 / found[owner[known]]) @ votes[at[known]]
+            words = [word for word, n in zip(words, found.tolist()) if not n]
+        return total
 
     def predict(self, text: str) -> tuple[str, float]:
         """The likeliest language and its share of the likelihood; `und` and 0 for a text without letters or an empty model."""
         words = _WORD.findall(text.lower())
         if not self.languages or not any(c.isalpha() for w in words for c in w):
             return UNDETERMINED, 0.0
-        total = np.zeros(len(self.languages))
-        if known := [v for v in map(self.words.get, words) if v is not None]:
-            total += np.sum(known, axis=0, dtype=float)
-        if len(known) < len(words):
-            if len(self.unseen) > _CACHED:
-                self.unseen.clear()
-            for word in words:
-                if word not in self.words:
-                    if (vote := self.unseen.get(word)) is None:
-                        vote = self.unseen[word] = self._back_off(word)
-                    total += vote
+        rows = np.array([self.words.get(w, -1) for w in words])
+        total = self.votes[rows[rows >= 0]].sum(0, dtype=float)
+        total += self._back_off([words[at] for at in np.flatnonzero(rows < 0).tolist()])
         share = np.exp(total - total.max())
         best = int(share.argmax())
         return self.languages[best], float(share[best] / share.sum())
 
 
-def _grams(word: str, size: int) -> list[str]:
-    """The n-grams of a word between marks for its start and end; single letters without the marks."""
+def _logs(table: np.ndarray) -> np.ndarray:
+    """log((n + 1/2) / (all + half the number of entries)) for every entry and language."""
+    return np.log((table + 0.5) / (table + 0.5).sum(0)).astype(np.float32)
+
+
+def _grams(word: str, size: int) -> list[int]:
+    """Hashes of a word's n-grams between marks for its start and end; single letters without the marks."""
     word = word if size == 1 else f"<{word}>"
-    return [word[i : i + size] for i in range(len(word) - size + 1)]
+    return [xxh64_intdigest(word[i : i + size]) for i in range(len(word) - size + 1)]
+
+
+def _gram_votes(words: dict[str, int], table: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of all n-grams of one length, and their log frequencies from the words they stand in."""
+    hashes, owners = array("Q"), array("q")
+    for word, row in words.items():
+        own = _grams(word, size)
+        hashes.extend(own)
+        owners.extend([row] * len(own))
+    keys, place = np.unique(np.array(hashes, np.uint64), return_inverse=True)
+    owner = np.array(owners, np.int64)
+    counts = [np.bincount(place, by_language[owner], len(keys)) for by_language in table.T]
+    return keys, _logs(np.array(counts).reshape(len(counts), len(keys)).T)
 
 
 def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, max_words: int = MAX_WORDS) -> LanguageModel:
