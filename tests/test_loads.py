@@ -146,10 +146,9 @@ def test_schema_is_checked_before_append(spark):
     rows_added(layers).collect()
 
 
-def test_history_increment_and_counts_without_observation(spark, monkeypatch):
+def test_history_increment_and_counts(spark):
     from tierline.plans import loads
 
-    monkeypatch.setattr(loads, "MAX_OBSERVED_BATCHES", 1)
     layers = fresh_layers(spark)
     report = load_run(layers, edge_landing(spark))
     assert report.added[L.SILVER] == (2, 7)

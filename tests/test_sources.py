@@ -140,3 +140,25 @@ def test_same_base_name_under_two_prefixes_loads_twice(spark):
     assert ledger == ["raw/a/x.parquet", "raw/b/x.parquet"]
     assert sorted(r.ma_giao_dich for r in layers.read(L.BRONZE).collect()) == [1, 2, 3]
     assert layers.read(L.BRONZE).select("batch_id").distinct().count() == 2
+
+
+def test_any_key_and_name_loads_with_all_rows(spark):
+    import pyarrow.parquet as pq
+
+    root = tempfile.mkdtemp(prefix="landing-")
+    keys = ["raw/tháng 8.parquet", "raw/50%20+1.parquet", "raw/ngày/no_suffix"]
+    table = _rows(spark, range(5), "2025-01-01").toArrow()
+    for key in keys:
+        os.makedirs(os.path.dirname(os.path.join(root, key)), exist_ok=True)
+        pq.write_table(table, os.path.join(root, key))
+    layers = fresh_layers(spark)
+    load_run(layers, DirectoryLanding(spark, root), stages=[L.BRONZE])
+    found = {r.file_path: r["count"] for r in layers.read(L.BRONZE).groupBy("file_path").count().collect()}
+    assert found == dict.fromkeys(keys, 5)
+
+
+def test_listed_files_are_opened_on_the_right_store():
+    from tierline.sources.landing import arrow_location
+
+    assert arrow_location("s3a://lake/raw/tháng 8.parquet") == ("s3", "lake/raw/tháng 8.parquet")
+    assert arrow_location("file:/tmp/a%20b.parquet") == arrow_location("file:///tmp/a%20b.parquet") == ("file", "/tmp/a%20b.parquet")

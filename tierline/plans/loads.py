@@ -21,11 +21,10 @@ run.  A second run with nothing new adds nothing.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline import layers as L
@@ -34,7 +33,7 @@ from tierline.layers import InjectedFailure, Layers
 from tierline.operators.cleaning import clean
 from tierline.operators.files import data_files, loadable_files, loadable_flag, number_batches, unrecorded
 from tierline.operators.star import customer_members, product_members, project_fact, unseen
-from tierline.operators.status import status_rows
+from tierline.plans.monitoring import append_status
 from tierline.session import new_work_folder
 from tierline.sources.landing import Landing, TableLanding
 from tierline.sources.tables import file_ledger, landed_rows, landing_objects, read_table
@@ -44,9 +43,6 @@ STAGES = [L.BRONZE, L.SILVER, L.CUSTOMERS, L.PRODUCTS, L.FACT]
 SUMMARY_SCHEMA = "table_name string, batches bigint, rows_added bigint"
 # Batch id under which rows loaded before this lakehouse's own history are kept.
 PRIOR_BATCH = 0
-# Up to this many batches per write, row counts are observed during the write
-# itself (one conditional sum per batch); beyond it they are read back.
-MAX_OBSERVED_BATCHES = 256
 
 
 @dataclass
@@ -142,33 +138,20 @@ def build_fact(layers: Layers, batches: list[int]) -> DataFrame:
 
 
 def write_counted(layers: Layers, table: str, df: DataFrame, batches: list[int]) -> dict[int, int]:
-    """Write the rows and count them per batch in the same pass (observed
-    metrics of the write, one sum per batch)."""
-    if not batches:
-        layers.write(table, df)
-        return {}
-    if len(batches) > MAX_OBSERVED_BATCHES:
-        # A long backlog: count the written partitions instead (one grouped
-        # read of the batch column only, rather than one sum per batch).
-        layers.write(table, df)
-        counts = layers.read(table).where(_in(batches)).groupBy(BID).count().collect()
-        found = {r[0]: r[1] for r in counts}
-        return {b: found.get(b, 0) for b in batches}
-    observation = Observation(f"rows_{table}_{uuid.uuid4().hex}")
-    sums = [F.sum(F.when(F.col(BID) == b, F.lit(1)).otherwise(F.lit(0))).alias(f"b{b}") for b in batches]
-    layers.write(table, df.observe(observation, F.count(F.lit(1)).alias("_all"), *sums))
-    metrics = observation.get
-    return {b: int(metrics.get(f"b{b}") or 0) for b in batches}
+    """Write the rows, then count them per batch in the files written."""
+    layers.write(table, df)
+    counts = dict(layers.read(table).where(_in(batches)).groupBy(BID).count().toLocalIterator())
+    return {b: counts.get(b, 0) for b in batches}
 
 
 def plan_new_batches(layers: Layers, landing: Landing, run_ts: datetime) -> DataFrame:
     """Record new loadable files in the ledger as numbered batches; return the
     rejected data objects (not loadable, not recorded)."""
-    objects = landing.objects()
     # Files of batches whose data could not be read count as not yet loaded,
     # so every run tries them again under a new batch.
     unreadable = layers.read(L.LOAD_LOG).where((F.col("table_name") == L.BRONZE) & (F.col("status") == "rejected"))
     ledger = layers.read(L.LEDGER).join(unreadable.select(BID).distinct(), BID, "left_anti")
+    objects = landing.objects(ledger)
     bad_ends = unrecorded(data_files(objects).where(~loadable_flag(objects)), ledger, "path").select(
         "path", "size_bytes", "modified_at", F.lit("not a complete Parquet file").alias("problem")
     )
@@ -282,8 +265,7 @@ def _run_stages(
             df = build_dimension(layers, table, batches)
         added[table] = load_table(layers, table, df, batches, run_ts)
     if probes is not None:
-        stamp = run_ts.strftime("%Y%m%d_%H%M%S")
-        layers.write(L.STATUS_LOG, status_rows(probes).withColumn("run_ts", F.lit(stamp)))
+        append_status(layers, probes, run_ts)
     summary = spark.createDataFrame(
         [(t, added.get(t, (0, 0))[0], added.get(t, (0, 0))[1]) for t in STAGES], SUMMARY_SCHEMA
     )

@@ -3,11 +3,15 @@ latency percentiles and outages."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.functions import utc_day
+from tierline.functions import run_stamp, utc_day
+from tierline.layers import STATUS_LOG, Layers
 from tierline.operators.status import distinct_checks, failure_runs, status_rows
+from tierline.session import new_work_folder
 from tierline.sources.tables import read_table
 
 
@@ -15,9 +19,16 @@ def health_probes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "health_probes")
 
 
+def append_status(layers: Layers, probes: DataFrame, run_ts: datetime) -> None:
+    """Add the results of health checks to the status log, under the time of the run."""
+    layers.write(STATUS_LOG, status_rows(probes).withColumn("run_ts", F.lit(run_stamp(run_ts))))
+
+
 def record_service_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Status-log rows, one per health check row (repeats included)."""
-    return status_rows(health_probes(spark, folder))
+    """Append one row per health check row (repeats included) to a new status log; returns the log."""
+    layers = Layers(spark, new_work_folder(spark, "status"))
+    append_status(layers, health_probes(spark, folder), datetime.now(timezone.utc))
+    return layers.read(STATUS_LOG).drop("run_ts")
 
 
 RECORD_SERVICE_STATUS_SQL = """

@@ -2,7 +2,7 @@
 
 A landing zone offers two things to the loads:
 
-* ``objects()`` - the listing: ``path`` (key relative to the zone),
+* ``objects(recorded)`` - the listing, in which files of ``recorded.path`` may be left out: ``path`` (key relative to the zone),
   ``size_bytes``, ``modified_at``, ``head`` and ``tail`` (first and last
   four bytes, NULL for an empty object);
 * ``rows(files)`` - the transaction rows of the files named in ``files.path``,
@@ -18,6 +18,7 @@ import os
 import sys
 from dataclasses import dataclass
 from typing import Protocol
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierline import schemas
+from tierline.operators.files import unrecorded
 
 OBJECT_SCHEMA = T.StructType(
     [
@@ -44,7 +46,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Landing(Protocol):
-    def objects(self) -> DataFrame: ...
+    def objects(self, recorded: DataFrame | None = None) -> DataFrame: ...
 
     def rows(self, files: DataFrame) -> DataFrame: ...
 
@@ -58,7 +60,7 @@ class TableLanding:
     listing: DataFrame
     landed: DataFrame
 
-    def objects(self) -> DataFrame:
+    def objects(self, recorded: DataFrame | None = None) -> DataFrame:
         return self.listing.select(*[F.col(f.name).cast(f.dataType) for f in OBJECT_SCHEMA.fields])
 
     def rows(self, files: DataFrame) -> DataFrame:
@@ -70,10 +72,29 @@ class TableLanding:
         return files.withColumn("problem", F.lit(None).cast("string"))
 
 
-def _edge_bytes(batches):
-    """Read the first and last 4 bytes of each listed file (runs on executors)."""
+def arrow_location(uri: str) -> tuple[str, str]:
+    """Scheme (as pyarrow names it) and plain path of a file that Spark lists as ``uri``; S3 paths start with the bucket."""
+    scheme, path = uri.split(":", 1)
+    if scheme == "file":
+        return scheme, "/" + path.lstrip("/")
+    return ("s3" if scheme in ("s3a", "s3n") else scheme), path.removeprefix("//")
+
+
+def _open(uri: str, storage: dict | None):
+    """Open a listed file on an executor; ``storage`` holds the options of pyarrow's S3 file system."""
     from pyarrow import fs as pafs
 
+    scheme, path = arrow_location(uri)
+    if scheme == "file":
+        return pafs.LocalFileSystem().open_input_file(path)
+    if scheme == "s3":
+        return pafs.S3FileSystem(**(storage or {})).open_input_file(path)
+    filesystem, path = pafs.FileSystem.from_uri(f"{scheme}://{quote(path)}")
+    return filesystem.open_input_file(path)
+
+
+def _edge_bytes(batches, storage):
+    """Read the first and last 4 bytes of each listed file (runs on executors)."""
     for pdf in batches:
         heads, tails = [], []
         for uri, size in zip(pdf["uri"], pdf["size_bytes"]):
@@ -81,10 +102,7 @@ def _edge_bytes(batches):
                 heads.append(None)
                 tails.append(None)
                 continue
-            if uri.startswith("file:") and not uri.startswith("file://"):
-                uri = "file://" + uri[len("file:") :]
-            filesystem, path = pafs.FileSystem.from_uri(uri)
-            with filesystem.open_input_file(path) as f:
+            with _open(uri, storage) as f:
                 heads.append(f.read_at(min(4, size), 0))
                 tails.append(f.read_at(min(4, size), max(0, size - 4)))
         yield pd.DataFrame(
@@ -102,21 +120,17 @@ def _edge_bytes(batches):
 _ARROW_TYPES = {f.name: {"bigint": "int64", "double": "double", "string": "string"}[f.dataType.simpleString()] for f in schemas.SOURCE_SCHEMA.fields}
 
 
-def _footer_problems(batches):
+def _footer_problems(batches, storage):
     """Read each file's Parquet footer (runs on executors): NULL when the file
     opens and every declared column is present with its declared type."""
     import pyarrow.parquet as papq
-    from pyarrow import fs as pafs
 
     wanted = _ARROW_TYPES
     for pdf in batches:
         problems = []
         for uri in pdf["uri"]:
-            if uri.startswith("file:") and not uri.startswith("file://"):
-                uri = "file://" + uri[len("file:") :]
             try:
-                filesystem, path = pafs.FileSystem.from_uri(uri)
-                with filesystem.open_input_file(path) as f:
+                with _open(uri, storage) as f:
                     schema = papq.ParquetFile(f).schema_arrow
                 have = {field.name: str(field.type) for field in schema}
                 wrong = [
@@ -132,20 +146,17 @@ def _footer_problems(batches):
         yield out
 
 
-def _decode_problems(batches):
+def _decode_problems(batches, storage):
     """Fully decode each file (runs on executors): NULL when every page reads."""
     import pyarrow.parquet as papq
-    from pyarrow import fs as pafs
-
     for pdf in batches:
         problems = []
         for uri in pdf["uri"]:
-            if uri.startswith("file:") and not uri.startswith("file://"):
-                uri = "file://" + uri[len("file:") :]
             try:
-                filesystem, path = pafs.FileSystem.from_uri(uri)
-                with filesystem.open_input_file(path) as f:
-                    papq.read_table(f)
+                with _open(uri, storage) as f:
+                    file = papq.ParquetFile(f)
+                    for group in range(file.num_row_groups):
+                        file.read_row_group(group)
                 problems.append(None)
             except Exception as error:  # any page that does not decode rejects the file
                 problems.append(f"unreadable data: {error}")
@@ -163,13 +174,15 @@ class DirectoryLanding:
 
     spark: SparkSession
     root: str
+    #: For S3-compatible stores: endpoint_override, access_key, secret_key and other options of pyarrow's S3FileSystem.
+    storage: dict | None = None
 
     def _uri_root(self) -> str:
         # Spark renders local paths as file:/abs/path (a single slash).
         return self.root if ":" in self.root.split("/")[0] else "file:" + os.path.abspath(self.root)
 
-    def objects(self) -> DataFrame:
-        base = self._uri_root().rstrip("/") + "/"
+    def objects(self, recorded: DataFrame | None = None) -> DataFrame:
+        base, storage = self._uri_root().rstrip("/") + "/", self.storage
         listing = (
             self.spark.read.format("binaryFile")
             .option("recursiveFileLookup", "true")
@@ -181,8 +194,10 @@ class DirectoryLanding:
             )
         )
         keyed = listing.withColumn("path", F.expr(f"substring(uri, {len(base) + 1})"))
+        if recorded is not None:
+            keyed = unrecorded(keyed, recorded)
         probed = keyed.select("uri", "path", "size_bytes", "modified_at").mapInPandas(
-            _edge_bytes, "path string, size_bytes bigint, modified_at timestamp, head binary, tail binary"
+            lambda batches: _edge_bytes(batches, storage), "path string, size_bytes bigint, modified_at timestamp, head binary, tail binary"
         )
         return probed
 
@@ -190,18 +205,18 @@ class DirectoryLanding:
         """Add ``problem``: NULL for a file whose footer reads and whose columns
         fit the declared schema, else why it cannot be loaded.  Footers are
         read by the executors, one small read per file."""
-        base = self._uri_root().rstrip("/") + "/"
+        base, storage = self._uri_root().rstrip("/") + "/", self.storage
         with_uri = files.withColumn("uri", F.concat(F.lit(base), F.col("path")))
         schema = T.StructType(files.schema.fields + [T.StructField("problem", T.StringType(), True)])
-        return with_uri.mapInPandas(_footer_problems, schema)
+        return with_uri.mapInPandas(lambda batches: _footer_problems(batches, storage), schema)
 
     def unreadable(self, files: DataFrame) -> DataFrame:
         """The files among ``files.path`` whose pages do not decode, with why
         (each file read in full by one executor task)."""
-        base = self._uri_root().rstrip("/") + "/"
+        base, storage = self._uri_root().rstrip("/") + "/", self.storage
         with_uri = files.select("path").distinct().withColumn("uri", F.concat(F.lit(base), F.col("path")))
         checked = with_uri.repartition(max(1, self.spark.sparkContext.defaultParallelism), "path")
-        return checked.mapInPandas(_decode_problems, "path string, problem string").where(F.col("problem").isNotNull())
+        return checked.mapInPandas(lambda batches: _decode_problems(batches, storage), "path string, problem string").where(F.col("problem").isNotNull())
 
     def rows(self, files: DataFrame) -> DataFrame:
         # Only the paths of one load (not its rows) pass through the driver.
@@ -210,5 +225,7 @@ class DirectoryLanding:
         if not keys:
             return self.spark.createDataFrame([], schemas.LANDED_SCHEMA)
         df = self.spark.read.schema(schemas.SOURCE_SCHEMA).parquet(*[base + k for k in keys])
-        key = F.expr(f"substring(_metadata.file_path, {len(base) + 1})")
+        # Spark escapes this path as a URL, in which a plus sign stands for itself.
+        plain = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        key = F.substring(plain, len(base) + 1, 1 << 30)
         return df.select(*schemas.SOURCE_COLUMNS, key.alias(schemas.FILE_PATH))

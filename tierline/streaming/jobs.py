@@ -16,10 +16,10 @@ from tierline.layers import Layers
 from tierline.operators.files import data_files, loadable_files, loadable_flag
 from tierline.operators.star import with_attributes
 from tierline.operators.status import status_rows
-from tierline.plans.loads import build_dimension, build_fact, build_silver, sorted_for_write, write_counted
+from tierline.plans.loads import load_run, read_increment
 from tierline.session import new_work_folder
 from tierline.sources.landing import DirectoryLanding
-from tierline.streaming.sources import landed_file_stream, probe_stream
+from tierline.streaming.sources import arrivals, probe_stream
 
 BID = schemas.BATCH_ID
 
@@ -28,41 +28,6 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def write_bronze_batch(layers: Layers, rows: DataFrame, batch: int) -> dict[str, int]:
-    """Bronze rows of one micro-batch and its ledger entries; returns rows written."""
-    run_ts = _now()
-    rows = rows.persist()
-    try:
-        tagged = rows.withColumn(BID, F.lit(batch).cast("bigint"))
-        files = rows.select(F.col(schemas.FILE_PATH).alias("path")).distinct()
-        ledger = files.select(
-            "path", F.lit(batch).cast("bigint").alias(BID), F.lit(run_ts).cast("timestamp").alias("loaded_at")
-        )
-        # The ledger is append-only: a replayed micro-batch records its files once.
-        if layers.read(L.LEDGER).where(F.col(BID) == batch).limit(1).count() == 0:
-            layers.write(L.LEDGER, ledger)
-        counts = write_counted(layers, L.BRONZE, sorted_for_write(tagged, schemas.TRANSACTION_ID), [batch])
-    finally:
-        rows.unpersist()
-    return {L.BRONZE: counts[batch]}
-
-
-def refine_batch(layers: Layers, batch: int) -> dict[str, int]:
-    """Silver, both dimensions (before facts) and fact of one bronze batch."""
-    written = {L.SILVER: write_counted(layers, L.SILVER, build_silver(layers, [batch]), [batch])[batch]}
-    for table in (L.CUSTOMERS, L.PRODUCTS):
-        written[table] = write_counted(layers, table, build_dimension(layers, table, [batch]), [batch])[batch]
-    written[L.FACT] = write_counted(layers, L.FACT, build_fact(layers, [batch]), [batch])[batch]
-    return written
-
-
-def log_batch(layers: Layers, batch: int, written: dict[str, int]) -> None:
-    """The micro-batch's load-log rows, one per table, written last in one append."""
-    run_ts = _now()
-    rows = [(table, batch, run_ts, n, "ok") for table, n in written.items()]
-    layers.write(L.LOAD_LOG, layers.spark.createDataFrame(rows, schemas.LOAD_LOG_SCHEMA))
-
-
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, trigger_seconds: int) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
@@ -70,21 +35,11 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, tri
 
 
 def stream_bronze(
-    spark: SparkSession,
-    landing_root: str,
-    layers: Layers,
-    checkpoint: str,
-    files_per_batch: int = 1,
-    available_now: bool = True,
-    trigger_seconds: int = 60,
+    spark: SparkSession, landing_root: str, layers: Layers, checkpoint: str, available_now: bool = True, trigger_seconds: int = 60
 ) -> StreamingQuery:
     """Ingest landed files into bronze, each file exactly once across restarts."""
-    layers.create()
-
-    def handle(rows: DataFrame, epoch: int) -> None:
-        log_batch(layers, epoch + 1, write_bronze_batch(layers, rows, epoch + 1))
-
-    return _start(landed_file_stream(spark, landing_root, files_per_batch=files_per_batch), handle, checkpoint, available_now, trigger_seconds)
+    landing = DirectoryLanding(spark, landing_root)
+    return _start(arrivals(spark, landing_root), lambda _, epoch: load_run(layers, landing, stages=[L.BRONZE]), checkpoint, available_now, trigger_seconds)
 
 
 def stream_refine(
@@ -92,30 +47,30 @@ def stream_refine(
     landing_root: str,
     layers: Layers,
     checkpoint: str,
-    files_per_batch: int = 1,
     available_now: bool = True,
     trigger_seconds: int = 60,
     keep_revenue: bool = False,
 ) -> StreamingQuery:
-    """Bronze, silver, both dimensions (before facts) and fact per micro-batch;
-    optionally also the running revenue by segment and category."""
-    layers.create()
-
-    def handle(rows: DataFrame, epoch: int) -> None:
-        batch = epoch + 1
-        written = write_bronze_batch(layers, rows, batch)
-        written.update(refine_batch(layers, batch))
+    """Bronze, silver, both dimensions (before facts) and fact of newly landed
+    files; optionally also the running revenue by segment and category.
+
+    The stream only tells that files have arrived. Each micro-batch is a load
+    run, which makes every file a batch of its own in order of modified_at,
+    then path, lists damaged files as rejected and tries them again next time."""
+    landing = DirectoryLanding(spark, landing_root)
+
+    def handle(_: DataFrame, epoch: int) -> None:
+        load_run(layers, landing)
         if keep_revenue:
-            update_revenue(layers, batch)
-        log_batch(layers, batch, written)
+            update_revenue(layers)
 
-    return _start(landed_file_stream(spark, landing_root, files_per_batch=files_per_batch), handle, checkpoint, available_now, trigger_seconds)
+    return _start(arrivals(spark, landing_root), handle, checkpoint, available_now, trigger_seconds)
 
 
 def rejected_objects(spark: SparkSession, landing_root: str, prefix: str = "raw/") -> DataFrame:
     """Data objects of a landing directory that a load would not take: not a
     complete Parquet file, or a footer that does not fit the declared columns.
-    The file stream skips them (they add no rows); this reports them."""
+    Streams add no rows of them; this reports them."""
     landing = DirectoryLanding(spark, landing_root)
     objects = landing.objects()
     bad_ends = data_files(objects, prefix).where(~loadable_flag(objects)).select(
@@ -130,47 +85,38 @@ def rejected_objects(spark: SparkSession, landing_root: str, prefix: str = "raw/
 _GROUP = ["phan_khuc_khach_hang", "loai_san_pham"]
 
 
-def update_revenue(layers: Layers, batch: int) -> None:
-    """Add one batch to the running revenue by segment and category.
+def update_revenue(layers: Layers) -> None:
+    """Add the batches loaded since the last update to the running revenue.
 
     Facts, quantity and revenue add up across batches.  Distinct transactions
-    do not, so each batch records only the (segment, category, transaction)
-    triples no earlier batch has, and counts those.  Attributes come from the
+    do not, so each (segment, category, transaction) triple is kept with the
+    first batch that has it, and counted there.  Attributes come from the
     dimensions, whose members never change once inserted."""
-    facts = layers.read(L.FACT).where(F.col(BID) == batch)
-    customers = layers.read(L.CUSTOMERS).where(F.col(BID) <= batch)
-    products = layers.read(L.PRODUCTS).where(F.col(BID) <= batch)
+    log = layers.read(L.LOAD_LOG)
+    after = log.where(F.col("table_name") == L.REVENUE_PARTS).agg(F.max(BID)).first()[0] or 0
+    through = log.where(F.col("table_name") == L.FACT).agg(F.max(BID)).first()[0] or 0
+    if through <= after:
+        return
     enriched = with_attributes(
-        with_attributes(facts, customers, schemas.CUSTOMER_KEY, ["phan_khuc_khach_hang"]),
-        products,
+        with_attributes(read_increment(layers.read(L.FACT), after, through), layers.read(L.CUSTOMERS), schemas.CUSTOMER_KEY, ["phan_khuc_khach_hang"]),
+        layers.read(L.PRODUCTS),
         schemas.PRODUCT_KEY,
         ["loai_san_pham"],
     )
-    triples = enriched.select(*_GROUP, schemas.TRANSACTION_ID).distinct()
-    earlier = layers.read(L.REVENUE_TRANSACTIONS).where(F.col(BID) < batch).drop(BID)
-    new = triples.join(earlier, [*_GROUP, schemas.TRANSACTION_ID], "left_anti").withColumn(BID, F.lit(batch).cast("bigint"))
-    layers.write(L.REVENUE_TRANSACTIONS, new)
-    new_counts = (
-        layers.read(L.REVENUE_TRANSACTIONS).where(F.col(BID) == batch).groupBy(*_GROUP).agg(F.count(F.lit(1)).alias("new_transactions"))
-    )
-    parts = (
-        enriched.groupBy(*_GROUP)
-        .agg(
-            F.count(F.lit(1)).alias("facts"),
-            F.sum("so_luong").cast("bigint").alias("quantity"),
-            money_sum("tong_tien").alias("revenue"),
-        )
-        .join(new_counts, _GROUP, "left")
-        .select(
-            *_GROUP,
-            "facts",
-            F.coalesce("new_transactions", F.lit(0)).cast("bigint").alias("new_transactions"),
-            "quantity",
-            "revenue",
-            F.lit(batch).cast("bigint").alias(BID),
-        )
+    triple = [*_GROUP, schemas.TRANSACTION_ID]
+    firsts = enriched.groupBy(*triple).agg(F.min(BID).alias(BID))
+    earlier = layers.read(L.REVENUE_TRANSACTIONS).where(F.col(BID) <= after)
+    same = [firsts[c].eqNullSafe(earlier[c]) for c in triple]
+    layers.write(L.REVENUE_TRANSACTIONS, firsts.join(earlier, same, "left_anti"))
+    new = read_increment(layers.read(L.REVENUE_TRANSACTIONS), after, through).groupBy(*_GROUP, BID).agg(F.count(F.lit(1)).alias("new_transactions"))
+    sums = enriched.groupBy(*_GROUP, BID).agg(
+        F.count(F.lit(1)).alias("facts"), F.sum("so_luong").cast("bigint").alias("quantity"), money_sum("tong_tien").alias("revenue")
     )
+    parts = sums.join(new, [*_GROUP, BID], "left").withColumn("new_transactions", F.coalesce("new_transactions", F.lit(0)).cast("bigint"))
     layers.write(L.REVENUE_PARTS, parts)
+    written = read_increment(layers.read(L.REVENUE_PARTS), after, through).count()
+    done = [(L.REVENUE_PARTS, through, _now(), written, "ok")]
+    layers.write(L.LOAD_LOG, layers.spark.createDataFrame(done, schemas.LOAD_LOG_SCHEMA))
 
 
 def current_revenue(layers: Layers) -> DataFrame:

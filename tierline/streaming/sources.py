@@ -5,11 +5,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierline import schemas
-
 PROBE_SCHEMA = T.StructType(
     [
         T.StructField("probe_id", T.LongType(), True),
@@ -21,31 +18,12 @@ PROBE_SCHEMA = T.StructType(
 )
 
 
-def uri_root(root: str) -> str:
-    """The form Spark gives file paths under ``root`` (file:/abs for local)."""
-    return root if ":" in root.split("/")[0] else "file:" + os.path.abspath(root)
-
-
-def landed_file_stream(
-    spark: SparkSession, landing_root: str, prefix: str = "raw/", files_per_batch: int = 1
-) -> DataFrame:
-    """Parquet files under ``landing_root/prefix`` (nested keys included) as a
-    stream, read with the declared schema, never inferred.  Files are taken
-    oldest first; ``files_per_batch`` files make one micro-batch.  Only
-    ``*.parquet`` names are read, and a file that is not valid Parquet
-    contributes no rows (it is reported by the landing screen instead of
-    failing the stream).  Each row carries its landing key as ``file_path``."""
-    base = uri_root(landing_root).rstrip("/") + "/"
-    stream = (
-        spark.readStream.schema(schemas.SOURCE_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("ignoreCorruptFiles", "true")
-        .parquet(os.path.join(landing_root, prefix))
-    )
-    key = F.expr(f"substring(_metadata.file_path, {len(base) + 1})")
-    return stream.select(*schemas.SOURCE_COLUMNS, key.alias(schemas.FILE_PATH))
+def arrivals(spark: SparkSession, landing_root: str, prefix: str = "raw/") -> DataFrame:
+    """Paths of the files that arrive under ``landing_root/prefix``, whatever
+    their names and contents (nested keys included); no file is opened."""
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    stream = spark.readStream.format("binaryFile").schema(listing).option("recursiveFileLookup", "true")
+    return stream.load(os.path.join(landing_root, prefix)).select("path")
 
 
 def probe_stream(spark: SparkSession, directory: str, file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
