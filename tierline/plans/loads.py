@@ -34,7 +34,7 @@ from tierline.operators.cleaning import clean
 from tierline.operators.files import data_files, loadable_files, loadable_flag, number_batches, unrecorded
 from tierline.operators.star import customer_members, product_members, project_fact, unseen
 from tierline.plans.monitoring import append_status
-from tierline.session import new_work_folder
+from tierline.session import new_work_folder, shared_root
 from tierline.sources.landing import Landing, TableLanding
 from tierline.sources.tables import file_ledger, landed_rows, landing_objects, read_table
 
@@ -156,7 +156,9 @@ def plan_new_batches(layers: Layers, landing: Landing, run_ts: datetime) -> Data
         "path", "size_bytes", "modified_at", F.lit("not a complete Parquet file").alias("problem")
     )
     candidates = landing.screen(unrecorded(loadable_files(objects), ledger, "path").select("path", "size_bytes", "modified_at"))
-    candidates = candidates.cache()
+    # Not cached: a later run would be given this run's listing, since Spark takes both for the same plan.
+    shared_root(layers.spark)
+    candidates = candidates.checkpoint()
     rejected = bad_ends.unionByName(candidates.where(F.col("problem").isNotNull()))
     last = layers.read(L.LEDGER).agg(F.max(BID)).first()[0]
     start = (last if last is not None else PRIOR_BATCH) + 1
