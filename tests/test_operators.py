@@ -66,3 +66,17 @@ def test_failure_runs_cross_days(spark):
     df = spark.createDataFrame(rows, "probe_id long, service string, started_at timestamp, finished_at timestamp, http_code int")
     got = sorted((r.outage_start, r.failed_checks) for r in failure_runs(distinct_checks(df), 3).collect())
     assert got == [(t0 + dt.timedelta(hours=1), 4), (t0 + dt.timedelta(hours=9), 3)]
+
+
+def test_health_checks_are_appended_to_the_status_log(spark):
+    from datetime import datetime
+
+    from tierline.layers import STATUS_LOG
+    from tierline.plans.loads import fresh_layers
+    from tierline.plans.monitoring import append_status
+
+    layers, at = fresh_layers(spark), datetime(2025, 1, 1)
+    checks = spark.createDataFrame([(1, "db", at, at, 200), (2, "db", at, None, None)], "probe_id long, service string, started_at timestamp, finished_at timestamp, http_code int")
+    append_status(layers, checks, datetime(2025, 1, 2))
+    append_status(layers, checks, datetime(2025, 1, 3))
+    assert sorted((r.probe_id, r.status) for r in layers.read(STATUS_LOG).collect()) == [(1, "OK"), (1, "OK"), (2, "FAIL"), (2, "FAIL")]
