@@ -53,6 +53,13 @@ def test_scores_equal_plain_counts(spark):
     assert {r.train_tokens for r in score(docs, train(docs.limit(0))).collect()} == {0}
 
 
+def test_pairs_seen_once_count(spark):
+    docs = spark.createDataFrame([(1, "red fox"), (2, "blue owl")], "doc_id long, text string")
+    asked = spark.createDataFrame([(3, "red fox"), (4, "red owl")], docs.schema)
+    found = {r.doc_id: r for r in score(asked, train(docs, shards=2)).collect()}
+    assert isclose(found[3].base_score, found[4].base_score) and found[3].score > found[4].score + 0.3
+
+
 def test_context_makes_held_out_texts_likelier(spark, sf01):
     rows = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(sf01, "documents.parquet")).select("doc_id", "text").collect()}
     known = Counter(w for i, t in rows.items() if crc32(str(i).encode()) % 7 != 2 for w in tokens(t))

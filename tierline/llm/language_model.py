@@ -1,9 +1,9 @@
 """A bigram language model in a compact trie that tasks map into memory.
 
 The first level holds every word of the training texts (as a hash) and its
-count. The second holds, for each word, the words that followed it at least
-twice. Pointers from the first level into the second only ascend and are kept
-in Elias-Fano code; a follower is searched only within its context's range.
+count. The second holds, for each word, all words that followed it. Pointers
+from the first level into the second only ascend and are kept in Elias-Fano
+code; a follower is searched only within its context's range.
 Probabilities are smoothed when the trie is built and stored as one byte that
 picks one of 256 values.
 
@@ -31,8 +31,8 @@ from tierline.llm.archives import open_place
 from tierline.llm.text import documents, map_batches, remainder, texts
 from tierline.session import new_work_folder
 
-#: Followers seen less often are left to the smoothing.
-MIN_COUNT = 2
+#: Followers seen less often are left to the smoothing; 1 keeps every one.
+MIN_COUNT = 1
 #: What every follower's count gives up for words not seen after its context.
 DISCOUNT = 0.75
 _END = b"\n"
