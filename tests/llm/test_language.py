@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tierline.llm.language import LanguageModel, document_languages, identify, keep_identified
+from tierline.llm.language import LanguageModel, document_languages, fit, identify, keep_identified
 
 
 def test_held_out_documents_get_their_language(spark, sf01):
@@ -29,3 +29,12 @@ def test_odd_rows(spark):
     assert keep_identified(docs).columns == docs.columns
     assert keep_identified(docs.limit(0)).count() == 0
     assert {r.lang_pred for r in identify(docs, LanguageModel([])).collect()} == {"und"}
+
+
+def test_every_word_of_a_small_language_is_learned(spark):
+    """Made-up words: one language has over 200,000 used twice each, the other three used once."""
+    large = spark.range(2100).selectExpr("id as doc_id", "concat_ws(' ', transform(sequence(id * 100, id * 100 + 99), i -> repeat(translate(i, '0123456789', 'abcdefghij') || ' ', 2))) as text", "'aa' as lang")
+    small = spark.createDataFrame([(9999, "xylo vexu zuwy", "zz")], large.schema)
+    model = fit(large.union(small))
+    assert len(model.words) == 210_003 and model.languages == ["aa", "zz"]
+    assert model.predict("vexu zuwy")[0] == "zz"

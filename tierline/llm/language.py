@@ -25,8 +25,6 @@ from tierline.llm.text import documents, map_batches, map_rows, remainder
 UNDETERMINED = "und"
 #: About how many documents of each language the model is fitted on.
 SAMPLE_DOCS = 4000
-#: How many of the most frequent (language, word) pairs the model keeps.
-MAX_WORDS = 200_000
 LONGEST_GRAM = 5
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -100,11 +98,11 @@ def _gram_votes(words: dict[str, int], table: np.ndarray, size: int) -> tuple[np
     return keys, _logs(np.array(counts).reshape(len(counts), len(keys)).T)
 
 
-def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, max_words: int = MAX_WORDS) -> LanguageModel:
+def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     """A model of the rows' text and lang, from about `sample_docs` documents of each language.
 
-    Rows without a lang or text are not used. The driver receives at most
-    `max_words` counts."""
+    Rows without a lang or text are not used. The model keeps every word of the
+    sample, so its size, also on the driver, follows from `sample_docs`."""
     labelled = labelled.where("lang is not null and text is not null")
     rates = {r.lang: min(1.0, sample_docs / r["count"]) for r in labelled.groupBy("lang").count().collect()}
     if not rates:
@@ -120,7 +118,7 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, max_words: int = MA
         return pa.RecordBatch.from_pylist([dict(zip(("lang", "word", "n"), r)) for r in rows], pa.schema({"lang": pa.string(), "word": pa.string(), "n": pa.int64()}))
 
     counts = map_batches(sample.select("lang", "text"), count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    return LanguageModel(map(tuple, counts.orderBy(F.desc("n"), "lang", "word").limit(max_words).toLocalIterator()))
+    return LanguageModel(zip(*(column.to_pylist() for column in counts.toArrow().columns)))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
