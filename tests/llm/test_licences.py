@@ -39,3 +39,20 @@ def test_odd_texts(spark):
         assert r.n_words == plain(r.row.text)[0]
     assert found == {1: [("mit", 0), ("mit", 2), ("cc-by", 4)], 2: [], 3: [], 4: [("cc-by", 1)], 5: [], 6: [("mit-text", 0)], 7: [], 8: [("apache", 300_000)], None: [("gpl", 0)]}
     assert scan(docs.limit(0), NAMES).count() == 0
+
+
+def test_usual_wordings(spark):
+    gnu = "under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version"
+    rows = [
+        ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted", {"isc"}),
+        ("Permission to use, copy, modify, and distribute this software and its documentation for any purpose and without fee is hereby granted", set()),
+        (gnu.format("", 2), {"gpl", "gpl-2.0"}), (gnu.format("", 3), {"gpl", "gpl-3.0"}),
+        (gnu.format("Lesser ", 3), {"lgpl"}), (gnu.format("Affero ", 3), {"agpl"}),
+        ("under the terms of the GNU General Public License version 2 as published by the Free Software Foundation", {"gpl", "gpl-2.0"}),
+        ("under the GNU Lesser General Public License version 3", {"lgpl"}),
+        ("Licensed under the Apache License, Version 2.0", {"apache", "apache-2.0"}),
+        ("Licensed under the Educational Community License, Version 2.0", set()),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string")
+    found = {r.row.doc_id: {p.label for p in r.places} for r in scan(docs).collect()}
+    assert found == {i: labels for i, (_, labels) in enumerate(rows)}
