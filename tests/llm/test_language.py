@@ -38,3 +38,11 @@ def test_every_word_of_a_small_language_is_learned(spark):
     model = fit(large.union(small))
     assert len(model.words) == 210_003 and model.languages == ["aa", "zz"]
     assert model.predict("vexu zuwy")[0] == "zz"
+
+
+def test_documents_with_letters_stay_without_labels(spark):
+    rows = [(1, "the cat", None), (2, "漢字", None), (3, "12 _ !", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    wordless = docs.union(spark.createDataFrame([(6, "34", "en")], docs.schema))
+    for given in (docs, wordless):
+        assert sorted(r.doc_id for r in keep_identified(given).collect()) == [1, 2]

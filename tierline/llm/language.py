@@ -132,8 +132,13 @@ def _predict(shared, text: str) -> tuple[str, float]:
 
 
 def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """`docs` without those whose language cannot be told; learned from the labels in `docs` themselves."""
+    """`docs` without those whose language cannot be told; learned from the labels in `docs` themselves.
+
+    Without any labelled words there is nothing to learn from; then every
+    document whose text has a letter is kept."""
     model = fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return identify(docs, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
 
 
