@@ -34,7 +34,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def draw_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in the training mix and the words it takes from each."""
+    """The documents in the training mix and the words it takes from each.
+
+    Every document stands once, with its whole text. To keep the sources'
+    shares, use it `taken` / (its number of words) times: repeat it for each
+    whole time and use that share of its words for the rest. `mixing.mixed_text`
+    returns the mixed text itself."""
     return mixing.drawn_documents(docs)
 
 

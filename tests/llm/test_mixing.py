@@ -1,9 +1,9 @@
 """Source mix: targets against step-by-step sharing, and what each document gives."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
-from tierline.llm.mixing import drawn_documents, mix, mixed_words
+from tierline.llm.mixing import BLOCK_WORDS, _sized, drawn_documents, mix, mixed_text, mixed_words
 
 
 def shared(sizes):
@@ -57,3 +57,16 @@ def test_drawn_documents_keep_their_columns(spark):
     assert drawn.columns == docs.columns
     assert all(0 < r.taken <= 2 * len(r.text.split()) for r in drawn.collect())
     assert drawn_documents(docs.limit(0)).count() == 0
+
+
+def test_mixed_text_holds_the_words_taken(spark):
+    rows = [(i, None if i == 5 else " ".join(f"{i}:{w}" for w in range(i * 7 % 90)), "abc"[i % 3]) for i in range(40)]
+    docs = spark.createDataFrame(rows + rows[8:9], "doc_id long, text string, source string")
+    slots = {r.slot: r.text.split() for r in mixed_text(docs).collect()}
+    found, wanted = Counter(w.split(":")[0] for words in slots.values() for w in words), Counter()
+    for r in mixed_words(_sized(docs)).collect():
+        wanted[str(r.doc_id)] += r.taken
+    assert found == +wanted and max(map(len, slots.values())) <= BLOCK_WORDS
+    for words in slots.values():  # inside a slot each document's words follow one another
+        pairs = [tuple(map(int, w.split(":"))) for w in words]
+        assert all(b[1] in (0, a[1] + 1) for a, b in zip(pairs, pairs[1:]))

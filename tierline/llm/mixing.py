@@ -10,10 +10,13 @@ slot of a source takes its n-th block, and starts over when all are used.
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierline.llm.text import documents, durable
+from tierline.llm.text import documents, durable, map_batches
 
 WEIGHTS = (5, 2, 1)
 #: Words in the mix for each word in the documents, and the most often that a source may repeat.
@@ -23,6 +26,7 @@ _GOLDEN = 0.6180339887498949
 _CHUNK = 1 << 16
 _FAR = (_CHUNK * 0x9E3779B97F4A7C15 % (1 << 64)) / (1 << 64)
 _CELLS = 4096
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = MIX_SHARE, repeats: int = MOST_REPEATS) -> DataFrame:
@@ -118,6 +122,30 @@ def drawn_documents(docs: DataFrame) -> DataFrame:
     return found.select(*[F.col(f"row.`{c}`") for c in docs.columns if c != "taken"], "taken")
 
 
+def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The text of every piece, with the white space between its words."""
+    found = []
+    for before, text, pieces in zip(*(batch[c].to_pylist() for c in ("before", "text", "pieces"))):
+        words = [m.span() for m in _WORD.finditer(text)]
+        found += [(p["slot"], before, text[words[p["first_word"]][0] : words[p["first_word"] + p["words"] - 1][1]]) for p in pieces]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.string()))], ["slot", "before", "piece"])
+
+
+def mixed_text(docs: DataFrame) -> DataFrame:
+    """The mix itself: slot and text, to be read in the order of the slots.
+
+    Repeats stand as often as the mix takes them. An empty line parts documents that meet in a slot."""
+    tie = F.xxhash64("text")
+    placed, pieces = mix(_sized(docs, tie.alias("tie")))
+    taken = pieces.groupBy("source_no", "before").agg(F.collect_list(F.struct("slot", "first_word", "words")).alias("pieces"))
+    # Documents without words share their place with the next one and have no pieces.
+    drawn = placed.where("size > 0").join(taken, ["source_no", "before"]).select("doc_id", "tie", "before", "pieces")
+    whole = docs.select(F.col("doc_id").cast("long").alias("id"), tie.alias("own"), "text").dropDuplicates(["id", "own"])
+    rows = drawn.join(whole, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("tie") == F.col("own"))).select("before", "text", "pieces")
+    parts = map_batches(rows, _cut, "slot long, before long, piece string").groupBy("slot").agg(F.array_sort(F.collect_list(F.struct("before", "piece"))).alias("parts"))
+    return parts.select("slot", F.array_join("parts.piece", "\n\n").alias("text"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix takes, beside its source's size and target."""
     return mixed_words(_sized(documents(spark, folder))).select("doc_id", "size", "source_size", "target", "taken")
