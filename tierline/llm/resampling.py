@@ -152,31 +152,38 @@ def noise(doc_id: Column, seed: int = SEED) -> Column:
     return F.floor(-1000 * F.log(-F.log((drawn.cast("double") + 0.5) / 4294967296)))
 
 
-def drawn(docs: DataFrame, target: DataFrame, percent: int = DRAWN_PERCENT, min_words: int = MIN_WORDS, seed: int = SEED) -> DataFrame:
-    """Score every document against the texts of `target` and draw the best.
+def ranked(weights: DataFrame, percent: int = DRAWN_PERCENT, min_words: int = MIN_WORDS, seed: int = SEED) -> DataFrame:
+    """Add score and rank to rows with doc_id, n_words and weight.
 
-    Returns each input row as struct `row` with n_words, n_features, weight,
-    score and rank. Ranks run from 1 in order of falling score, then doc_id,
-    over `percent` of the documents with `min_words` words or more; the others
-    have none. Rows that share a doc_id are drawn each for itself. An empty
-    target, or one without words, still ranks: it prefers rare runs.
+    Ranks run from 1 in order of falling score, then doc_id, over `percent` of
+    the rows with `min_words` words or more; the others have none. Rows that
+    share a doc_id are ranked each for itself.
 
-    Ranks come from sorted ranges of rows, each numbered in its own task, and
+    They come from sorted ranges of rows, each numbered in its own task, and
     the number of rows in the ranges before."""
-    scored = stored(weighed(docs, target).withColumn("score", F.col("weight") + noise(F.col("row.doc_id"), seed)), "resampling")
+    scored = stored(weights.withColumn("score", F.col("weight") + noise(F.col("doc_id"), seed)), "resampling")
     able = F.col("n_words") >= min_words
-    order = [F.desc("score"), F.asc_nulls_last("row.doc_id")]
+    order = [F.desc("score"), F.asc_nulls_last("doc_id")]
     placed = scored.where(able).repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id())
     placed = stored(placed, "resampling").withColumn("range", F.shiftright("at", 33))
     sizes = placed.groupBy("range").agg(F.count(F.lit(1)).alias("n"))
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"), F.sum("n").over(Window.partitionBy()).alias("all"))
     rank = F.col("start") + F.col("at").bitwiseAND((1 << 33) - 1) + 1
-    ranked = placed.join(F.broadcast(starts), "range").withColumn("rank", F.when(rank <= F.floor(F.col("all") * percent / 100), rank))
-    return ranked.select(*scored.columns, "rank").unionByName(scored.where(~able).withColumn("rank", F.lit(None).cast("long")))
+    numbered = placed.join(F.broadcast(starts), "range").withColumn("rank", F.when(rank <= F.floor(F.col("all") * percent / 100), rank))
+    return numbered.select(*scored.columns, "rank").unionByName(scored.where(~able).withColumn("rank", F.lit(None).cast("long")))
+
+
+def drawn(docs: DataFrame, target: DataFrame, percent: int = DRAWN_PERCENT, min_words: int = MIN_WORDS, seed: int = SEED) -> DataFrame:
+    """Weigh every document against the texts of `target` and draw the best.
+
+    Returns each input row as struct `row` with doc_id, n_words, n_features,
+    weight, score and rank; rows without a rank are not drawn. An empty target,
+    or one without words, still ranks: it prefers rare runs."""
+    return ranked(weighed(docs, target).withColumn("doc_id", F.col("row.doc_id")), percent, min_words, seed)
 
 
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's weight and score against the benchmark texts, and its rank if it is drawn."""
-    found = drawn(documents(spark, folder).select(F.col("doc_id").cast("long").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
-    return found.select("row.doc_id", "n_features", "weight", "score", "rank")
+    weights = weighed(documents(spark, folder).select(F.col("doc_id").cast("long").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return ranked(weights.select("row.doc_id", "n_words", "n_features", "weight")).select("doc_id", "n_features", "weight", "score", "rank")
