@@ -63,3 +63,9 @@ def test_links_join_exactly_the_close_fingerprints(spark, max_bits, crowd):
     pairs = {frozenset((a % (1 << 64), b % (1 << 64))) for a, b in found}
     assert all((min(p) ^ max(p)).bit_count() <= max_bits for p in pairs)
     assert groups(prints, lambda a, b: frozenset((a, b)) in pairs) == groups(prints, lambda a, b: (a ^ b).bit_count() <= max_bits)
+
+
+def test_different_texts_under_one_doc_id_both_stay(spark):
+    rows = [(1, "one text about the sea and its ships", 0), (1, "quite another about mountains in the snow", 0), (2, "one text about the sea and its ships", 0), (1, "one text about the sea and its ships", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `a.b` int")
+    assert sorted(r.text for r in keep_one_per_group(docs).collect()) == [rows[0][1], rows[1][1]]

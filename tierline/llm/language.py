@@ -9,9 +9,8 @@ n-grams votes in its place.
 from __future__ import annotations
 
 import re
-from array import array
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -33,17 +32,40 @@ class LanguageModel:
     """Log frequencies of words and character n-grams per language.
 
     They stand in one table of votes for the words and one for each length of
-    n-gram, whose rows are found by hash; every worker holds a copy."""
+    n-gram, whose rows are found by hash; every worker holds a copy. No text is
+    kept, so the tables take little more than eight bytes an entry and four for
+    each language."""
 
     def __init__(self, counts: Iterable[tuple[str, str, int]]) -> None:
-        self.words: dict[str, int] = {}
-        found = [(self.words.setdefault(word, len(self.words)), lang, n) for lang, word, n in counts]
-        self.languages = sorted({lang for _, lang, _ in found})
-        table = np.zeros((len(self.words), len(self.languages)))
-        for row, lang, n in found:
-            table[row, self.languages.index(lang)] += n
-        self.votes = _logs(table)
-        self.grams = [(size, *_gram_votes(self.words, table, size)) for size in range(LONGEST_GRAM, 0, -1)]
+        """A model of the counts (language, word, n)."""
+        counts = list(counts)
+        languages = sorted({lang for lang, _, _ in counts})
+        found: Counter = Counter()
+        for lang, word, n in counts:
+            for size, key in _entries(word):
+                found[size, key, lang] += n
+        rows = sorted({entry[:2] for entry in found})
+        table = np.array([[found[size, key, lang] for lang in languages] for size, key in rows]).reshape(len(rows), len(languages))
+        self._learn(languages, np.array([size for size, _ in rows]), np.array([key for _, key in rows], np.uint64), table)
+
+    @classmethod
+    def of_tables(cls, languages: list[str], sizes: np.ndarray, keys: np.ndarray, table: np.ndarray) -> LanguageModel:
+        """A model of counts by entry (row) and language (column); an entry is its size, 0 for words, and hash."""
+        model = cls.__new__(cls)
+        model._learn(languages, sizes, keys, table)
+        return model
+
+    def _learn(self, languages: list[str], sizes: np.ndarray, keys: np.ndarray, table: np.ndarray) -> None:
+        used = table.any(0)  # a language without any word says nothing about frequencies
+        self.languages, table = [lang for lang, has_words in zip(languages, used) if has_words], table[:, used]
+
+        def votes(size: int) -> tuple[np.ndarray, np.ndarray]:
+            own = np.flatnonzero(sizes == size)
+            own = own[np.argsort(keys[own])]
+            return keys[own], _logs(table[own])
+
+        self.words, self.votes = votes(0)
+        self.grams = [(size, *votes(size)) for size in range(LONGEST_GRAM, 0, -1)]
 
     def _back_off(self, words: list[str]) -> np.ndarray:
         """The sum of the unseen words' votes; each is the mean over the word's known n-grams of the greatest length that has any."""
@@ -54,8 +76,7 @@ class LanguageModel:
             grams = [_grams(word, size) for word in words]
             owner = np.repeat(np.arange(len(words)), [len(g) for g in grams])
             own = np.array([g for of_word in grams for g in of_word], np.uint64)
-            at = np.searchsorted(keys, own)
-            known = (at < len(keys)) & (np.append(keys, np.uint64(0))[at] == own)
+            at, known = _find(keys, own)
             found = np.bincount(owner[known], minlength=len(words))
             total += (1 / found[owner[known]]) @ votes[at[known]]
             words = [word for word, n in zip(words, found.tolist()) if not n]
@@ -66,9 +87,9 @@ class LanguageModel:
         words = _WORD.findall(text.lower())
         if not self.languages or not any(c.isalpha() for w in words for c in w):
             return UNDETERMINED, 0.0
-        rows = np.array([self.words.get(w, -1) for w in words])
-        total = self.votes[rows[rows >= 0]].sum(0, dtype=float)
-        total += self._back_off([words[at] for at in np.flatnonzero(rows < 0).tolist()])
+        rows, known = _find(self.words, np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)))
+        total = self.votes[rows[known]].sum(0, dtype=float)
+        total += self._back_off([words[at] for at in np.flatnonzero(~known).tolist()])
         share = np.exp(total - total.max())
         best = int(share.argmax())
         return self.languages[best], float(share[best] / share.sum())
@@ -85,24 +106,28 @@ def _grams(word: str, size: int) -> list[int]:
     return [xxh64_intdigest(word[i : i + size]) for i in range(len(word) - size + 1)]
 
 
-def _gram_votes(words: dict[str, int], table: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of all n-grams of one length, and their log frequencies from the words they stand in."""
-    hashes, owners = array("Q"), array("q")
-    for word, row in words.items():
-        own = _grams(word, size)
-        hashes.extend(own)
-        owners.extend([row] * len(own))
-    keys, place = np.unique(np.array(hashes, np.uint64), return_inverse=True)
-    owner = np.array(owners, np.int64)
-    counts = [np.bincount(place, by_language[owner], len(keys)) for by_language in table.T]
-    return keys, _logs(np.array(counts).reshape(len(counts), len(keys)).T)
+def _entries(word: str) -> Iterator[tuple[int, int]]:
+    """Size and hash of a word (size 0) and of all its n-grams."""
+    yield 0, xxh64_intdigest(word)
+    for size in range(1, LONGEST_GRAM + 1):
+        for key in _grams(word, size):
+            yield size, key
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where sorted `keys` hold the wanted ones, and whether they do."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
 
 
 def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     """A model of the rows' text and lang, from about `sample_docs` documents of each language.
 
     Rows without a lang or text are not used. The model keeps every word of the
-    sample, so its size, also on the driver, follows from `sample_docs`."""
+    sample, so its size, also on the driver, follows from `sample_docs`. Words
+    and n-grams are counted by Spark; the driver gets hashes and counts."""
     labelled = labelled.where("lang is not null and text is not null")
     rates = {r.lang: min(1.0, sample_docs / r["count"]) for r in labelled.groupBy("lang").count().collect()}
     if not rates:
@@ -118,7 +143,21 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
         return pa.RecordBatch.from_pylist([dict(zip(("lang", "word", "n"), r)) for r in rows], pa.schema({"lang": pa.string(), "word": pa.string(), "n": pa.int64()}))
 
     counts = map_batches(sample.select("lang", "text"), count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    return LanguageModel(zip(*(column.to_pylist() for column in counts.toArrow().columns)))
+
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [list(_entries(word)) for word in batch["word"].to_pylist()]
+        of_word = np.repeat(np.arange(len(found)), [len(f) for f in found])
+        sizes, keys = np.array([e for f in found for e in f], np.uint64).T
+        return pa.RecordBatch.from_arrays([pa.array(sizes.astype(np.int32)), pa.array(keys.view(np.int64)), batch["lang"].take(of_word), batch["n"].take(of_word)], ["size", "key", "lang", "n"])
+
+    languages = sorted(rates)
+    entries = map_batches(counts, cut, "size int, key long, lang string, n long")
+    sums = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)) for lang in languages]
+    found = entries.groupBy("size", "key").agg(*[n.alias(f"n{i}") for i, n in enumerate(sums)]).toArrow()
+    if not found.num_rows:
+        return LanguageModel([])
+    table = np.column_stack([found[f"n{i}"].to_numpy() for i in range(len(languages))])
+    return LanguageModel.of_tables(languages, found["size"].to_numpy(), found["key"].to_numpy().view(np.uint64), table)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.llm.components import components
-from tierline.llm.text import documents, durable, map_batches, texts
+from tierline.llm.text import as_rows, documents, durable, map_batches, texts
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -49,13 +49,13 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (a signed long holding the 64 bits) of every row."""
+    """doc_id, fingerprint (a signed long holding the 64 bits) and a hash of the text of every row."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = np.array([fingerprint(t, shingle_words) for t in batch["text"].to_pylist()], np.uint64)
-        return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+        return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64)), batch["own"]], ["doc_id", "fingerprint", "own"])
 
-    return map_batches(texts(docs), work, "doc_id long, fingerprint long")
+    return map_batches(texts(docs, F.xxhash64("text").alias("own")), work, "doc_id long, fingerprint long, own long")
 
 
 def _masks(bits: int, most: int) -> list[int]:
@@ -109,23 +109,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     returns per input row, repeated rows too. Texts that are NULL or have no
     words have fingerprint zero and link like any other. A NULL doc_id never
     names a group unless all of the group's are NULL."""
+    return _grouped(docs, shingle_words, max_bits, crowd).select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, crowd: int) -> DataFrame:
+    """doc_id, fingerprint, and the first document of the group: its doc_id and the hash of its text."""
     own = durable(fingerprints(docs, shingle_words))
-    prints = durable(own.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    # NULL is greater than any doc_id here, so it comes first only where there is no other.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "own"))
+    prints = durable(own.groupBy("fingerprint").agg(first.alias("first")))
     roots = components(links(prints, max_bits, crowd)).withColumnRenamed("node", "fingerprint")
     rooted = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root")
-    return own.join(groups.select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    groups = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("group")), "root")
+    return own.select("doc_id", "fingerprint").join(groups.select("fingerprint", F.col("group").alias("first")), "fingerprint")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """`docs` with only the document of smallest doc_id from each near-duplicate group, once if its row is repeated.
 
-    Rows without a doc_id cannot be told apart and stay."""
-    firsts = near_duplicates(docs.where("doc_id is not null"), shingle_words, max_bits).select(F.col("component_id").alias("doc_id")).distinct()
-    chosen = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return chosen.select(docs.columns).union(docs.where("doc_id is null"))
+    Rows are told apart by doc_id and text, so different texts under one doc_id
+    both stay. Rows without a doc_id cannot be told apart and stay."""
+    firsts = _grouped(docs.where("doc_id is not null"), shingle_words, max_bits, CROWD).select(F.col("first.doc_id").alias("id"), F.col("first.own").alias("own")).distinct()
+    rows = as_rows(docs.where("doc_id is not null")).select("row", F.col("row.doc_id").cast("long").alias("id"), F.xxhash64("row.text").alias("own"))
+    chosen = rows.join(firsts, ["id", "own"], "left_semi").dropDuplicates(["id", "own"])
+    return chosen.select("row.*").union(docs.where("doc_id is null"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
