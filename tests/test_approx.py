@@ -49,15 +49,23 @@ def test_total_quantiles_rank_error(spark, sf01):
             assert _rank_ok(v, q, x, len(v))
 
 
+def test_service_without_latency_has_a_row(spark, tmp_path):
+    rows = [(1, "Catalog ", "2025-01-01 00:00:00", "2025-01-01 00:00:01", 200), (2, "query_engine", "2025-01-01 00:00:00", None, None), (3, "query_engine", "2025-01-01 00:00:00", None, 200)]
+    probes = spark.createDataFrame(rows, "probe_id long, service string, a string, b string, http_code int")
+    probes.selectExpr("probe_id", "service", "timestamp(a) as started_at", "timestamp(b) as finished_at", "http_code").write.parquet(str(tmp_path / "health_probes.parquet"))
+    found = sorted(map(tuple, service_latency_percentiles_approx(spark, str(tmp_path)).collect()))
+    assert found == [("catalog", 1, 1000.0, 1000.0, 1000.0), ("query_engine", 0, None, None, None)]
+
+
 def test_latency_percentiles_rank_error(spark, odd):
     got = service_latency_percentiles_approx(spark, odd).collect()
     checks = distinct_checks(health_probes(spark, odd)).where("ok AND elapsed_ms IS NOT NULL").select("service", "elapsed_ms").collect()
     values = {}
     for r in checks:
         values.setdefault(r.service, []).append(r.elapsed_ms)
-    assert {r.service for r in got} == set(values)
+    assert {r.service for r in got if r.n} == set(values)
     for r in got:
-        v = values[r.service]
+        v = values.get(r.service, [])
         assert r.n == len(v)
         for q, x in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
             assert _rank_ok(v, q, x, len(v))

@@ -103,11 +103,11 @@ def test_file_with_broken_pages_is_retried_not_loaded(spark):
     report = load_run(layers, landing)
     assert sorted(r.ma_giao_dich for r in layers.read(L.BRONZE).collect()) == [1, 2]
     assert report.added[L.BRONZE][1] == 2
-    rejected_log = layers.read(L.LOAD_LOG).where("status = 'rejected'").count()
-    assert rejected_log == 1
+    key = os.path.relpath(target, root)
+    assert [(r.path, r.problem[:15]) for r in report.rejected.collect()] == [(key, "unreadable data")]
+    assert layers.read(L.LEDGER).where(F.col("path") == key).count() == 0
     # the next run tries the broken file again (and rejects it again)
-    load_run(layers, landing)
-    assert layers.read(L.LOAD_LOG).where("status = 'rejected'").count() == 2
+    assert [r.path for r in load_run(layers, landing).rejected.collect()] == [key]
     assert layers.read(L.BRONZE).count() == 2
 
 
@@ -146,7 +146,7 @@ def test_any_key_and_name_loads_with_all_rows(spark):
     import pyarrow.parquet as pq
 
     root = tempfile.mkdtemp(prefix="landing-")
-    keys = ["raw/tháng 8.parquet", "raw/50%20+1.parquet", "raw/ngày/no_suffix"]
+    keys = ["raw/tháng 8.parquet", "raw/50%20+1.parquet", "raw/ngày/no_suffix", "raw/_x.parquet", "raw/a[1]/{b}*?.parquet", "raw/#1 %20.PARQUET", "raw/a/b/c/d/tha\u0301ng"]
     table = _rows(spark, range(5), "2025-01-01").toArrow()
     for key in keys:
         os.makedirs(os.path.dirname(os.path.join(root, key)), exist_ok=True)
@@ -158,7 +158,7 @@ def test_any_key_and_name_loads_with_all_rows(spark):
 
 
 def test_listed_files_are_opened_on_the_right_store():
-    from tierline.sources.landing import arrow_location
+    from tierline.sources.parquet_files import arrow_location
 
     assert arrow_location("s3a://lake/raw/tháng 8.parquet") == ("s3", "lake/raw/tháng 8.parquet")
     assert arrow_location("file:/tmp/a%20b.parquet") == arrow_location("file:///tmp/a%20b.parquet") == ("file", "/tmp/a%20b.parquet")

@@ -47,7 +47,10 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "landing_usage_by_prefix": (landing.landing_usage_by_prefix, landing.LANDING_USAGE_BY_PREFIX_SQL),
     "current_mark": (landing.current_mark, landing.CURRENT_MARK_SQL),
     "late_rows_per_file": (landing.late_rows_per_file, landing.LATE_ROWS_PER_FILE_SQL),
+    "file_screen_by_footer": (landing.file_screen_by_footer, None),
+    "files_changed_after_load": (landing.files_changed_after_load, landing.FILES_CHANGED_AFTER_LOAD_SQL),
     # commit history
+    "load_run_history": (history.load_run_history, history.LOAD_RUN_HISTORY_SQL),
     "table_commit_lineage": (history.table_commit_lineage, history.TABLE_COMMIT_LINEAGE_SQL),
     "latest_two_commits": (history.latest_two_commits, history.LATEST_TWO_COMMITS_SQL),
     "commits_between": (history.commits_between, history.COMMITS_BETWEEN_SQL),

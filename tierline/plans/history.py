@@ -147,3 +147,35 @@ SELECT l.table_name, l.last_commit_at,
        (SELECT count(*) FROM cur b WHERE b.table_name = 'bronze.giao_dich' AND b.made_current_at > l.last_commit_at)::BIGINT AS waiting
 FROM last l
 """
+
+
+# ------------------------------------------------------------- load run history
+
+#: Column of the report for each loaded table.
+_LOADED = {"bronze.giao_dich": "bronze_rows", "silver.giao_dich": "silver_rows", "gold.fact_giao_dich": "fact_rows", "gold.dim_khach_hang": "customer_rows", "gold.dim_san_pham": "product_rows"}
+
+
+def load_run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per load run: start, end, batches, rows added to each table, and how it ended.
+
+    A run with an unfinished row has no end. It is failed if any of its writes
+    failed, with the error of the first, and unfinished if one never ended."""
+    log = read_table(spark, folder, "load_log").dropDuplicates(["log_id"])
+    ended = F.when(F.count("finished_at") == F.count(F.lit(1)), F.max("finished_at"))
+    added = [F.coalesce(F.sum(F.when((F.col("outcome") == "ok") & (F.col("table_name") == table), F.col("rows_added"))), F.lit(0)).cast("long").alias(name) for table, name in _LOADED.items()]
+    failed = F.min(F.when(F.col("outcome") == "failed", F.struct("log_id", "error")))
+    outcome = F.when(failed.isNotNull(), "failed").when(F.count("outcome") < F.count(F.lit(1)), "unfinished").otherwise("ok")
+    return log.groupBy("run_id").agg(
+        F.min("started_at").alias("started_at"), ended.alias("ended_at"), F.countDistinct("batch_id").alias("batches"), *added, outcome.alias("outcome"), failed["error"].alias("error")
+    )
+
+
+LOAD_RUN_HISTORY_SQL = f"""
+WITH log AS (SELECT DISTINCT ON (log_id) * FROM load_log)
+SELECT run_id, min(started_at) AS started_at, CASE WHEN bool_and(finished_at IS NOT NULL) THEN max(finished_at) END AS ended_at,
+       count(DISTINCT batch_id)::BIGINT AS batches,
+       {", ".join(f"COALESCE(sum(rows_added) FILTER (WHERE outcome = 'ok' AND table_name = '{t}'), 0)::BIGINT AS {n}" for t, n in _LOADED.items())},
+       CASE WHEN bool_or(outcome = 'failed') THEN 'failed' WHEN bool_or(outcome IS NULL) THEN 'unfinished' ELSE 'ok' END AS outcome,
+       arg_min(error, log_id) FILTER (WHERE outcome = 'failed' AND error IS NOT NULL) AS error
+FROM log GROUP BY run_id
+"""

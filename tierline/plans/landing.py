@@ -22,7 +22,8 @@ from tierline.operators.files import (
 )
 from tierline.operators.ordered import running_max
 from tierline.plans.common import LOADABLE_FILES_SQL, valid_date_sql
-from tierline.sources.tables import file_ledger, landed_rows, landing_objects
+from tierline.sources.parquet_files import footers_of_contents
+from tierline.sources.tables import file_ledger, landed_rows, landing_objects, read_table
 
 # ------------------------------------------------------------ list data files
 
@@ -289,3 +290,48 @@ SELECT m.path, m.mark_before, m.n::BIGINT AS rows,
           AND g.ngay <= m.mark_before)::BIGINT AS late_rows
 FROM marks m WHERE m.n > 0
 """
+
+
+# ------------------------------------------------------------ files by footer
+
+
+def file_screen_by_footer(spark: SparkSession, folder: str) -> DataFrame:
+    """What the footer of each uploaded file says: verdict, row groups and rows.
+
+    Finds files with lost parts or other columns before a load, without reading their data."""
+    return footers_of_contents(read_table(spark, folder, "landing_uploads").select("path", "content")).select("path", "verdict", "row_groups", "row_count")
+
+
+# ---------------------------------------------------- files changed after load
+
+
+def files_changed_after_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded files whose present content differs from the content that was loaded.
+
+    Versions of a file count in order of modified_at, then version_id. The
+    loaded one is the last version up to the latest load of the file."""
+    loaded = file_ledger(spark, folder).groupBy(F.col("ten_file").alias("path")).agg(F.max("thoi_gian").alias("loaded_at"))
+    version = F.struct("modified_at", "version_id", "etag", "size_bytes")
+    versions = read_table(spark, folder, "object_versions").join(loaded, "path")
+    newest = versions.groupBy("path", "loaded_at").agg(F.max(F.when(F.col("modified_at") <= F.col("loaded_at"), version)).alias("then"), F.max(version).alias("now"))
+    return newest.where("then.etag <> now.etag").select(
+        "path",
+        "loaded_at",
+        F.col("then.etag").alias("loaded_etag"),
+        F.col("now.etag").alias("current_etag"),
+        F.col("now.modified_at").alias("changed_at"),
+        (F.col("now.size_bytes") - F.col("then.size_bytes")).alias("size_change"),
+    )
+
+
+FILES_CHANGED_AFTER_LOAD_SQL = """
+WITH loaded AS (SELECT ten_file AS path, max(thoi_gian) AS loaded_at FROM file_ledger GROUP BY 1),
+ranked AS (
+  SELECT v.*, l.loaded_at, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, version_id DESC) AS newest,
+         row_number() OVER (PARTITION BY path, modified_at <= loaded_at ORDER BY modified_at DESC, version_id DESC) AS newest_of_side
+  FROM object_versions v JOIN loaded l USING (path)
+)
+SELECT t.path, t.loaded_at, t.etag AS loaded_etag, n.etag AS current_etag, n.modified_at AS changed_at, n.size_bytes - t.size_bytes AS size_change
+FROM ranked t JOIN ranked n ON t.path = n.path AND n.newest = 1
+WHERE t.modified_at <= t.loaded_at AND t.newest_of_side = 1 AND t.etag <> n.etag
+"""

@@ -87,10 +87,10 @@ LATENCY_ACCURACY = 10_000
 def service_latency_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p50/p95/p99 latency of successful checks per service.  A
     check without a finish time has no latency, so it is not among the n
-    ranked values."""
-    checks = distinct_checks(health_probes(spark, folder)).where(F.col("ok") & F.col("elapsed_ms").isNotNull())
-    q = F.percentile_approx("elapsed_ms", [0.5, 0.95, 0.99], LATENCY_ACCURACY)
-    return checks.groupBy("service").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+    ranked values; a service without any has n 0 and no percentiles."""
+    checks = distinct_checks(health_probes(spark, folder)).withColumn("latency", F.when(F.col("ok"), F.col("elapsed_ms")))
+    q = F.percentile_approx("latency", [0.5, 0.95, 0.99], LATENCY_ACCURACY)
+    return checks.groupBy("service").agg(F.count("latency").alias("n"), q.alias("_q")).select(
         "service", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99")
     )
 

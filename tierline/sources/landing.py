@@ -16,11 +16,11 @@ from __future__ import annotations
 
 import os
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
-from urllib.parse import quote
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from tierline import schemas
 from tierline.operators.files import unrecorded
+from tierline.sources.parquet_files import damaged, footers_of_files, list_files, open_file, read_rows
 
 OBJECT_SCHEMA = T.StructType(
     [
@@ -41,7 +42,7 @@ OBJECT_SCHEMA = T.StructType(
 
 
 # Functions of this module run on executors; ship them by value so workers
-# need nothing but pandas and pyarrow installed.
+# need nothing but pyarrow installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -72,105 +73,24 @@ class TableLanding:
         return files.withColumn("problem", F.lit(None).cast("string"))
 
 
-def arrow_location(uri: str) -> tuple[str, str]:
-    """Scheme (as pyarrow names it) and plain path of a file that Spark lists as ``uri``; S3 paths start with the bucket."""
-    scheme, path = uri.split(":", 1)
-    if scheme == "file":
-        return scheme, "/" + path.lstrip("/")
-    return ("s3" if scheme in ("s3a", "s3n") else scheme), path.removeprefix("//")
-
-
-def _open(uri: str, storage: dict | None):
-    """Open a listed file on an executor; ``storage`` holds the options of pyarrow's S3 file system."""
-    from pyarrow import fs as pafs
-
-    scheme, path = arrow_location(uri)
-    if scheme == "file":
-        return pafs.LocalFileSystem().open_input_file(path)
-    if scheme == "s3":
-        return pafs.S3FileSystem(**(storage or {})).open_input_file(path)
-    filesystem, path = pafs.FileSystem.from_uri(f"{scheme}://{quote(path)}")
-    return filesystem.open_input_file(path)
-
-
-def _edge_bytes(batches, storage):
-    """Read the first and last 4 bytes of each listed file (runs on executors)."""
-    for pdf in batches:
-        heads, tails = [], []
-        for uri, size in zip(pdf["uri"], pdf["size_bytes"]):
-            if size == 0:
-                heads.append(None)
-                tails.append(None)
-                continue
-            with _open(uri, storage) as f:
-                heads.append(f.read_at(min(4, size), 0))
-                tails.append(f.read_at(min(4, size), max(0, size - 4)))
-        yield pd.DataFrame(
-            {
-                "path": pdf["path"],
-                "size_bytes": pdf["size_bytes"],
-                "modified_at": pdf["modified_at"],
-                "head": heads,
-                "tail": tails,
-            }
-        )
-
-
-# Declared source columns with the Arrow type each must have in a landed file.
-_ARROW_TYPES = {f.name: {"bigint": "int64", "double": "double", "string": "string"}[f.dataType.simpleString()] for f in schemas.SOURCE_SCHEMA.fields}
-
-
-def _footer_problems(batches, storage):
-    """Read each file's Parquet footer (runs on executors): NULL when the file
-    opens and every declared column is present with its declared type."""
-    import pyarrow.parquet as papq
-
-    wanted = _ARROW_TYPES
-    for pdf in batches:
-        problems = []
-        for uri in pdf["uri"]:
-            try:
-                with _open(uri, storage) as f:
-                    schema = papq.ParquetFile(f).schema_arrow
-                have = {field.name: str(field.type) for field in schema}
-                wrong = [
-                    f"{name} is {have.get(name, 'missing')}"
-                    for name, arrow_type in wanted.items()
-                    if have.get(name) not in (arrow_type, "large_string" if arrow_type == "string" else arrow_type, "null")
-                ]
-                problems.append("; ".join(wrong) if wrong else None)
-            except Exception as error:  # any unreadable footer rejects the file
-                problems.append(f"unreadable footer: {error}")
-        out = pdf.drop(columns=["uri"]).copy()
-        out["problem"] = problems
-        yield out
-
-
-def _decode_problems(batches, storage):
-    """Fully decode each file (runs on executors): NULL when every page reads."""
-    import pyarrow.parquet as papq
-    for pdf in batches:
-        problems = []
-        for uri in pdf["uri"]:
-            try:
-                with _open(uri, storage) as f:
-                    file = papq.ParquetFile(f)
-                    for group in range(file.num_row_groups):
-                        file.read_row_group(group)
-                problems.append(None)
-            except Exception as error:  # any page that does not decode rejects the file
-                problems.append(f"unreadable data: {error}")
-        yield pd.DataFrame({"path": pdf["path"], "problem": problems})
+def _edge_bytes(batches: Iterator[pa.RecordBatch], storage: dict | None) -> Iterator[pa.RecordBatch]:
+    """Read the first and last 4 bytes of each listed file (runs on executors); NULL for empty files."""
+    for batch in batches:
+        edges = []
+        for uri, size in zip(batch["uri"].to_pylist(), batch["size_bytes"].to_pylist()):
+            with open_file(uri, storage) as f:
+                edges.append((f.read_at(min(4, size), 0), f.read_at(min(4, size), max(0, size - 4))) if size else (None, None))
+        heads, tails = zip(*edges) if edges else ((), ())
+        listed = [batch[c] for c in ("path", "size_bytes", "modified_at")]
+        yield pa.RecordBatch.from_arrays([*listed, pa.array(heads, pa.binary()), pa.array(tails, pa.binary())], [f.name for f in OBJECT_SCHEMA.fields])
 
 
 @dataclass
 class DirectoryLanding:
-    """A landing zone that is a directory tree of files.
+    """A landing zone that is a directory tree of files, of any names.
 
-    The listing comes from Spark's ``binaryFile`` source without reading file
-    contents; the edge bytes are read by the executors, a few bytes per file.
-    Keys are paths relative to ``root`` (e.g. ``raw/giao_dich_x.parquet``).
-    """
+    Keys are paths relative to ``root`` (e.g. ``raw/giao_dich_x.parquet``), kept
+    exactly as they are. Files are listed, checked and read by the executors."""
 
     spark: SparkSession
     root: str
@@ -178,54 +98,24 @@ class DirectoryLanding:
     storage: dict | None = None
 
     def _uri_root(self) -> str:
-        # Spark renders local paths as file:/abs/path (a single slash).
         return self.root if ":" in self.root.split("/")[0] else "file:" + os.path.abspath(self.root)
 
+    def _located(self, files: DataFrame) -> DataFrame:
+        return files.withColumn("uri", F.concat(F.lit(self._uri_root().rstrip("/") + "/"), F.col("path")))
+
     def objects(self, recorded: DataFrame | None = None) -> DataFrame:
-        base, storage = self._uri_root().rstrip("/") + "/", self.storage
-        listing = (
-            self.spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(self.root)
-            .select(
-                F.col("path").alias("uri"),
-                F.col("length").alias("size_bytes"),
-                F.col("modificationTime").alias("modified_at"),
-            )
-        )
-        keyed = listing.withColumn("path", F.expr(f"substring(uri, {len(base) + 1})"))
+        storage, listed = self.storage, list_files(self.spark, self._uri_root(), self.storage)
         if recorded is not None:
-            keyed = unrecorded(keyed, recorded)
-        probed = keyed.select("uri", "path", "size_bytes", "modified_at").mapInPandas(
-            lambda batches: _edge_bytes(batches, storage), "path string, size_bytes bigint, modified_at timestamp, head binary, tail binary"
-        )
-        return probed
+            listed = unrecorded(listed, recorded)
+        return listed.mapInArrow(lambda batches: _edge_bytes(batches, storage), OBJECT_SCHEMA)
 
     def screen(self, files: DataFrame) -> DataFrame:
-        """Add ``problem``: NULL for a file whose footer reads and whose columns
-        fit the declared schema, else why it cannot be loaded.  Footers are
-        read by the executors, one small read per file."""
-        base, storage = self._uri_root().rstrip("/") + "/", self.storage
-        with_uri = files.withColumn("uri", F.concat(F.lit(base), F.col("path")))
-        schema = T.StructType(files.schema.fields + [T.StructField("problem", T.StringType(), True)])
-        return with_uri.mapInPandas(lambda batches: _footer_problems(batches, storage), schema)
-
-    def unreadable(self, files: DataFrame) -> DataFrame:
-        """The files among ``files.path`` whose pages do not decode, with why
-        (each file read in full by one executor task)."""
-        base, storage = self._uri_root().rstrip("/") + "/", self.storage
-        with_uri = files.select("path").distinct().withColumn("uri", F.concat(F.lit(base), F.col("path")))
-        checked = with_uri.repartition(max(1, self.spark.sparkContext.defaultParallelism), "path")
-        return checked.mapInPandas(lambda batches: _decode_problems(batches, storage), "path string, problem string").where(F.col("problem").isNotNull())
+        """Add ``problem``: NULL for a file that has exactly the declared columns
+        and whose every row group decodes, else why it cannot be loaded."""
+        judged = footers_of_files(self._located(files), self.storage)
+        broken = damaged(judged.where("verdict = 'loadable'"), self.storage).select(F.col("path").alias("_path"), F.col("problem").alias("_damage"))
+        found = judged.join(broken, F.col("path") == F.col("_path"), "left")
+        return found.select(*files.columns, F.coalesce("problem", "_damage").alias("problem"))
 
     def rows(self, files: DataFrame) -> DataFrame:
-        # Only the paths of one load (not its rows) pass through the driver.
-        keys = [r.path for r in files.select("path").distinct().collect()]
-        base = self._uri_root().rstrip("/") + "/"
-        if not keys:
-            return self.spark.createDataFrame([], schemas.LANDED_SCHEMA)
-        df = self.spark.read.schema(schemas.SOURCE_SCHEMA).parquet(*[base + k for k in keys])
-        # Spark escapes this path as a URL, in which a plus sign stands for itself.
-        plain = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        key = F.substring(plain, len(base) + 1, 1 << 30)
-        return df.select(*schemas.SOURCE_COLUMNS, key.alias(schemas.FILE_PATH))
+        return read_rows(footers_of_files(self._located(files.select("path").distinct()), self.storage), self.storage)
