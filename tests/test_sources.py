@@ -57,7 +57,8 @@ def test_extract_lands_then_moves_mark(spark):
     landed, mark = extract(source, layers, os.path.join(root, "landing"), run1, mark="2025-08-16")
     assert sorted(r.ma_giao_dich for r in landed.collect()) == [3, 4]
     assert mark == "2025-08-17" and last_mark(layers) == "2025-08-17"
-    assert os.path.isdir(os.path.join(root, "landing/raw/giao_dich_20250818_090000.parquet"))
+    assert os.path.isfile(os.path.join(root, "landing/raw/giao_dich_20250818_090000.parquet"))
+    assert sorted(f for f in os.listdir(os.path.join(root, "landing/raw")) if f[0] != ".") == ["giao_dich_20250818_090000.parquet"]
     # repeating a finished run changes nothing, not even with nothing new left
     landed, again = extract(source, layers, os.path.join(root, "landing"), run1)
     assert landed.count() == 2 and again == "2025-08-17"
@@ -162,3 +163,29 @@ def test_listed_files_are_opened_on_the_right_store():
 
     assert arrow_location("s3a://lake/raw/tháng 8.parquet") == ("s3", "lake/raw/tháng 8.parquet")
     assert arrow_location("file:/tmp/a%20b.parquet") == arrow_location("file:///tmp/a%20b.parquet") == ("file", "/tmp/a%20b.parquet")
+
+
+def test_a_run_from_the_source_survives_a_stop_after_any_write(spark):
+    from tierline.layers import InjectedFailure
+    from tierline.plans.extract import run_from_source
+
+    source = _rows(spark, [1, 2], "2025-08-15").unionByName(_rows(spark, [3, 4, 4], "2025-08-17")).unionByName(_rows(spark, [5], None))
+    later = source.unionByName(_rows(spark, [6], "2025-08-18"))
+    stopped = True
+    for stop_after in (1, 2, 3, 7):
+        root = tempfile.mkdtemp(prefix="whole-run-")
+        layers = L.Layers(spark, os.path.join(root, "lake"), fail_after=stop_after)
+        landing = DirectoryLanding(spark, os.path.join(root, "landing"))
+        try:
+            run_from_source(layers, source, landing, dt.datetime(2025, 8, 18, 9), mark="2025-08-16")
+            stopped = False
+        except InjectedFailure:
+            assert layers.read(L.RUN_LOG).where("status = 'failed'").count() == 1
+        assert stopped
+        layers.fail_after = None
+        # Rows that reached the source in between come with the run after the one that finishes the first.
+        for day in (19, 20):
+            run_from_source(layers, later, landing, dt.datetime(2025, 8, day, 9), mark=None)
+        assert sorted(r.ma_giao_dich for r in layers.read(L.BRONZE).collect()) == [3, 4, 4, 6], stop_after
+        assert sorted(r.ma_giao_dich for r in layers.read(L.FACT).collect()) == [3, 4, 6]
+        assert layers.read(L.BRONZE).select("file_path").distinct().count() == 2 and last_mark(layers) == "2025-08-18"

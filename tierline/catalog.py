@@ -84,6 +84,7 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "retry_after_failure": (loads.retry_after_failure, loads.RETRY_AFTER_FAILURE_SQL),
     "reconcile_layers": (loads.reconcile_layers, loads.RECONCILE_LAYERS_SQL),
     "extract_increment": (extract.extract_increment, extract.EXTRACT_INCREMENT_SQL),
+    "run_from_source": (extract.load_from_source, extract.LOAD_FROM_SOURCE_SQL),
     "run_sql_query": (adhoc.run_sql_query, adhoc.STAR_QUERY_SQL),
     # streams
     "stream_status_log": (streaming.stream_status_log_job, monitoring.RECORD_SERVICE_STATUS_SQL),

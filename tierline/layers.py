@@ -138,9 +138,13 @@ class Layers:
             writer.partitionBy(*PARTITIONS[table]).parquet(self.path(table))
         else:
             conformed.write.mode("append").parquet(self.path(table))
+        self.written(table)
+
+    def written(self, what: str) -> None:
+        """Count a write, and stop there if a test asked for it."""
         self.writes += 1
         if self.fail_after is not None and self.writes == self.fail_after:
-            raise InjectedFailure(f"stopped after write {self.writes} ({table})")
+            raise InjectedFailure(f"stopped after write {self.writes} ({what})")
 
     def register(self, database_prefix: str = "") -> None:
         """Expose the tables in the session catalog as external tables

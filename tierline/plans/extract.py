@@ -1,11 +1,13 @@
 """Incremental extract from the operational source into the landing zone.
 
 Rows with a cursor value strictly greater than the saved high-water mark are
-landed under ``raw/giao_dich_<yyyyMMdd_HHmmss>.parquet`` with the declared
+landed as one file ``raw/giao_dich_<yyyyMMdd_HHmmss>.parquet`` with the declared
 column types, and only then is the new mark (the greatest cursor value
 landed) saved.  An empty extract lands nothing and keeps the mark.  A retry
-with the same run time overwrites its own landing folder, so rows never land
-twice.  The cursor compares as text by code point, like the source column.
+overwrites its own landing file, so rows never land twice.  The cursor compares
+as text by code point, like the source column.
+
+``run_from_source`` does the whole way from the source to the gold tables.
 """
 
 from __future__ import annotations
@@ -19,9 +21,11 @@ from pyspark.sql import functions as F
 from tierline import layers as L
 from tierline import schemas
 from tierline.functions import run_stamp
-from tierline.layers import Layers, conform
+from tierline.layers import Layers, conform, make_dirs
+from tierline.plans.loads import fresh_layers, load_run, record_run, seed_dimension
 from tierline.session import new_work_folder
-from tierline.sources.tables import landed_rows
+from tierline.sources.landing import DirectoryLanding
+from tierline.sources.tables import landed_rows, read_table
 
 DEFAULT_MARK = "2025-08-16"
 SOURCE_NAME = "giao_dich"
@@ -47,6 +51,12 @@ def landing_key(run_ts: datetime) -> str:
     return f"raw/giao_dich_{run_stamp(run_ts)}.parquet"
 
 
+def unfinished(layers: Layers, source: str = SOURCE_NAME) -> tuple[datetime, str | None, str] | None:
+    """Run time and mark range of an extract that stopped before it saved its mark (one row)."""
+    row = layers.read(L.MARKS).where((F.col("source") == source) & (F.col("status") == "started")).orderBy(F.desc("run_ts")).first()
+    return (datetime.strptime(row.run_ts, "%Y%m%d_%H%M%S"), row.after, row.mark) if row else None
+
+
 def extract(
     source: DataFrame,
     layers: Layers,
@@ -57,36 +67,61 @@ def extract(
 ) -> tuple[DataFrame | None, str | None]:
     """Land the rows of ``source`` newer than the mark (the saved one unless
     given); returns the landed rows read back (None when nothing was new) and
-    the mark in force afterwards."""
+    the mark in force afterwards.
+
+    The run time and the range of cursor values are noted before anything is
+    written. If an earlier extract stopped half-way, this call finishes it
+    first: it writes the same range to the same file, so no row lands twice and
+    none is left out."""
     layers.create()
-    target = os.path.join(landing_root, landing_key(run_ts))
-    done = layers.read(L.MARKS).where((F.col("source") == SOURCE_NAME) & (F.col("run_ts") == run_stamp(run_ts)))
+    stamp = run_stamp(run_ts)
+    done = layers.read(L.MARKS).where((F.col("source") == SOURCE_NAME) & (F.col("run_ts") == stamp) & (F.col("status") == "landed"))
     finished = done.select("mark").first()
     if finished is not None:
         # This run already landed and saved its mark: a repeat changes nothing.
-        return layers.spark.read.schema(schemas.SOURCE_SCHEMA).parquet(target), finished[0]
-    mark = mark if mark is not None else last_mark(layers)
-    rows = conform(newer_than(source, cursor, mark), schemas.SOURCE_SCHEMA)
-    # Land first (the source is read once), then take the mark from the files.
-    rows.write.mode("overwrite").parquet(target)
-    landed = layers.spark.read.schema(schemas.SOURCE_SCHEMA).parquet(target)
-    count, new_mark = landed.agg(F.count(F.lit(1)), F.max(cursor)).first()
-    if count == 0:
-        # Nothing was newer: remove the empty folder this call just wrote.
-        remove_path(layers.spark, target)
-        return None, mark
-    record = layers.spark.createDataFrame(
-        [(SOURCE_NAME, run_stamp(run_ts), new_mark, count, "landed")], schemas.MARK_LOG_SCHEMA
-    )
-    layers.write(L.MARKS, record)
-    return landed, new_mark
-
-
-def remove_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder through the session's Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+        return _landed(layers.spark, os.path.join(landing_root, landing_key(run_ts))), finished[0]
+    begun = unfinished(layers)
+    if begun:
+        run_ts, after, through = begun
+    else:
+        after = mark if mark is not None else last_mark(layers)
+        through = newer_than(source, cursor, after).agg(F.max(cursor)).first()[0]
+        if through is None:
+            return None, after
+        _note(layers, run_ts, after, through, None, "started")
+    rows = conform(newer_than(source, cursor, after).where(F.col(cursor) <= through), schemas.SOURCE_SCHEMA)
+    target = os.path.join(landing_root, landing_key(run_ts))
+    write_one_file(rows, target)
+    layers.written(target)
+    landed = _landed(layers.spark, target)
+    _note(layers, run_ts, after, through, landed.count(), "landed")
+    return landed, through
+
+
+def _landed(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schemas.SOURCE_SCHEMA).parquet(path)
+
+
+def _note(layers: Layers, run_ts: datetime, after: str | None, through: str, rows: int | None, status: str) -> None:
+    """Keep one row per extract: the later status replaces the earlier."""
+    row = [(SOURCE_NAME, run_stamp(run_ts), after, through, rows, status)]
+    layers.write(L.MARKS, layers.spark.createDataFrame(row, schemas.MARK_LOG_SCHEMA))
+
+
+def write_one_file(df: DataFrame, target: str) -> None:
+    """Write all rows as the single Parquet file ``target``, replacing it.
+
+    The rows stream through one task into a work folder; the finished file is
+    then moved, so a half-written one never appears under its key."""
+    spark = df.sparkSession
+    work = new_work_folder(spark, "landing")
+    df.repartition(1).write.parquet(work)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path
+    (part,) = [f.getPath() for f in path(work).getFileSystem(conf).listStatus(path(work)) if f.getPath().getName().startswith("part-")]
+    make_dirs(spark, os.path.dirname(target))
+    # Copies over the old file where there is one; a plain rename would not replace it everywhere.
+    jvm.org.apache.hadoop.fs.FileUtil.copy(part.getFileSystem(conf), part, path(target).getFileSystem(conf), path(target), False, True, conf)
 
 
 def extract_increment(spark: SparkSession, folder: str, mark: str = DEFAULT_MARK) -> DataFrame:
@@ -100,6 +135,58 @@ def extract_increment(spark: SparkSession, folder: str, mark: str = DEFAULT_MARK
     return landed if landed is not None else spark.createDataFrame([], schemas.SOURCE_SCHEMA)
 
 
+def run_from_source(
+    layers: Layers,
+    source: DataFrame,
+    landing: DirectoryLanding,
+    run_ts: datetime | None = None,
+    mark: str | None = None,
+    probes: DataFrame | None = None,
+) -> DataFrame:
+    """One complete run: extract, land, load every layer, log the health checks.
+
+    Returns target, rows_added and new_mark for the landing zone and each table.
+    Stops at the first error, which becomes a row of the run log, and raises
+    it. The next run finishes what this one began before it takes new rows."""
+    run_ts = run_ts or datetime.now(timezone.utc).replace(tzinfo=None)
+    layers.create()
+    try:
+        landed, new_mark = extract(source, layers, landing.root, run_ts, mark)
+        count = landed.count() if landed is not None else 0
+    except Exception as error:
+        record_run(layers, run_ts, "failed", f"{type(error).__name__}: {error}", {})
+        raise
+    added = load_run(layers, landing, run_ts, probes=probes).added
+    rows = [("landing", count, new_mark), *((table, added[table][1], new_mark) for table in L.DATA_TABLES)]
+    return layers.spark.createDataFrame(rows, "target string, rows_added long, new_mark string")
+
+
+def load_from_source(spark: SparkSession, folder: str, mark: str = DEFAULT_MARK) -> DataFrame:
+    """Run from the folder's source rows to new tables that already hold its two dimensions."""
+    layers = fresh_layers(spark)
+    seed_dimension(layers, L.CUSTOMERS, read_table(spark, folder, "dim_khach_hang"))
+    seed_dimension(layers, L.PRODUCTS, read_table(spark, folder, "dim_san_pham"))
+    landing = DirectoryLanding(spark, new_work_folder(spark, "landing-zone"))
+    source = landed_rows(spark, folder).drop(schemas.FILE_PATH)
+    return run_from_source(layers, source, landing, mark=mark, probes=read_table(spark, folder, "health_probes"))
+
+
+LOAD_FROM_SOURCE_SQL = f"""
+WITH new AS (SELECT {", ".join(schemas.SOURCE_COLUMNS)} FROM giao_dich WHERE ngay > '{DEFAULT_MARK}'),
+silver AS (
+  SELECT DISTINCT * FROM new
+  WHERE {" AND ".join(f"{c} IS NOT NULL" for c in schemas.SOURCE_COLUMNS)} AND NOT isnan(gia) AND NOT isnan(tong_tien) AND tong_tien > 0
+),
+added(target, n) AS (
+  SELECT 'landing', count(*) FROM new UNION ALL SELECT 'bronze.giao_dich', count(*) FROM new
+  UNION ALL SELECT 'silver.giao_dich', count(*) FROM silver UNION ALL SELECT 'gold.fact_giao_dich', count(*) FROM silver
+  UNION ALL SELECT 'gold.dim_khach_hang', count(DISTINCT ma_khach_hang) FROM silver s WHERE NOT EXISTS (SELECT 1 FROM dim_khach_hang d WHERE d.ma_khach_hang = s.ma_khach_hang)
+  UNION ALL SELECT 'gold.dim_san_pham', count(DISTINCT ma_san_pham) FROM silver s WHERE NOT EXISTS (SELECT 1 FROM dim_san_pham d WHERE d.ma_san_pham = s.ma_san_pham)
+)
+SELECT target, n::BIGINT AS rows_added, COALESCE((SELECT max(ngay) FROM new), '{DEFAULT_MARK}') AS new_mark FROM added
+"""
+
+
 EXTRACT_INCREMENT_SQL = f"""
 SELECT {", ".join(schemas.SOURCE_COLUMNS)} FROM giao_dich WHERE ngay > '{DEFAULT_MARK}'
 """

@@ -147,8 +147,9 @@ MARK_LOG_SCHEMA = T.StructType(
     [
         T.StructField("source", T.StringType(), False),
         T.StructField("run_ts", T.StringType(), False),
+        T.StructField("after", T.StringType(), True),
         T.StructField("mark", T.StringType(), True),
-        T.StructField("rows", T.LongType(), False),
+        T.StructField("rows", T.LongType(), True),
         T.StructField("status", T.StringType(), False),
     ]
 )
