@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.plans import adhoc, customers, extract, history, landing, loads, monitoring, quality, sales
+from tierline.plans import adhoc, customers, extract, history, landing, loads, monitoring, quality, sales, upkeep
 from tierline.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -85,6 +85,9 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "reconcile_layers": (loads.reconcile_layers, loads.RECONCILE_LAYERS_SQL),
     "extract_increment": (extract.extract_increment, extract.EXTRACT_INCREMENT_SQL),
     "run_from_source": (extract.load_from_source, extract.LOAD_FROM_SOURCE_SQL),
+    "current_transactions": (upkeep.current_transactions, upkeep.CURRENT_TRANSACTIONS_SQL),
+    "refresh_daily_sales": (upkeep.daily_sales_refreshed, upkeep.REFRESH_DAILY_SALES_SQL),
+    "undo_double_landing": (upkeep.double_landings_undone, upkeep.UNDO_DOUBLE_LANDING_SQL),
     "run_sql_query": (adhoc.run_sql_query, adhoc.STAR_QUERY_SQL),
     # streams
     "stream_status_log": (streaming.stream_status_log_job, monitoring.RECORD_SERVICE_STATUS_SQL),

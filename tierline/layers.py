@@ -38,6 +38,9 @@ RUN_LOG = "control.run_log"
 # Running revenue by segment and category, kept by the stream as per-batch parts.
 REVENUE_PARTS = "gold.revenue_segment_category_parts"
 REVENUE_TRANSACTIONS = "gold.revenue_segment_category_transactions"
+# One current row per transaction, in hash buckets; daily sales, a part for each day.
+CURRENT = "gold.current_transactions"
+DAILY_SALES = "gold.daily_sales"
 
 DATA_TABLES = [BRONZE, SILVER, FACT, CUSTOMERS, PRODUCTS]
 
@@ -79,6 +82,22 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField(schemas.BATCH_ID, T.LongType()),
         ]
     ),
+    CURRENT: T.StructType(
+        [
+            *schemas.FACT_SCHEMA.fields,
+            T.StructField("seen", T.ArrayType(T.BinaryType())),
+            T.StructField("bucket", T.LongType()),
+        ]
+    ),
+    DAILY_SALES: T.StructType(
+        [
+            T.StructField("ngay", T.StringType()),
+            T.StructField("facts", T.LongType()),
+            T.StructField("transactions", T.LongType()),
+            T.StructField("revenue", T.DecimalType(22, 2)),
+            T.StructField("part", T.StringType()),
+        ]
+    ),
 }
 
 PARTITIONS: dict[str, list[str]] = {
@@ -94,6 +113,8 @@ PARTITIONS: dict[str, list[str]] = {
     RUN_LOG: [],
     REVENUE_PARTS: [schemas.BATCH_ID],
     REVENUE_TRANSACTIONS: [schemas.BATCH_ID],
+    CURRENT: ["bucket"],
+    DAILY_SALES: ["part"],
 }
 
 
@@ -140,6 +161,13 @@ class Layers:
             conformed.write.mode("append").parquet(self.path(table))
         self.written(table)
 
+    def empty_batch(self, table: str, batch: int) -> None:
+        """Overwrite one batch with a file without rows; all other batches keep their files."""
+        columns = [f for f in SCHEMAS[table].fields if f.name != schemas.BATCH_ID]
+        nothing = self.spark.createDataFrame([], T.StructType(columns)).coalesce(1)
+        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path(table)}/{schemas.BATCH_ID}={batch}")
+        self.written(table)
+
     def written(self, what: str) -> None:
         """Count a write, and stop there if a test asked for it."""
         self.writes += 1
@@ -188,7 +216,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     for f in schema.fields:
         if f.name not in have:
             problems.append(f"missing column {f.name}")
-        elif have[f.name] != f.dataType:
+        elif have[f.name].simpleString() != f.dataType.simpleString():
             problems.append(f"column {f.name} is {have[f.name].simpleString()}, declared {f.dataType.simpleString()}")
     if problems:
         raise ValueError("rows do not fit the declared schema: " + "; ".join(problems))
