@@ -61,7 +61,13 @@ def unseen(members: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
 
 
 def with_attributes(facts: DataFrame, members: DataFrame, key: str, attributes: list[str]) -> DataFrame:
-    """Attach dimension attributes to facts by key.  The dimension side has one
-    row per key, so adaptive execution can split a hot fact key (skew join)."""
-    side = members.select(key, *[c for c in attributes if c != key])
-    return facts.join(side, key, "left")
+    """Attach dimension attributes to facts by key.
+
+    One customer, such as the account for walk-in sales, can hold a large part
+    of all facts. Adaptive execution splits the rows of such a key, but only if
+    both sides are shuffled for the join; members summed up by their key would
+    not be. The key's hash as a second condition has them shuffled again,
+    which costs little, as there is one row per member."""
+    side = members.select(F.col(key).alias("_key"), *[c for c in attributes if c != key])
+    same = (F.col(key) == F.col("_key")) & (F.xxhash64(key) == F.xxhash64("_key"))
+    return facts.join(side, same, "left").drop("_key")
