@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 #: About how many documents of each language the model is fitted on.
 SAMPLE_DOCS = 4000
 LONGEST_GRAM = 5
+#: Rows that a task counts at a time, which bounds its memory.
+_DOCS_AT_ONCE, _WORDS_AT_ONCE = 500, 2000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -139,10 +141,10 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
         counts: Counter = Counter()
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
             counts.update((lang, word) for word in _WORD.findall(text.lower()))
-        rows = [(lang, word, n) for (lang, word), n in counts.items()]
-        return pa.RecordBatch.from_pylist([dict(zip(("lang", "word", "n"), r)) for r in rows], pa.schema({"lang": pa.string(), "word": pa.string(), "n": pa.int64()}))
+        columns = [pa.array([lang for lang, _ in counts], pa.string()), pa.array([word for _, word in counts], pa.string()), pa.array(counts.values(), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "word", "n"])
 
-    counts = map_batches(sample.select("lang", "text"), count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    counts = map_batches(sample.select("lang", "text"), count, "lang string, word string, n long", _DOCS_AT_ONCE).groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [list(_entries(word)) for word in batch["word"].to_pylist()]
@@ -151,7 +153,7 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
         return pa.RecordBatch.from_arrays([pa.array(sizes.astype(np.int32)), pa.array(keys.view(np.int64)), batch["lang"].take(of_word), batch["n"].take(of_word)], ["size", "key", "lang", "n"])
 
     languages = sorted(rates)
-    entries = map_batches(counts, cut, "size int, key long, lang string, n long")
+    entries = map_batches(counts, cut, "size int, key long, lang string, n long", _WORDS_AT_ONCE)
     sums = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)) for lang in languages]
     found = entries.groupBy("size", "key").agg(*[n.alias(f"n{i}") for i, n in enumerate(sums)]).toArrow()
     if not found.num_rows:

@@ -43,13 +43,14 @@ def remainder(divisor: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor, F.lit(-1))
 
 
-def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | T.StructType) -> DataFrame:
-    """Apply `work` to every Arrow batch of every partition."""
+def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | T.StructType, at_once: int | None = None) -> DataFrame:
+    """Apply `work` to every Arrow batch of every partition, or to `at_once` of its rows at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows and (out := work(batch)) is not None:
-                yield out
+            for start in range(0, batch.num_rows, at_once or batch.num_rows):
+                if (out := work(batch.slice(start, at_once))) is not None:
+                    yield out
 
     return df.mapInArrow(run, schema)
 
