@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.plans import adhoc, customers, extract, history, landing, loads, monitoring, quality, sales, upkeep
+from tierline.plans import adhoc, customers, extract, feedback, history, landing, loads, monitoring, quality, sales, upkeep
 from tierline.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -36,6 +36,8 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "distinct_customers_per_day_approx": (customers.distinct_customers_per_day_approx, None),
     "total_quantiles_by_category_approx": (customers.total_quantiles_by_category_approx, None),
     "repeat_customers_by_month": (customers.repeat_customers_by_month, customers.REPEAT_CUSTOMERS_BY_MONTH_SQL),
+    "customer_history": (customers.customer_history, customers.CUSTOMER_HISTORY_SQL),
+    "feedback_terms": (feedback.feedback_terms, feedback.FEEDBACK_TERMS_SQL),
     # landing zone and ledger
     "list_data_files": (landing.list_data_files, landing.LIST_DATA_FILES_SQL),
     "plan_pending_batches": (landing.plan_pending_batches, landing.PLAN_PENDING_BATCHES_SQL),

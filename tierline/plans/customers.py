@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline import schemas
-from tierline.functions import finite, money_sum, month_of, valid_date
+from tierline.functions import finite, hour_of_time, money_sum, month_of, valid_date
+from tierline.operators.cleaning import drop_incomplete, keep_positive
 from tierline.operators.star import with_attributes
+from tierline.operators.versions import state_versions
 from tierline.plans.common import (
     HISTORY_MEMBERS_SQL,
     HISTORY_SILVER_SQL,
     Star,
     history_star,
+    loadable_rows,
     money_sum_sql,
     valid_date_sql,
 )
@@ -263,3 +266,44 @@ SELECT month, count(*)::BIGINT AS customers, count(*) FILTER (WHERE t >= 2)::BIG
        CAST(count(*) FILTER (WHERE t >= 2) AS DOUBLE) / count(*) AS repeat_rate
 FROM per_customer GROUP BY 1
 """
+
+
+# ------------------------------------------------------ customer history
+
+#: What the history keeps track of.
+CUSTOMER_STATE = ["dia_chi", "phan_khuc_khach_hang"]
+
+
+def customer_history_of(rows: DataFrame) -> DataFrame:
+    """Every address and segment that a customer has had, with the time each applied.
+
+    ``rows`` are transaction rows in any order, repeats allowed; those without a
+    valid date and time tell nothing and are left out. A state that returns later
+    is a new version."""
+    order = [schemas.DATE, schemas.TIME, schemas.TRANSACTION_ID, *CUSTOMER_STATE]
+    timed = rows.where(valid_date(schemas.DATE) & hour_of_time(schemas.TIME).isNotNull()).select(schemas.CUSTOMER_KEY, *order).distinct()
+    at = F.try_to_timestamp(F.concat(schemas.DATE, F.lit("T"), schemas.TIME, F.lit("Z")))
+    hour = F.concat(schemas.DATE, F.substring(schemas.TIME, 1, 2))
+    return state_versions(timed, schemas.CUSTOMER_KEY, order, CUSTOMER_STATE, at, hour)
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer history over all clean landed rows (see ``customer_history_of``)."""
+    return customer_history_of(keep_positive(drop_incomplete(loadable_rows(spark, folder))))
+
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH {HISTORY_SILVER_SQL},
+timed AS (
+  SELECT DISTINCT ma_khach_hang, ngay, thoi_gian, ma_giao_dich, dia_chi, phan_khuc_khach_hang FROM silver
+  WHERE {valid_date_sql("ngay")} AND regexp_full_match(thoi_gian, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+),
+marked AS (
+  SELECT *, lag(dia_chi) OVER w AS old_address, lag(phan_khuc_khach_hang) OVER w AS old_segment FROM timed
+  WINDOW w AS (PARTITION BY ma_khach_hang ORDER BY ngay, thoi_gian, ma_giao_dich, dia_chi, phan_khuc_khach_hang)
+),
+starts AS (SELECT * FROM marked WHERE old_address IS DISTINCT FROM dia_chi OR old_segment IS DISTINCT FROM phan_khuc_khach_hang)
+SELECT ma_khach_hang, row_number() OVER w AS version, dia_chi, phan_khuc_khach_hang,
+       CAST(ngay || ' ' || thoi_gian AS TIMESTAMP) AS valid_from, CAST(lead(ngay || ' ' || thoi_gian) OVER w AS TIMESTAMP) AS valid_to
+FROM starts WINDOW w AS (PARTITION BY ma_khach_hang ORDER BY ngay, thoi_gian, ma_giao_dich, dia_chi, phan_khuc_khach_hang)
+"""
