@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.plans import adhoc, customers, extract, feedback, history, landing, loads, monitoring, quality, sales, upkeep
+from tierline.plans import adhoc, backfill, customers, extract, feedback, full_extract, history, landing, loads, monitoring, quality, sales, upkeep
 from tierline.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -86,6 +86,8 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "retry_after_failure": (loads.retry_after_failure, loads.RETRY_AFTER_FAILURE_SQL),
     "reconcile_layers": (loads.reconcile_layers, loads.RECONCILE_LAYERS_SQL),
     "extract_increment": (extract.extract_increment, extract.EXTRACT_INCREMENT_SQL),
+    "land_full_source": (full_extract.land_full_source, None),
+    "backfill_missed_rows": (backfill.backfill_missed_rows, backfill.BACKFILL_MISSED_ROWS_SQL),
     "run_from_source": (extract.load_from_source, extract.LOAD_FROM_SOURCE_SQL),
     "current_transactions": (upkeep.current_transactions, upkeep.CURRENT_TRANSACTIONS_SQL),
     "refresh_daily_sales": (upkeep.daily_sales_refreshed, upkeep.REFRESH_DAILY_SALES_SQL),

@@ -29,6 +29,8 @@ from tierline.sources.tables import landed_rows, read_table
 
 DEFAULT_MARK = "2025-08-16"
 SOURCE_NAME = "giao_dich"
+#: Status of an extract of the whole source that has not landed all its files yet.
+IN_RANGES = "landing ranges"
 
 
 def newer_than(df: DataFrame, column: str, mark: str | None) -> DataFrame:
@@ -52,7 +54,11 @@ def landing_key(run_ts: datetime) -> str:
 
 
 def unfinished(layers: Layers, source: str = SOURCE_NAME) -> tuple[datetime, str | None, str] | None:
-    """Run time and mark range of an extract that stopped before it saved its mark (one row)."""
+    """Run time and mark range of an extract that stopped before it saved its mark (one row).
+
+    Raises an error if the whole source is only partly landed: that must be finished first, or rows would land twice."""
+    if not layers.read(L.MARKS).where((F.col("source") == source) & (F.col("status") == IN_RANGES)).isEmpty():
+        raise RuntimeError(f"the first extract of {source} has not landed all its files; repeat it before taking new rows")
     row = layers.read(L.MARKS).where((F.col("source") == source) & (F.col("status") == "started")).orderBy(F.desc("run_ts")).first()
     return (datetime.strptime(row.run_ts, "%Y%m%d_%H%M%S"), row.after, row.mark) if row else None
 
@@ -88,13 +94,13 @@ def extract(
         through = newer_than(source, cursor, after).agg(F.max(cursor)).first()[0]
         if through is None:
             return None, after
-        _note(layers, run_ts, after, through, None, "started")
+        note_extract(layers, run_stamp(run_ts), after, through, None, "started")
     rows = conform(newer_than(source, cursor, after).where(F.col(cursor) <= through), schemas.SOURCE_SCHEMA)
     target = os.path.join(landing_root, landing_key(run_ts))
     write_one_file(rows, target)
     layers.written(target)
     landed = _landed(layers.spark, target)
-    _note(layers, run_ts, after, through, landed.count(), "landed")
+    note_extract(layers, run_stamp(run_ts), after, through, landed.count(), "landed")
     return landed, through
 
 
@@ -102,9 +108,9 @@ def _landed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.SOURCE_SCHEMA).parquet(path)
 
 
-def _note(layers: Layers, run_ts: datetime, after: str | None, through: str, rows: int | None, status: str) -> None:
+def note_extract(layers: Layers, stamp: str, after: str | None, through: str | None, rows: int | None, status: str, bounds: list[int] | None = None) -> None:
     """Keep one row per extract: the later status replaces the earlier."""
-    row = [(SOURCE_NAME, run_stamp(run_ts), after, through, rows, status)]
+    row = [(SOURCE_NAME, stamp, after, through, rows, status, bounds)]
     layers.write(L.MARKS, layers.spark.createDataFrame(row, schemas.MARK_LOG_SCHEMA))
 
 

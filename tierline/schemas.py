@@ -151,5 +151,7 @@ MARK_LOG_SCHEMA = T.StructType(
         T.StructField("mark", T.StringType(), True),
         T.StructField("rows", T.LongType(), True),
         T.StructField("status", T.StringType(), False),
+        # Where the files of an extract in ranges begin; NULL for an extract of one file.
+        T.StructField("bounds", T.ArrayType(T.LongType()), True),
     ]
 )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline.operators.ranges import range_bounds, range_predicates
 from tierline.plans.extract import newer_than
 
 
@@ -41,3 +42,12 @@ def read_source(
     else:
         df = spark.read.jdbc(url, table, properties=props)
     return newer_than(df, cursor, mark)
+
+
+def read_in_ranges(spark: SparkSession, url: str, table: str, key: str, ranges: int = 16, properties: dict[str, str] | None = None) -> DataFrame:
+    """The whole table, read in parallel by ranges of a numeric key that hold about equally many rows.
+
+    A first query reads the key column alone to find the ranges. Rows without a key are read apart."""
+    props = dict(properties or {})
+    bounds = range_bounds(spark.read.jdbc(url, table, properties=props).select(key), key, ranges)
+    return spark.read.jdbc(url, table, predicates=range_predicates(key, bounds), properties=props)
