@@ -8,6 +8,7 @@ from tierline import layers as L
 from tierline import schemas
 from tierline.layers import InjectedFailure
 from tierline.plans.loads import fresh_layers, load_run, rows_added
+from tierline.plans.restore import restore_incomplete
 from tierline.plans.upkeep import refresh_daily_sales, repeated_files, undo_repeats, update_current
 from tierline.sources.landing import TableLanding
 
@@ -89,3 +90,27 @@ def test_files_landed_twice_are_taken_back(spark):
     assert undo_repeats(layers).count() == 0
     assert load_run(layers, landing(spark, files)).added[L.BRONZE] == (0, 0)  # the ledger still names them
     assert repeated_files(layers.read(L.BRONZE).limit(0), ["batch_id"]).count() == 0
+
+
+def test_rows_without_an_attribute_are_restored_once(spark):
+    def gap(values, **changed):
+        return tuple((dict(zip(schemas.SOURCE_COLUMNS, values)) | changed).values())
+
+    files = {
+        "raw/a": [row(1), gap(row(2), ten=None), gap(row(2), ten=None), gap(row(1), san_pham=None), gap(row(3), phan_hoi=None)],
+        "raw/b": [gap(row(4), ten="w"), gap(row(5), ma_khach_hang=2, ten=None), gap(row(6), ma_khach_hang=3, tuoi=None), gap(row(7, -1.0), ma_khach_hang=3, tuoi=7), gap(row(8), ma_khach_hang=None)],
+    }
+    for stop in (1, 3, None):  # after fact, after the dimensions, never
+        layers = fresh_layers(spark)
+        load_run(layers, landing(spark, files))
+        layers.fail_after = stop and layers.writes + stop
+        if stop:
+            with pytest.raises(InjectedFailure):
+                restore_incomplete(layers)
+            layers.fail_after = None
+        added = {(r.ma_giao_dich, r.ten, r.tuoi, r.file_path) for r in restore_incomplete(layers).collect()}
+        assert added == {(2, "v", 40, "raw/a"), (6, "v", 7, "raw/b")}
+        for table in (L.SILVER, L.FACT):
+            assert sorted((r.batch_id, r.ma_giao_dich) for r in layers.read(table).collect()) == [(1, 1), (1, 2), (2, 4), (2, 6)]
+        assert sorted((r.ma_khach_hang, r.tuoi, r.batch_id) for r in layers.read(L.CUSTOMERS).collect()) == [(1, 40, 1), (3, 7, 2)]
+        assert layers.read(L.PRODUCTS).count() == 1 and restore_incomplete(layers).isEmpty()

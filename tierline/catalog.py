@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.plans import adhoc, backfill, customers, extract, feedback, full_extract, history, landing, loads, monitoring, quality, sales, upkeep
+from tierline.plans import adhoc, backfill, customers, extract, feedback, full_extract, history, landing, loads, monitoring, quality, reported, restore, sales, upkeep
 from tierline.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -28,6 +28,7 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "hourly_sales_pattern": (sales.hourly_sales_pattern, sales.HOURLY_SALES_PATTERN_SQL),
     "category_month_growth": (sales.category_month_growth, sales.CATEGORY_MONTH_GROWTH_SQL),
     "average_order_value_by_month": (sales.average_order_value_by_month, sales.AVERAGE_ORDER_VALUE_BY_MONTH_SQL),
+    "revenue_as_reported": (reported.revenue_as_reported, reported.REVENUE_AS_REPORTED_SQL),
     # customers
     "customer_rfm": (customers.customer_rfm, customers.CUSTOMER_RFM_SQL),
     "top_customers": (customers.top_customers, customers.TOP_CUSTOMERS_SQL),
@@ -73,6 +74,7 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "dimension_key_conflicts": (quality.dimension_key_conflicts, quality.DIMENSION_KEY_CONFLICTS_SQL),
     "facts_without_dimension": (quality.facts_without_dimension, quality.FACTS_WITHOUT_DIMENSION_SQL),
     "nonpositive_totals_by_month": (quality.nonpositive_totals_by_month, quality.NONPOSITIVE_TOTALS_BY_MONTH_SQL),
+    "batch_boundary_effect": (quality.batch_boundary_effect, quality.BATCH_BOUNDARY_EFFECT_SQL),
     "refunds_by_category": (quality.refunds_by_category, quality.REFUNDS_BY_CATEGORY_SQL),
     # loads (each writes a new lakehouse under the shared checkpoint folder)
     "load_bronze": (loads.load_bronze, loads.LOAD_BRONZE_SQL),
@@ -91,6 +93,7 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "run_from_source": (extract.load_from_source, extract.LOAD_FROM_SOURCE_SQL),
     "current_transactions": (upkeep.current_transactions, upkeep.CURRENT_TRANSACTIONS_SQL),
     "refresh_daily_sales": (upkeep.daily_sales_refreshed, upkeep.REFRESH_DAILY_SALES_SQL),
+    "restore_incomplete_rows": (restore.restore_incomplete_rows, restore.RESTORE_INCOMPLETE_ROWS_SQL),
     "undo_double_landing": (upkeep.double_landings_undone, upkeep.UNDO_DOUBLE_LANDING_SQL),
     "run_sql_query": (adhoc.run_sql_query, adhoc.STAR_QUERY_SQL),
     # streams

@@ -13,6 +13,8 @@ from tierline.functions import money_sum, month_of, valid_date
 from tierline.operators.cleaning import FLOAT_COLUMNS, complete, positive
 from tierline.operators.files import loadable_files, number_batches
 from tierline.plans.common import (
+    FILE_BATCH_ORDER,
+    HISTORY_MEMBERS_SQL,
     HISTORY_SILVER_SQL,
     LOADABLE_FILES_SQL,
     history_silver,
@@ -372,3 +374,44 @@ FROM giao_dich g JOIN loadable l ON g.file_path = l.path
 WHERE tong_tien IS NOT NULL AND NOT isnan(tong_tien)
 GROUP BY 1
 """
+
+
+# ------------------------------------------------------ effect of batch bounds
+
+
+def batch_boundary_effect_of(rows: DataFrame, batch_order: list[str]) -> DataFrame:
+    """Dimension attributes that depend on how the rows were cut into batches.
+
+    An insert-only dimension keeps a key's first row of its first batch. One row
+    for each attribute that would differ if all rows had come in one batch."""
+    effects = []
+    for table, columns in (("dim_khach_hang", schemas.CUSTOMER_COLUMNS), ("dim_san_pham", schemas.PRODUCT_COLUMNS)):
+        key, *attributes = columns
+        first = [F.min(F.struct(*order)) for order in (batch_order + schemas.FIRST_ROW_ORDER, schemas.FIRST_ROW_ORDER)]
+        members = rows.groupBy(key).agg(first[0].alias("own"), first[1].alias("all"))
+        pairs = [F.struct(F.lit(c).alias("column_name"), F.col(f"own.{c}").cast("string").alias("per_file_value"), F.col(f"all.{c}").cast("string").alias("one_batch_value")) for c in attributes]
+        effects.append(members.select(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("key"), F.inline(F.array(*pairs))))
+    return effects[0].unionAll(effects[1]).where("per_file_value <> one_batch_value")
+
+
+def batch_boundary_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Effect of loading file by file on the dimensions of the landed history (see ``batch_boundary_effect_of``)."""
+    return batch_boundary_effect_of(loadable_rows(spark, folder).where(complete() & positive()), FILE_BATCH_ORDER)
+
+
+def _boundary_sql(table: str, members: str, columns: list[str]) -> str:
+    key, *attributes = columns
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, CAST({key} AS VARCHAR) AS key, '{c}' AS column_name, CAST(m.{c} AS VARCHAR) AS per_file_value, CAST(o.{c} AS VARCHAR) AS one_batch_value "
+        f"FROM {members} m JOIN one_{members} o USING ({key}) WHERE m.{c} <> o.{c}"
+        for c in attributes
+    )
+
+
+BATCH_BOUNDARY_EFFECT_SQL = f"""
+WITH {HISTORY_MEMBERS_SQL},
+one_customers AS (SELECT * FROM silver QUALIFY row_number() OVER (PARTITION BY ma_khach_hang ORDER BY {", ".join(schemas.FIRST_ROW_ORDER)}) = 1),
+one_products AS (SELECT * FROM silver QUALIFY row_number() OVER (PARTITION BY ma_san_pham ORDER BY {", ".join(schemas.FIRST_ROW_ORDER)}) = 1)
+{_boundary_sql("dim_khach_hang", "customers", schemas.CUSTOMER_COLUMNS)}
+UNION ALL {_boundary_sql("dim_san_pham", "products", schemas.PRODUCT_COLUMNS)}
+"""
