@@ -50,3 +50,15 @@ def test_rules_become_one_condition(spark):
 def test_only_built_in_functions(spark, sf01):
     plan = document_quality(spark, sf01)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Exchange" not in plan
+
+
+def test_running_text_of_many_languages_is_kept(spark):
+    texts = [  # written for this test
+        "Утром мы вышли из дома и пошли к реке. На берегу уже стояли лодки, а рыбаки чинили сети и говорили о погоде. Старый сосед сказал, что ветер скоро переменится. Мы сели в лодку и поплыли вниз по течению, потому что там не было волн. К вечеру небо стало тёмным, но дождь так и не начался.",
+        "Rano wyszliśmy z domu i poszliśmy nad rzekę. Na brzegu stały już łodzie, a rybacy naprawiali sieci i rozmawiali o pogodzie. Stary sąsiad powiedział, że wiatr wkrótce się zmieni. Wsiedliśmy do łodzi i popłynęliśmy w dół rzeki, bo tam nie było fal. Wieczorem niebo było ciemne, ale deszcz nie spadł.",
+        "Buổi sáng chúng tôi ra khỏi nhà và đi đến bờ sông. Ở đó có nhiều chiếc thuyền của người dân trong làng. Một ông lão nói gió sẽ đổi hướng, không nên đi xa. Chúng tôi ngồi trong thuyền và trôi theo dòng nước cho đến chiều.",
+        "WE LEFT THE HOUSE IN THE MORNING AND WALKED TO THE RIVER. BOATS LAY ON THE BANK, AND MEN SAT MENDING NETS AND TALKED OF RAIN. AN OLD NEIGHBOUR SAID THAT WIND WOULD TURN SOON. SO WE TOOK A BOAT AND WENT DOWN THE STREAM UNTIL IT WAS DARK.",
+        " ".join(f"item{i} price{i} code{i}" for i in range(30)),
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.row.doc_id for r in measured(docs).where(compile_rules()).collect()] == [0, 1, 2, 3]

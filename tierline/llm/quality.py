@@ -15,12 +15,23 @@ from pyspark.sql import functions as F
 from tierline.llm.text import SPACES, as_rows, documents
 
 REPEAT_WORDS = 5
-#: Frequent words of running text.
+#: Frequent words of running text, in lower case.
 STOP_WORDS = {
     "en": "the of and to in a is that it for on was be with as by".split(),
     "de": "der die und den von zu das mit sich des auf ist im dem nicht ein eine".split(),
     "fr": "de la le et les des en un du une que est pour qui dans sur".split(),
     "es": "de la que el en y los se del las por con para una su al lo".split(),
+    "it": "di e il che la non per un sono con".split(),
+    "pt": "de que e o do da em um para não".split(),
+    "nl": "de van het een en in is dat op te".split(),
+    "sv": "och i att det som en på är av för".split(),
+    "pl": "i w nie na się z do to że jest".split(),
+    "cs": "a v se na je že o s do to".split(),
+    "ru": "и в не на что я с он как это".split(),
+    "uk": "і в на не що з та до у це".split(),
+    "tr": "ve bir bu da için ile de çok daha olarak".split(),
+    "vi": "và của là có không được cho một các trong".split(),
+    "id": "yang dan di itu dengan untuk ini dari dalam tidak".split(),
 }
 
 
@@ -62,7 +73,7 @@ def measured(docs: DataFrame) -> DataFrame:
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.filter("words", lambda w: w.isin(sorted({w for words in STOP_WORDS.values() for w in words})))).cast("long").alias("n_stop_words"),
+        F.size(F.filter("words", lambda w: F.lower(w).isin(sorted({w for words in STOP_WORDS.values() for w in words})))).cast("long").alias("n_stop_words"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
     )
     starts = F.slice("hashes", 1, F.greatest(F.size("hashes") - (REPEAT_WORDS - 1), F.lit(0)))
