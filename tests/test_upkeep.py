@@ -114,3 +114,17 @@ def test_rows_without_an_attribute_are_restored_once(spark):
             assert sorted((r.batch_id, r.ma_giao_dich) for r in layers.read(table).collect()) == [(1, 1), (1, 2), (2, 4), (2, 6)]
         assert sorted((r.ma_khach_hang, r.tuoi, r.batch_id) for r in layers.read(L.CUSTOMERS).collect()) == [(1, 40, 1), (3, 7, 2)]
         assert layers.read(L.PRODUCTS).count() == 1 and restore_incomplete(layers).isEmpty()
+
+
+def test_files_of_a_table_do_not_grow_with_landed_files(spark):
+    files = {f"raw/{n:02}": [row(n), row(n + 100)] for n in range(30)}
+    layers = fresh_layers(spark)
+    load_run(layers, landing(spark, files))
+    load_run(layers, landing(spark, files | {"raw/99": [row(99)]}))
+    for table in (L.BRONZE, L.SILVER, L.FACT):
+        held = parts(layers, table)
+        assert list(sorted(held)) == ["load=1", "load=31"] and len([f for f in held["load=1"] if f.endswith(".parquet")]) <= 8
+        assert {r.batch_id for r in layers.read(table).collect()} == set(range(1, 32))
+    layers.register("few_files_")
+    table = spark.table("few_files_silver.giao_dich")
+    assert table.columns == [*schemas.SOURCE_COLUMNS, "batch_id"] and table.count() == 61

@@ -1,9 +1,11 @@
 """The layered tables of one lakehouse: bronze, silver, gold and control.
 
-Every table is a Parquet directory partitioned by ``batch_id`` (the load
-batch).  A batch is written with dynamic partition overwrite, so a retried
-write replaces exactly its own batches and nothing else.  Reads always use
-the declared schema, so an empty table reads as an empty DataFrame.
+Every table is a Parquet directory.  A data table has one part for each load,
+named after the load's first batch, however many batches (landed files) the load
+takes in; the rows carry their ``batch_id``.  So the number of files grows with
+the data and not with the number of landed files, and a retried load replaces
+exactly its own part.  Reads always use the declared schema, so an empty table
+reads as an empty DataFrame.
 
 The control tables are the file ledger (which landed file became which
 batch, fixed before any data of the batch is written), the load log (one row
@@ -43,6 +45,8 @@ CURRENT = "gold.current_transactions"
 DAILY_SALES = "gold.daily_sales"
 
 DATA_TABLES = [BRONZE, SILVER, FACT, CUSTOMERS, PRODUCTS]
+#: Names the parts of the data tables: the first batch of the load that wrote them, below zero for rows restored later.
+LOAD = "load"
 
 SCHEMAS: dict[str, T.StructType] = {
     BRONZE: schemas.BRONZE_SCHEMA,
@@ -100,19 +104,18 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+#: The column that each data table's files are sorted by.
+KEYS = {**dict.fromkeys([BRONZE, SILVER, FACT], schemas.TRANSACTION_ID), CUSTOMERS: schemas.CUSTOMER_KEY, PRODUCTS: schemas.PRODUCT_KEY}
+
 PARTITIONS: dict[str, list[str]] = {
-    BRONZE: [schemas.BATCH_ID],
-    SILVER: [schemas.BATCH_ID],
-    FACT: [schemas.BATCH_ID],
-    CUSTOMERS: [schemas.BATCH_ID],
-    PRODUCTS: [schemas.BATCH_ID],
+    **dict.fromkeys(DATA_TABLES, [LOAD]),
     LEDGER: [],
     LOAD_LOG: [],
     STATUS_LOG: ["run_ts"],
     MARKS: ["run_ts"],
     RUN_LOG: [],
-    REVENUE_PARTS: [schemas.BATCH_ID],
-    REVENUE_TRANSACTIONS: [schemas.BATCH_ID],
+    REVENUE_PARTS: [LOAD],
+    REVENUE_TRANSACTIONS: [LOAD],
     CURRENT: ["bucket"],
     DAILY_SALES: ["part"],
 }
@@ -148,25 +151,41 @@ class Layers:
         self._created = True
 
     def read(self, table: str) -> DataFrame:
+        if PARTITIONS[table] == [LOAD]:
+            return self.read_loads(table).drop(LOAD)
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
-    def write(self, table: str, df: DataFrame) -> None:
-        """Replace the partitions present in ``df`` (and only those); a table
-        without partitions (a log) is appended to, one file set per write."""
+    def read_loads(self, table: str) -> DataFrame:
+        """A table kept by load, with the column ``load``; a filter on it leaves the files of other loads alone."""
+        return self.spark.read.schema(T.StructType([*SCHEMAS[table].fields, T.StructField(LOAD, T.LongType())])).parquet(self.path(table))
+
+    def write(self, table: str, df: DataFrame, load: int = 0) -> None:
+        """Replace the part of one ``load``, or in other tables the partitions present
+        in ``df`` (and only those); a table without partitions (a log) is
+        appended to, one file set per write."""
         conformed = conform(df, SCHEMAS[table])
-        if PARTITIONS[table]:
+        if PARTITIONS[table] == [LOAD]:
+            conformed.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path(table)}/{LOAD}={load}")
+        elif PARTITIONS[table]:
             writer = conformed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(*PARTITIONS[table]).parquet(self.path(table))
         else:
             conformed.write.mode("append").parquet(self.path(table))
         self.written(table)
 
-    def empty_batch(self, table: str, batch: int) -> None:
-        """Overwrite one batch with a file without rows; all other batches keep their files."""
-        columns = [f for f in SCHEMAS[table].fields if f.name != schemas.BATCH_ID]
-        nothing = self.spark.createDataFrame([], T.StructType(columns)).coalesce(1)
-        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path(table)}/{schemas.BATCH_ID}={batch}")
-        self.written(table)
+    def remove_batches(self, table: str, batches: DataFrame) -> None:
+        """Take the rows of some batches (``batch_id``) out of a data table. Loads without such rows keep their files."""
+        held, batches = self.read_loads(table), F.broadcast(batches)
+        touched = [r[0] for r in held.join(batches, schemas.BATCH_ID, "left_semi").select(LOAD).distinct().collect()]
+        kept = held.where(F.col(LOAD).isin(touched)).join(batches, schemas.BATCH_ID, "left_anti")
+        left = {r[0] for r in kept.select(LOAD).distinct().collect()}
+        if left:
+            # Written beside the old files, which are replaced once all new ones are complete.
+            ordered = kept.repartitionByRange(LOAD, KEYS[table], schemas.BATCH_ID).sortWithinPartitions(LOAD, KEYS[table], schemas.BATCH_ID)
+            ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD).parquet(self.path(table))
+            self.written(table)
+        for load in sorted(set(touched) - left):
+            self.write(table, self.spark.createDataFrame([], SCHEMAS[table]).coalesce(1), load)
 
     def written(self, what: str) -> None:
         """Count a write, and stop there if a test asked for it."""
@@ -190,11 +209,11 @@ class Layers:
                 # Only the catalog entry of an external table goes; its files stay.
                 self.spark.sql(f"DROP TABLE `{db}`.`{name}`")
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            parts = ", ".join(f"`{p}`" for p in PARTITIONS[table])
-            partitioned = f" PARTITIONED BY ({parts})" if parts else ""
-            self.spark.sql(
-                f"CREATE TABLE `{db}`.`{name}` ({cols}) USING parquet{partitioned} LOCATION '{self.path(table)}'"
-            )
+            # The parts by load are no column of the table: its files are found in whatever folder they are.
+            by_load = PARTITIONS[table] == [LOAD]
+            parts = "" if by_load else ", ".join(f"`{p}`" for p in PARTITIONS[table])
+            layout = " OPTIONS (recursiveFileLookup 'true')" if by_load else f" PARTITIONED BY ({parts})" if parts else ""
+            self.spark.sql(f"CREATE TABLE `{db}`.`{name}` ({cols}) USING parquet{layout} LOCATION '{self.path(table)}'")
             if parts:
                 self.spark.sql(f"ALTER TABLE `{db}`.`{name}` RECOVER PARTITIONS")
 

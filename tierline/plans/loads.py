@@ -11,10 +11,10 @@ One run does, in order:
    its pending batches: bronze (rows of the batch's file), silver (cleaned per
    batch), the two dimensions (new keys only), then the fact table.  A table's
    pending batches are the recorded batches it has not logged.
-3. After each table's data write, one load-log row per (table, batch).
+3. After each table's data write, one load-log row per (table, batch), all in one file.
 
-Each data write replaces exactly its own batch partitions, and the
-dimensions compare only with rows of earlier batches, so a run stopped after
+Each data write replaces exactly the part that an earlier attempt of the same load
+wrote, and the dimensions compare only with earlier loads, so a run stopped after
 any write and started again ends with the same tables as an uninterrupted
 run.  A second run with nothing new adds nothing.
 """
@@ -56,32 +56,26 @@ class LoadReport:
 
 
 def sorted_for_write(df: DataFrame, key: str) -> DataFrame:
-    """Range-partition by (batch, key) and sort inside each task, so every file
-    written holds one batch in ascending key order, and a large batch is
-    still spread over many tasks."""
-    return df.repartitionByRange(BID, key).sortWithinPartitions(BID, key)
-
-
-def pending_by_table(layers: Layers, tables: list[str]) -> dict[str, list[int]]:
-    """For each table, the recorded batches it has not logged yet, from one
-    read of the ledger and one of the load log (only batch ids are collected).
-    Tables run in order within a run, so whatever a table's upstream has not
-    finished yet, it finishes first."""
-    recorded = layers.read(L.LEDGER).where(F.col(BID) > PRIOR_BATCH).select(BID).distinct()
-    done = layers.read(L.LOAD_LOG).where(F.col("status") == "ok").select("table_name", BID).distinct()
-    rows = (
-        recorded.withColumn("table_name", F.explode(F.array(*[F.lit(t) for t in tables])))
-        .join(done, ["table_name", BID], "left_anti")
-        .collect()
-    )
-    pending: dict[str, list[int]] = {t: [] for t in tables}
-    for r in rows:
-        pending[r.table_name].append(r[BID])
-    return {t: sorted(b) for t, b in pending.items()}
+    """Range-partition by (key, batch) and sort inside each task, so every file
+    written is in ascending key order, whatever number of batches it holds."""
+    return df.repartitionByRange(key, BID).sortWithinPartitions(key, BID)
+
+
+def pending_by_table(layers: Layers, tables: list[str]) -> dict[str, tuple[int, int] | None]:
+    """For each table, the first and last recorded batch that it has not logged yet; None if it has all.
+
+    Every load takes in all batches that are due and logs them at once, so the
+    pending ones are always those after the last logged. Tables run in order within
+    a run, so whatever a table's upstream has not finished yet, it finishes first."""
+    last = layers.read(L.LEDGER).agg(F.max(BID)).first()[0] or PRIOR_BATCH
+    log = layers.read(L.LOAD_LOG).where((F.col("status") == "ok") & F.col("table_name").isin(tables))
+    done = {r.table_name: r.done for r in log.groupBy("table_name").agg(F.max(BID).alias("done")).collect()}
+    firsts = {t: done.get(t, PRIOR_BATCH) + 1 for t in tables}
+    return {t: (first, last) if first <= last else None for t, first in firsts.items()}
 
 
-def _in(batches: list[int]):
-    return F.col(BID).isin(batches)
+def _in(batches: tuple[int, int]):
+    return F.col(BID).between(*batches)
 
 
 def load_history(layers: Layers, table: str) -> DataFrame:
@@ -103,47 +97,40 @@ def latest_loads(layers: Layers, table: str, k: int = 2) -> DataFrame:
 
 
 def read_increment(df: DataFrame, after: int, through: int) -> DataFrame:
-    """Rows of batches in (after, through]: a partition filter, so only those
-    batch directories are listed and read."""
+    """Rows of batches in (after, through]; files of other loads hold no such
+    ``batch_id``, so only their footers are read."""
     return df.where((F.col(BID) > after) & (F.col(BID) <= through))
 
 
-def build_bronze(layers: Layers, landing: Landing, batches: list[int]) -> DataFrame:
+def build_bronze(layers: Layers, landing: Landing, batches: tuple[int, int]) -> DataFrame:
     files = layers.read(L.LEDGER).where(_in(batches)).select("path", BID)
     rows = landing.rows(files).join(files.withColumnRenamed("path", schemas.FILE_PATH), schemas.FILE_PATH)
     return sorted_for_write(rows, schemas.TRANSACTION_ID)
 
 
-def build_silver(layers: Layers, batches: list[int]) -> DataFrame:
+def build_silver(layers: Layers, batches: tuple[int, int]) -> DataFrame:
     # Only the columns silver keeps go through the de-duplication shuffle.
     bronze = layers.read(L.BRONZE).where(_in(batches)).select(*schemas.SOURCE_COLUMNS, BID)
     return sorted_for_write(clean(bronze, [BID]), schemas.TRANSACTION_ID)
 
 
-def build_dimension(layers: Layers, table: str, batches: list[int]) -> DataFrame:
+def build_dimension(layers: Layers, table: str, batches: tuple[int, int]) -> DataFrame:
     """New members of the pending batches: each key's representative row from
     the first pending batch holding it, unless a dimension row of an earlier
-    batch already has the key (a retry never sees its own output)."""
+    load already has the key (a retry never sees its own output)."""
     silver = layers.read(L.SILVER).where(_in(batches))
     members = customer_members if table == L.CUSTOMERS else product_members
     key = schemas.CUSTOMER_KEY if table == L.CUSTOMERS else schemas.PRODUCT_KEY
     new = members(silver, [BID], keep=[BID])
-    earlier = layers.read(table).where(F.col(BID) < min(batches))
+    earlier = layers.read_loads(table).where(F.col(L.LOAD) < batches[0])
     return sorted_for_write(unseen(new, earlier, key), key)
 
 
-def build_fact(layers: Layers, batches: list[int]) -> DataFrame:
+def build_fact(layers: Layers, batches: tuple[int, int]) -> DataFrame:
     silver = layers.read(L.SILVER).where(_in(batches))
     return sorted_for_write(project_fact(silver, [BID]), schemas.TRANSACTION_ID)
 
 
-def write_counted(layers: Layers, table: str, df: DataFrame, batches: list[int]) -> dict[int, int]:
-    """Write the rows, then count them per batch in the files written."""
-    layers.write(table, df)
-    counts = dict(layers.read(table).where(_in(batches)).groupBy(BID).count().toLocalIterator())
-    return {b: counts.get(b, 0) for b in batches}
-
-
 def plan_new_batches(layers: Layers, landing: Landing, run_ts: datetime) -> DataFrame:
     """Record new loadable files in the ledger as numbered batches; return the
     rejected data objects (not loadable, not recorded)."""
@@ -165,13 +152,18 @@ def plan_new_batches(layers: Layers, landing: Landing, run_ts: datetime) -> Data
     return rejected
 
 
-def load_table(layers: Layers, table: str, df: DataFrame, batches: list[int], run_ts: datetime) -> tuple[int, int]:
-    """Write one table's rows for ``batches``, then its load-log rows; returns
-    (batches, rows added)."""
-    counts = write_counted(layers, table, df, batches)
-    log = layers.spark.createDataFrame([(table, b, run_ts, n, "ok") for b, n in counts.items()], schemas.LOAD_LOG_SCHEMA)
-    layers.write(L.LOAD_LOG, log)
-    return len(batches), sum(counts.values())
+def load_table(layers: Layers, table: str, df: DataFrame, batches: tuple[int, int], run_ts: datetime) -> tuple[int, int]:
+    """Write one table's rows for ``batches``, then its load-log rows, counted in
+    the files written; returns (batches, rows added)."""
+    layers.write(table, df, batches[0])
+    counts = layers.read_loads(table).where(F.col(L.LOAD) == batches[0]).groupBy(BID).agg(F.count(F.lit(1)).alias("n"))
+    due = layers.read(L.LEDGER).where(_in(batches)).select(BID).distinct()
+    log = due.join(counts, BID, "left").select(
+        F.lit(table).alias("table_name"), BID, F.lit(run_ts).cast("timestamp").alias("loaded_at"), F.coalesce("n", F.lit(0)).cast("bigint").alias("row_count"), F.lit("ok").alias("status")
+    )
+    layers.write(L.LOAD_LOG, log.coalesce(1))  # one file, so all batches count as loaded at once
+    logged = layers.read(L.LOAD_LOG).where((F.col("table_name") == table) & (F.col("status") == "ok") & _in(batches))
+    return tuple(logged.agg(F.count(F.lit(1)), F.sum("row_count")).first())
 
 
 def load_run(
@@ -226,7 +218,7 @@ def _run_stages(
     pending = pending_by_table(layers, todo)
     for table in todo:
         batches = pending[table]
-        if not batches:
+        if batches is None:
             added[table] = (0, 0)
             continue
         if table == L.BRONZE:

@@ -53,21 +53,16 @@ def restore_incomplete(layers: Layers) -> DataFrame:
     result = added.select(*schemas.SOURCE_COLUMNS, schemas.FILE_PATH)
     if added.isEmpty():
         return result
-    whole = _with_rest_of_batches(silver, added.drop(schemas.FILE_PATH)).checkpoint()
-    layers.write(L.FACT, project_fact(whole, [BID]))
+    # Restored rows form parts of their own: -1, -2 and so on. A stopped call has not written silver, so its part is replaced.
+    part = min(layers.read_loads(L.SILVER).agg(F.min(L.LOAD)).first()[0] or 0, 0) - 1
+    layers.write(L.FACT, project_fact(added, [BID]), part)
     for table, key, columns in ((L.CUSTOMERS, schemas.CUSTOMER_KEY, schemas.CUSTOMER_COLUMNS), (L.PRODUCTS, schemas.PRODUCT_KEY, schemas.PRODUCT_COLUMNS)):
-        dimension = layers.read(table)
-        new = unseen(first_members(added, key, columns, [BID], keep=[BID]), dimension, key)
-        layers.write(table, _with_rest_of_batches(dimension, new).checkpoint())
-    layers.write(L.SILVER, whole)
+        others = layers.read_loads(table).where(F.col(L.LOAD) != part)
+        layers.write(table, unseen(first_members(added, key, columns, [BID], keep=[BID]), others, key), part)
+    layers.write(L.SILVER, added.drop(schemas.FILE_PATH), part)
     return result
 
 
-def _with_rest_of_batches(table: DataFrame, new: DataFrame) -> DataFrame:
-    """New rows with all rows that the table has in their batches, as a write replaces whole batches."""
-    return table.join(new.select(BID).distinct(), BID, "left_semi").unionByName(new)
-
-
 def restore_incomplete_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Load every file of the folder, then restore what lacked only attributes; returns the rows added."""
     layers = fresh_layers(spark)

@@ -38,7 +38,13 @@ def _unused(layers: Layers, table: str) -> list[int]:
 
 def _log(layers: Layers, table: str, batches: list[int], status: str = "ok") -> None:
     now = datetime.now(timezone.utc).replace(tzinfo=None)
-    layers.write(L.LOAD_LOG, layers.spark.createDataFrame([(table, b, now, None, status) for b in batches], schemas.LOAD_LOG_SCHEMA))
+    layers.write(L.LOAD_LOG, layers.spark.createDataFrame([(table, b, now, None, status) for b in batches], schemas.LOAD_LOG_SCHEMA).coalesce(1))
+
+
+def _of(rows: DataFrame, batches: list[int]) -> DataFrame:
+    """Rows of these batches, of which there can be many thousands."""
+    wanted = rows.sparkSession.createDataFrame([(b,) for b in batches], f"{BID} long")
+    return rows.join(F.broadcast(wanted), BID, "left_semi")
 
 
 def row_digest() -> Column:
@@ -69,19 +75,20 @@ def update_current(layers: Layers, batches: list[int] | None = None) -> None:
     log = layers.read(L.LOAD_LOG).where(F.col("table_name") == L.CURRENT)
     begun = {r[0] for r in log.groupBy(BID).agg(F.max(F.col("status") == "ok").alias("done")).where("not done").select(BID).collect()}
     unused = _unused(layers, L.CURRENT)
-    wanted = unused if batches is None else sorted({*batches, *begun})
+    wanted, new_ones = unused if batches is None else sorted({*batches, *begun}), set(unused)
     if not wanted:
         return
-    _log(layers, L.CURRENT, [b for b in wanted if b in unused], "started")
+    _log(layers, L.CURRENT, [b for b in wanted if b in new_ones], "started")
     silver = layers.read(L.SILVER)
     if begun:
         used = log.where("status = 'ok'").select(BID).distinct()
         silver = silver.join(used.union(layers.spark.createDataFrame([(b,) for b in wanted], f"{BID} long")).distinct(), BID, "left_semi")
     else:
-        silver = silver.where(F.col(BID).isin(wanted))
-    new = newest_versions(silver).withColumn("bucket", F.pmod(F.xxhash64(schemas.TRANSACTION_ID), F.lit(BUCKETS)))
+        silver = _of(silver, wanted)
+    bucket = F.pmod(F.xxhash64(schemas.TRANSACTION_ID), F.lit(BUCKETS)).alias("bucket")
+    new = newest_versions(silver).select("*", bucket)
     if not begun:
-        touched = [r[0] for r in new.select("bucket").distinct().collect()]
+        touched = [r[0] for r in silver.select(bucket).distinct().collect()]
         both = new.unionByName(layers.read(L.CURRENT).where(F.col("bucket").isin(touched)))
         newest = F.max_by(F.struct(*schemas.FACT_COLUMNS, BID), F.col(BID)).alias("row")
         merged = both.groupBy("bucket", schemas.TRANSACTION_ID).agg(newest, F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"))
@@ -133,7 +140,7 @@ def refresh_daily_sales(layers: Layers) -> DataFrame:
     layers.create()
     batches = _unused(layers, L.DAILY_SALES)
     silver = layers.read(L.SILVER)
-    touched = silver.where(F.col(BID).isin(batches)).select("ngay").distinct().checkpoint()
+    touched = _of(silver, batches).select("ngay").distinct().checkpoint()
     held, zero = layers.read(L.DAILY_SALES).drop("part"), F.lit(0)
     before = touched.join(held, "ngay", "left").select(
         "ngay", F.coalesce("facts", zero).alias("facts_before"), F.coalesce("transactions", zero).alias("transactions_before"), F.coalesce("revenue", zero).cast("decimal(22,2)").alias("revenue_before")
@@ -155,9 +162,8 @@ def daily_sales_refreshed(spark: SparkSession, folder: str) -> DataFrame:
     numbered = number_batches(files).select("path", BID).join(pending, "path", "left")
     rows = clean(rows_of_files(landed_rows(spark, folder), numbered, [BID, "later"]).select(*schemas.SOURCE_COLUMNS, BID, "later"), [BID, "later"])
     refreshed = None
-    for now in (F.col("later").isNull(), F.col("later").isNotNull()):
-        part = rows.where(now).drop("later")
-        layers.write(L.SILVER, part)
+    for load, now in enumerate((F.col("later").isNull(), F.col("later").isNotNull()), 1):
+        layers.write(L.SILVER, rows.where(now).drop("later"), load)
         _log(layers, L.SILVER, [r[0] for r in numbered.where(now).select(BID).collect()])
         refreshed = refresh_daily_sales(layers)
     return refreshed
@@ -210,9 +216,9 @@ def undo_repeats(layers: Layers) -> DataFrame:
     not loaded again. A further call finds nothing."""
     spark = layers.spark
     found = repeated_files(layers.read(L.BRONZE), [BID]).checkpoint()
-    for row in found.join(layers.read(L.LEDGER), "path").select(BID).distinct().toLocalIterator():
-        for table in (L.FACT, L.SILVER, L.BRONZE):  # bronze last: as long as it has the rows, a stopped call is repeated
-            layers.empty_batch(table, row[0])
+    repeated = found.join(layers.read(L.LEDGER), "path").select(BID).distinct()
+    for table in (L.FACT, L.SILVER, L.BRONZE):  # bronze last: as long as it has the rows, a stopped call is repeated
+        layers.remove_batches(table, repeated)
     spark.catalog.refreshByPath(layers.root)
     return found
 

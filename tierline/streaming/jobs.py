@@ -105,15 +105,15 @@ def update_revenue(layers: Layers) -> None:
     )
     triple = [*_GROUP, schemas.TRANSACTION_ID]
     firsts = enriched.groupBy(*triple).agg(F.min(BID).alias(BID))
-    earlier = layers.read(L.REVENUE_TRANSACTIONS).where(F.col(BID) <= after)
+    earlier = layers.read_loads(L.REVENUE_TRANSACTIONS).where(F.col(L.LOAD) <= after)
     same = [firsts[c].eqNullSafe(earlier[c]) for c in triple]
-    layers.write(L.REVENUE_TRANSACTIONS, firsts.join(earlier, same, "left_anti"))
+    layers.write(L.REVENUE_TRANSACTIONS, firsts.join(earlier, same, "left_anti"), after + 1)
     new = read_increment(layers.read(L.REVENUE_TRANSACTIONS), after, through).groupBy(*_GROUP, BID).agg(F.count(F.lit(1)).alias("new_transactions"))
     sums = enriched.groupBy(*_GROUP, BID).agg(
         F.count(F.lit(1)).alias("facts"), F.sum("so_luong").cast("bigint").alias("quantity"), money_sum("tong_tien").alias("revenue")
     )
     parts = sums.join(new, [*_GROUP, BID], "left").withColumn("new_transactions", F.coalesce("new_transactions", F.lit(0)).cast("bigint"))
-    layers.write(L.REVENUE_PARTS, parts)
+    layers.write(L.REVENUE_PARTS, parts, after + 1)
     written = read_increment(layers.read(L.REVENUE_PARTS), after, through).count()
     done = [(L.REVENUE_PARTS, through, _now(), written, "ok")]
     layers.write(L.LOAD_LOG, layers.spark.createDataFrame(done, schemas.LOAD_LOG_SCHEMA))
