@@ -128,3 +128,13 @@ def test_files_of_a_table_do_not_grow_with_landed_files(spark):
     layers.register("few_files_")
     table = spark.table("few_files_silver.giao_dich")
     assert table.columns == [*schemas.SOURCE_COLUMNS, "batch_id"] and table.count() == 61
+
+
+def test_restored_rows_leave_the_files_of_loads_alone(spark):
+    gap = tuple((dict(zip(schemas.SOURCE_COLUMNS, row(2))) | {"ten": None}).values())
+    layers = fresh_layers(spark)
+    load_run(layers, landing(spark, {"raw/a": [row(1), gap]}))
+    before = parts(layers, L.SILVER)
+    assert restore_incomplete(layers).count() == 1
+    after = parts(layers, L.SILVER)
+    assert after.pop("load=-1") and after == before
