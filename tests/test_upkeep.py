@@ -7,6 +7,7 @@ import pytest
 from tierline import layers as L
 from tierline import schemas
 from tierline.layers import InjectedFailure
+from tierline.plans import upkeep
 from tierline.plans.loads import fresh_layers, load_run, rows_added
 from tierline.plans.restore import restore_incomplete
 from tierline.plans.upkeep import refresh_daily_sales, repeated_files, undo_repeats, update_current
@@ -138,3 +139,14 @@ def test_restored_rows_leave_the_files_of_loads_alone(spark):
     assert restore_incomplete(layers).count() == 1
     after = parts(layers, L.SILVER)
     assert after.pop("load=-1") and after == before
+
+
+def test_current_transactions_take_growing_portions(spark, monkeypatch):
+    portions, files = [], {f"raw/{n:02}": [row(1, 1.0 + n)] for n in range(11)}
+    own = landing(spark, files)
+    monkeypatch.setattr(upkeep, "fixture_landing", lambda *_: own)
+    update = upkeep.update_current
+    monkeypatch.setattr(upkeep, "update_current", lambda layers, batches: (portions.append(batches), update(layers, batches)))
+    (found,) = upkeep.current_transactions(spark, "", at_once=2).collect()
+    assert (found.tong_tien, found.batch_id, found.versions) == (11.0, 11, 11)
+    assert portions == [[1, 2], [3, 4], [5, 6, 7, 8], [9, 10, 11]]

@@ -98,12 +98,17 @@ def update_current(layers: Layers, batches: list[int] | None = None) -> None:
 
 
 def current_transactions(spark: SparkSession, folder: str, at_once: int = 20) -> DataFrame:
-    """The current row of every transaction of the landed history, taken in batch by batch, `at_once` in one write."""
+    """The current row of every transaction of the landed history, taken in batch by batch.
+
+    One write takes in `at_once` batches, or as many as the table has by then if
+    these are more: every write touches most buckets, so the work would grow with the square of the batches."""
     layers = fresh_layers(spark)
     load_run(layers, fixture_landing(spark, folder), stages=[L.BRONZE, L.SILVER])
-    batches = _unused(layers, L.CURRENT)
-    for at in range(0, len(batches), at_once):
-        update_current(layers, batches[at : at + at_once])
+    batches, taken = _unused(layers, L.CURRENT), 0
+    while taken < len(batches):
+        portion = batches[taken : taken + max(at_once, taken)]
+        update_current(layers, portion)
+        taken += len(portion)
     return layers.read(L.CURRENT).select(*schemas.FACT_COLUMNS, BID, F.size("seen").cast("long").alias("versions"))
 
 
