@@ -9,6 +9,7 @@ from tierline import schemas
 from tierline.layers import InjectedFailure
 from tierline.plans import upkeep
 from tierline.plans.loads import fresh_layers, load_run, rows_added
+from tierline.plans.quality import attribute_drift
 from tierline.plans.restore import restore_incomplete
 from tierline.plans.upkeep import refresh_daily_sales, repeated_files, undo_repeats, update_current
 from tierline.sources.landing import TableLanding
@@ -160,3 +161,11 @@ def test_current_transactions_take_growing_portions(spark, monkeypatch):
     (found,) = upkeep.current_transactions(spark, "", at_once=2).collect()
     assert (found.tong_tien, found.batch_id, found.versions) == (11.0, 11, 11)
     assert portions == [[1, 2], [3, 4], [5, 6, 7, 8], [9, 10, 11]]
+
+
+def test_drift_makes_rows_of_changed_values_only(spark):
+    silver = spark.createDataFrame([(1, "a", 5), (1, "a", 6), (1, "b", 6), (1, "c", 6), (2, "a", 5), (3, "x", 1)], "id long, city string, age long")
+    dimension = spark.createDataFrame([(1, "a", 5), (1, "b", 5), (2, "a", 5), (None, "x", 1)], "id long, city string, age long")
+    found = attribute_drift(silver, dimension, "id", ["city", "age"])
+    assert sorted(map(tuple, found.collect())) == [(1, "age", 1), (1, "city", 1)]
+    assert "stack(" not in found._jdf.queryExecution().toString()

@@ -190,23 +190,17 @@ WHERE ngay IS NOT NULL AND NOT COALESCE({valid_date_sql("ngay")}, false) GROUP B
 # ------------------------------------------------------- attribute drift
 
 
-def _unpivot(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    entries = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in columns)
-    return df.selectExpr(key, f"stack({len(columns)}, {entries}) AS (column_name, value)")
-
-
 def attribute_drift(silver: DataFrame, dimension: DataFrame, key: str, attributes: list[str]) -> DataFrame:
     """Per (key, attribute): how many distinct silver values of a known member
-    match none of its stored dimension rows (exact comparison)."""
-    seen = _unpivot(silver, key, attributes).distinct()
-    stored = _unpivot(dimension, key, attributes).distinct()
-    known = dimension.select(key).distinct()
-    return (
-        seen.join(known, key, "left_semi")
-        .join(stored, [key, "column_name", "value"], "left_anti")
-        .groupBy(key, "column_name")
-        .agg(F.count(F.lit(1)).alias("new_values"))
-    )
+    match none of its stored dimension rows (exact comparison).
+
+    Members buy often and change little: their states are made distinct first, and
+    only values that the dimension lacks become rows of their own."""
+    stored = dimension.groupBy(key).agg(*[F.collect_set(F.col(c).cast("string")).alias(f"_{c}") for c in attributes])
+    states = silver.select(key, *attributes).distinct().join(stored, key)
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), F.array_contains(f"_{c}", F.col(c).cast("string")).alias("stored")) for c in attributes])
+    changed = states.select(key, F.explode(F.filter(values, lambda v: ~v["stored"])).alias("v"))
+    return changed.select(key, "v.column_name", "v.value").distinct().groupBy(key, "column_name").agg(F.count(F.lit(1)).alias("new_values"))
 
 
 def customer_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
