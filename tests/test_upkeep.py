@@ -1,6 +1,7 @@
 """Incremental tables: replays, untouched parts, stops, and batches taken back."""
 
 import os
+import re
 
 import pytest
 
@@ -169,3 +170,11 @@ def test_drift_makes_rows_of_changed_values_only(spark):
     found = attribute_drift(silver, dimension, "id", ["city", "age"])
     assert sorted(map(tuple, found.collect())) == [(1, "age", 1), (1, "city", 1)]
     assert "stack(" not in found._jdf.queryExecution().toString()
+
+
+def test_digest_is_small_enough_to_compile(spark, capsys):
+    """Java interprets functions of more than 8000 bytes, which is several times slower."""
+    rows = spark.createDataFrame([row(1)], schemas.SOURCE_SCHEMA)
+    rows.select(upkeep.row_digest()).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000

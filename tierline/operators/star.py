@@ -36,7 +36,9 @@ def first_members(
     """
     keep = keep or []
     order = list(dict.fromkeys(batch_order + schemas.FIRST_ROW_ORDER))
-    fields = list(dict.fromkeys(order + attributes + keep))
+    # Rows that agree up to the last wanted column give the same member, so the columns after it need not be read.
+    wanted = {c for c in attributes + keep if c != key}
+    fields = list(dict.fromkeys(order[: max((at + 1 for at, c in enumerate(order) if c in wanted), default=1)] + attributes + keep))
     best = F.min(F.struct(*[F.col(c) for c in fields])).alias("_first")
     return (
         silver.where(F.col(key).isNotNull())

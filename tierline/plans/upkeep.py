@@ -49,8 +49,10 @@ def _of(rows: DataFrame, batches: list[int]) -> DataFrame:
 
 def row_digest() -> Column:
     """128 bits that tell rows apart by all source columns; NULL, NaN and -0.0 are told apart as equality does."""
-    values = [F.struct(F.col(c).isNull(), F.col(c) + F.lit(0.0) if c in (schemas.PRICE, schemas.TOTAL) else F.col(c)) for c in schemas.SOURCE_COLUMNS]
-    return F.unhex(F.concat(F.lpad(F.hex(F.xxhash64(*values)), 16, "0"), F.lpad(F.hex(F.xxhash64(F.lit("second"), *values)), 16, "0")))
+    values = [(F.col(c).isNull(), F.col(c) + F.lit(0.0) if c in (schemas.PRICE, schemas.TOTAL) else F.col(c)) for c in schemas.SOURCE_COLUMNS]
+    # One struct, as Spark hashes its fields in functions of their own; all columns in one function are too much for Java to compile.
+    row = F.struct(*[part.alias(f"{name}{at}") for at, pair in enumerate(values) for name, part in zip(("missing", "value"), pair)])
+    return F.unhex(F.concat(F.lpad(F.hex(F.xxhash64(row)), 16, "0"), F.lpad(F.hex(F.xxhash64(F.lit("second"), row)), 16, "0")))
 
 
 # -------------------------------------------------------- current transactions
