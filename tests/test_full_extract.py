@@ -1,5 +1,6 @@
 """A whole source landed in ranges, stopped anywhere, and rows that its mark then skips."""
 
+import itertools
 import os
 from datetime import datetime
 
@@ -11,9 +12,9 @@ from tierline import schemas
 from tierline.layers import InjectedFailure
 from tierline.operators.ranges import range_bounds, range_number, range_predicates
 from tierline.plans.backfill import land_missed
-from tierline.plans.extract import extract, last_mark
+from tierline.plans.extract import extract, last_mark, write_one_file
 from tierline.plans.full_extract import land_full_source, land_in_ranges
-from tierline.plans.loads import fresh_layers, load_run
+from tierline.plans.loads import build_bronze, fresh_layers, load_run, plan_new_batches
 from tierline.session import new_work_folder
 from tierline.sources.landing import DirectoryLanding
 from tierline.sources.tables import landed_rows
@@ -83,3 +84,21 @@ def test_missed_rows_land_once(spark):
     load_run(layers, landing, stages=[L.BRONZE])
     assert land_missed(source, layers.read(L.BRONZE), zone, datetime(2025, 9, 2)) is None and len([f for f in os.listdir(os.path.join(zone, "raw")) if f.endswith("t")]) == 2
     assert {r.ma_giao_dich for r in land_missed(source, layers.read(L.BRONZE).limit(0), zone, NOW).collect()} == {4}
+
+
+def test_landed_rows_are_not_sent_to_every_task(spark, tmp_path):
+    """One large file: the list of files may be broadcast, its rows may not."""
+    text = "repeat(cast(xxhash64(id) as string), 20)"
+    columns = [f"{'id' if t.simpleString() == 'bigint' else 'double(id)' if t.simpleString() == 'double' else text} as {n}" for n, t in schemas.SOURCE_FIELDS]
+    write_one_file(spark.range(3000).selectExpr(*columns), str(tmp_path / "raw/large.parquet"))
+    layers = fresh_layers(spark)
+    landing = DirectoryLanding(spark, str(tmp_path))
+    plan_new_batches(layers, landing, datetime(2025, 9, 1))
+    bronze = build_bronze(layers, landing, (1, 1))
+    assert len(bronze.collect()) == 3000
+    plan = bronze._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-*("))
+    for at, line in enumerate(plan):
+        if "BroadcastExchange" in line:
+            below = itertools.takewhile(lambda other: depth(other) > depth(line), plan[at + 1 :])
+            assert not any("MapInArrow" in other for other in below)

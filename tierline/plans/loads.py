@@ -104,7 +104,8 @@ def read_increment(df: DataFrame, after: int, through: int) -> DataFrame:
 
 def build_bronze(layers: Layers, landing: Landing, batches: tuple[int, int]) -> DataFrame:
     files = layers.read(L.LEDGER).where(_in(batches)).select("path", BID)
-    rows = landing.rows(files).join(files.withColumnRenamed("path", schemas.FILE_PATH), schemas.FILE_PATH)
+    # Spark cannot tell how many rows the files hold, and might else send these to every task instead of the list.
+    rows = landing.rows(files).join(F.broadcast(files.withColumnRenamed("path", schemas.FILE_PATH)), schemas.FILE_PATH)
     return sorted_for_write(rows, schemas.TRANSACTION_ID)
 
 
