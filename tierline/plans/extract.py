@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,17 +115,40 @@ def note_extract(layers: Layers, stamp: str, after: str | None, through: str | N
     layers.write(L.MARKS, layers.spark.createDataFrame(row, schemas.MARK_LOG_SCHEMA))
 
 
+def written_in_parts(df: DataFrame) -> DataFrame:
+    """The same rows, read from a work folder that all tasks have written them to as packed columns."""
+    spark = df.sparkSession
+    work = new_work_folder(spark, "parts")
+    df.write.option("compression", "zstd").parquet(work)
+    return spark.read.schema(df.schema).parquet(work)
+
+
+def join_parts(parts: DataFrame, folder: str) -> JavaObject:
+    """Write rows that lie in files as the only Parquet file of a new folder; returns its path.
+
+    One task writes the file. It reads the packed columns themselves, a small
+    part of what the rows would take if they were sent to it in a shuffle."""
+    parts.coalesce(1).write.parquet(folder)
+    jvm, conf = parts.sparkSession.sparkContext._jvm, parts.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    (part,) = [f.getPath() for f in path.getFileSystem(conf).listStatus(path) if f.getPath().getName().startswith("part-")]
+    return part
+
+
 def write_one_file(df: DataFrame, target: str) -> None:
-    """Write all rows as the single Parquet file ``target``, replacing it.
+    """Write all rows as the single Parquet file ``target``, replacing it."""
+    land_parts(written_in_parts(df), target)
 
-    The rows stream through one task into a work folder; the finished file is
-    then moved, so a half-written one never appears under its key."""
-    spark = df.sparkSession
-    work = new_work_folder(spark, "landing")
-    df.repartition(1).write.parquet(work)
+
+def land_parts(parts: DataFrame, target: str) -> None:
+    """The same for rows that lie in files already.
+
+    The file is finished in a work folder and then moved, so a half-written one
+    never appears under its key."""
+    spark = parts.sparkSession
+    part = join_parts(parts, new_work_folder(spark, "landing"))
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path
-    (part,) = [f.getPath() for f in path(work).getFileSystem(conf).listStatus(path(work)) if f.getPath().getName().startswith("part-")]
     make_dirs(spark, os.path.dirname(target))
     # Copies over the old file where there is one; a plain rename would not replace it everywhere.
     jvm.org.apache.hadoop.fs.FileUtil.copy(part.getFileSystem(conf), part, path(target).getFileSystem(conf), path(target), False, True, conf)

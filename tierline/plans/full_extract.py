@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from tierline import schemas
 from tierline.functions import run_stamp
 from tierline.layers import Layers, conform, make_dirs
 from tierline.operators.ranges import range_bounds, range_number
-from tierline.plans.extract import IN_RANGES, SOURCE_NAME, note_extract
+from tierline.plans.extract import IN_RANGES, SOURCE_NAME, join_parts, note_extract
 from tierline.session import new_work_folder
 from tierline.sources.tables import landed_rows
 
@@ -73,23 +75,31 @@ def _landed_files(spark: SparkSession, root: str, stamp: str, last: int) -> dict
 
 
 def _land_missing_files(rows: DataFrame, layers: Layers, root: str, stamp: str, bounds: list[int]) -> None:
-    """Write one file per range in parallel, beside the landing prefix, and move each to its key."""
-    spark, last = layers.spark, len(bounds) + 1
-    there = list(_landed_files(spark, root, stamp, last))
+    """Write one file per range, beside the landing prefix, and move each to its key.
+
+    All tasks write what they hold of each range; then the parts of each range
+    are joined, all ranges at once."""
+    spark = layers.spark
+    there = list(_landed_files(spark, root, stamp, len(bounds) + 1))
     numbered = conform(rows, schemas.SOURCE_SCHEMA).withColumn("range_no", range_number(schemas.TRANSACTION_ID, bounds))
     work = os.path.join(root, f"unfinished-{uuid.uuid4().hex}")
-    # A task for each range, as a hash could send several to one.
-    numbered.where(~F.col("range_no").isin(there)).repartitionById(last + 1, F.col("range_no")).write.partitionBy("range_no").parquet(work)
+    numbered.where(~F.col("range_no").isin(there)).write.partitionBy("range_no").option("compression", "zstd").parquet(f"{work}/parts")
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path
     store = path(work).getFileSystem(conf)
     make_dirs(spark, os.path.join(root, "raw"))
-    for folder in [f.getPath() for f in store.listStatus(path(work)) if f.isDirectory()]:
-        (part,) = [f.getPath() for f in store.listStatus(folder) if f.getPath().getName().startswith("part-")]
-        target = os.path.join(root, range_key(stamp, int(folder.getName().split("=")[1])))
-        if not store.rename(part, path(target)):
-            raise OSError(f"could not move a finished file to {target}")
-        layers.written(target)
+    due = sorted(int(f.getPath().getName().split("=")[1]) for f in store.listStatus(path(f"{work}/parts")) if f.isDirectory())
+
+    def joined(number: int) -> JavaObject:
+        parts = spark.read.schema(schemas.SOURCE_SCHEMA).parquet(f"{work}/parts/range_no={number}")
+        return join_parts(parts, f"{work}/range{number}")
+
+    with ThreadPoolExecutor(len(due) or 1) as pool:
+        for number, part in zip(due, pool.map(joined, due)):
+            target = os.path.join(root, range_key(stamp, number))
+            if not store.rename(part, path(target)):
+                raise OSError(f"could not move a finished file to {target}")
+            layers.written(target)
     store.delete(path(work), True)
 
 
