@@ -12,7 +12,7 @@ from tierline import schemas
 from tierline.layers import InjectedFailure
 from tierline.operators.ranges import range_bounds, range_number, range_predicates
 from tierline.plans.backfill import land_missed
-from tierline.plans.extract import extract, last_mark, write_one_file
+from tierline.plans.extract import extract, land_parts, last_mark, write_one_file, written_in_parts
 from tierline.plans.full_extract import land_full_source, land_in_ranges
 from tierline.plans.loads import build_bronze, fresh_layers, load_run, plan_new_batches
 from tierline.session import new_work_folder
@@ -102,3 +102,14 @@ def test_landed_rows_are_not_sent_to_every_task(spark, tmp_path):
         if "BroadcastExchange" in line:
             below = itertools.takewhile(lambda other: depth(other) > depth(line), plan[at + 1 :])
             assert not any("MapInArrow" in other for other in below)
+
+
+def test_one_file_is_joined_from_packed_parts(spark, tmp_path):
+    """The task that writes the file reads columns from files; no rows are sent to it."""
+    rows = spark.range(0, 1000, 1, 8).selectExpr("id % 10 as k", "if(id % 3 = 0, null, double('NaN')) as v", "repeat('x', 50) as t")
+    parts = written_in_parts(rows)
+    assert len(parts.inputFiles()) == 8 and "Exchange" not in parts.coalesce(1)._jdf.queryExecution().toString()
+    land_parts(parts, str(tmp_path / "raw/one.parquet"))
+    assert [f for f in os.listdir(tmp_path / "raw") if not f.endswith(".crc")] == ["one.parquet"]
+    landed = spark.read.parquet(str(tmp_path / "raw/one.parquet"))
+    assert landed.dtypes == rows.dtypes and landed.exceptAll(rows).isEmpty() and landed.count() == 1000

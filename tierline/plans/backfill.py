@@ -17,7 +17,7 @@ from tierline import schemas
 from tierline.functions import run_stamp
 from tierline.layers import conform
 from tierline.operators.files import rows_of_files
-from tierline.plans.extract import write_one_file
+from tierline.plans.extract import land_parts, written_in_parts
 from tierline.plans.upkeep import row_digest
 from tierline.session import new_work_folder
 from tierline.sources.tables import file_ledger, landed_rows
@@ -38,11 +38,11 @@ def land_missed(source: DataFrame, loaded: DataFrame, landing_root: str, run_ts:
 
     Run it after a load, with all loaded rows: rows that are landed but not
     loaded yet count as missed. A retry with the same ``run_ts`` replaces its file."""
-    missed = conform(missed_rows(source, loaded), schemas.SOURCE_SCHEMA).checkpoint()
+    missed = written_in_parts(conform(missed_rows(source, loaded), schemas.SOURCE_SCHEMA))
     if missed.isEmpty():
         return None
     target = os.path.join(landing_root, f"raw/giao_dich_{run_stamp(run_ts)}_missed.parquet")
-    write_one_file(missed, target)
+    land_parts(missed, target)
     return source.sparkSession.read.schema(schemas.SOURCE_SCHEMA).parquet(target)
 
 
