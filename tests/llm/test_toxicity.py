@@ -31,6 +31,10 @@ def test_odd_rows(spark):
     asked = spark.createDataFrame([(1, "such a vile grubbo"), (2, "a fine day"), (3, None), (4, ""), (None, "fine " * 200_000 + "vile grubbo")], "doc_id long, text string")
     scores = {r.row.doc_id: r.score for r in score_toxicity(asked, model).collect()}
     assert scores[1] >= 0.7 and scores[None] >= 0.7 and max(scores[2], scores[3], scores[4]) < 0.7
+    in_portions = fit(docs, labels, 10)  # more portions than one task averages
+    assert model.learned == in_portions.learned == 200
+    scores = {r.row.doc_id: r.score for r in score_toxicity(asked, in_portions).collect()}
+    assert scores[1] > max(scores[2], scores[3], scores[4])
     assert score_toxicity(asked.limit(0), model).count() == 0
     untrained = fit(docs, labels.where("toxic = 0"))
     assert isinstance(untrained, ToxicityModel) and all(r.score < 0.7 for r in score_toxicity(asked, untrained).collect())

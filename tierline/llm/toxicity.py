@@ -3,13 +3,14 @@
 Every word is the sum of two embeddings, one for the word and one for its
 first letters, each picked by hash. Filters over one, two and three words slide
 along the text, and each reports its strongest response anywhere in it, so a
-single insult in a long text counts in full. The network is trained in numpy
-on a bounded sample; its output is then shifted for each language, told by
-stop words, so that 0.7 separates the two classes best.
+single insult in a long text counts in full. Networks are trained
+in numpy on portions of all labelled texts and averaged; the output is shifted
+for each language, told by stop words, so that 0.7 separates the two classes best.
 """
 
 from __future__ import annotations
 
+import pickle
 from functools import partial
 from zlib import crc32
 
@@ -22,15 +23,17 @@ from tierline.llm.quality import STOP_WORDS
 from tierline.llm.text import documents, map_batches, map_rows, plain_words, remainder, texts
 from tierline.sources.tables import read_table
 
-#: About how many labelled documents the network is trained on, at most half of them toxic.
-SAMPLE_DOCS = 8000
+#: About how many labelled documents one task trains a network on.
+PORTION_DOCS = 8000
 THRESHOLD = 0.7
 BUCKETS, PREFIX, SIZE, FILTERS, WIDTHS = 1 << 16, 4, 8, 8, (1, 2, 3)
 _STEPS = 30_000
 _EACH = np.arange(FILTERS)
 _PART = 1 << 16
 _CACHED = 500_000
-#: Parts that the sample is calibrated in, and examples that the common dividing line counts for in each language.
+#: Networks that one task averages.
+_ADDED = 16
+#: Parts that a portion is calibrated in, and examples that the common dividing line counts for in each language.
 _FOLDS, _PRIOR = 3, 20
 _STOPS = {lang: frozenset(w.encode() for w in words) for lang, words in STOP_WORDS.items()}
 
@@ -67,6 +70,8 @@ class ToxicityModel:
         self.out = random.normal(0, 0.1, len(WIDTHS) * FILTERS).astype(np.float32)
         self.offset = np.float32(-1)
         self.shifts: dict[str, float] = {}
+        #: How many texts it has learned from.
+        self.learned = 0
 
     def _embed(self, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The embedded words at these places; zeros stand behind the end of the text."""
@@ -164,39 +169,90 @@ def _dividing_line(logits: np.ndarray, toxic: np.ndarray) -> float:
     return float(values[best] + values[min(best + 1, len(values) - 1)]) / 2
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
-    """A model of labels.toxic (0 or 1) from the texts of about `sample_docs` labelled documents at most.
+class _Average:
+    """Weighted average of trained networks. A bucket's embedding counts by the texts that hold it, a language's shift by its rarer class."""
+
+    def __init__(self, model: ToxicityModel, texts: list[np.ndarray], toxic: np.ndarray) -> None:
+        seen = [np.full((BUCKETS, 1), 1e-3), np.full((BUCKETS, 1), 1e-3)]
+        for codes in texts:
+            seen[0][np.unique(codes // BUCKETS)] += 1
+            seen[1][np.unique(codes % BUCKETS)] += 1
+        rest = [*model.filters, model.bias, model.out, model.offset, np.array([model.shifts[lang] for lang in _STOPS])]
+        self.weights = [*seen, *[len(texts)] * (len(rest) - 1), min(toxic.sum(), (~toxic).sum()) + 1e-3]
+        self.values = [model.words, model.prefixes, *rest]
+
+    def add(self, other: _Average) -> None:
+        totals = [a + b for a, b in zip(self.weights, other.weights)]
+        self.values = [((x * a + y * b) / total).astype(x.dtype) for x, a, y, b, total in zip(self.values, self.weights, other.values, other.weights, totals)]
+        self.weights = totals
+
+    def model(self) -> ToxicityModel:
+        model = ToxicityModel()
+        model.words, model.prefixes, *model.filters, model.bias, model.out, offset, shifts = self.values
+        model.offset, model.shifts = np.float32(offset), dict(zip(_STOPS, map(float, shifts)))
+        model.learned = int(self.weights[2])
+        return model
 
-    Only the sample's bucket numbers reach the driver. Without examples of
-    both classes the model stays untrained and calls nothing toxic."""
-    labels = labels.where("toxic in (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
-    counts = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
+
+def _learn(examples: list[np.ndarray], langs: list[str], toxic: np.ndarray, steps: int) -> ToxicityModel:
+    """A network trained and calibrated on these examples."""
+    model = ToxicityModel()
+    # Dividing lines come from networks that were not trained on the texts they judge.
+    logits, fold = np.zeros(len(examples)), np.arange(len(examples)) % _FOLDS
+    for held in range(min(_FOLDS, len(examples)) if len(examples) > 1 else 0):
+        judge = ToxicityModel()
+        judge.train([e for e, f in zip(examples, fold) if f != held], toxic[fold != held], steps // _FOLDS)
+        logits[fold == held] = [judge.logit(e) for e, f in zip(examples, fold) if f == held]
+    model.train(examples, toxic, steps)
+    model.calibrate(logits, langs, toxic)
+    return model
+
+
+def _untrained() -> ToxicityModel:
     model = ToxicityModel()
     model.shifts = dict.fromkeys(_STOPS, -10.0)
+    return model
+
+
+def fit(docs: DataFrame, labels: DataFrame, portion_docs: int = PORTION_DOCS) -> ToxicityModel:
+    """A model of labels.toxic (0 or 1) from the texts of all labelled documents.
+
+    They are dealt out by hash in portions of about `portion_docs`. A task trains
+    a network on each, all from the same start, and the networks are averaged.
+    Only the average reaches the driver. Without examples of both classes the
+    model stays untrained and calls nothing toxic."""
+    labels = labels.where("toxic in (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
+    counts = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
     if len(counts) < 2:
-        return model
-    most = max(sample_docs // 2, sample_docs - counts[1])
-    rate = F.when(F.col("toxic") == 1, min(1.0, sample_docs / 2 / counts[1])).otherwise(min(1.0, most / counts[0]))
-    sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < rate * (1 << 20)).dropDuplicates(["doc_id"])
+        return _untrained()
+    portions = -(-sum(counts.values()) // portion_docs)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         codes, langs = zip(*(encode(t.decode()) for t in batch["text"].to_pylist()))
-        return pa.RecordBatch.from_arrays([batch["toxic"], pa.array(langs), pa.array([c.tobytes() for c in codes], pa.binary())], ["toxic", "lang", "codes"])
-
-    rows = map_batches(texts(docs).join(F.broadcast(sample), "doc_id").select("text", "toxic"), work, "toxic int, lang string, codes binary").toArrow()
-    order = np.argsort([crc32(c) for c in rows["codes"].to_pylist()], kind="stable")  # whatever order the tasks ended in
-    examples = [np.frombuffer(rows["codes"][int(i)].as_py(), np.int64) for i in order]
-    toxic = rows["toxic"].to_numpy()[order] == 1
-    if toxic.any() and not toxic.all():
-        # Dividing lines come from networks that were not trained on the texts they judge.
-        logits, fold = np.zeros(len(examples)), np.arange(len(examples)) % _FOLDS
-        for held in range(_FOLDS):
-            judge = ToxicityModel()
-            judge.train([e for e, f in zip(examples, fold) if f != held], toxic[fold != held], _STEPS // _FOLDS)
-            logits[fold == held] = [judge.logit(e) for e, f in zip(examples, fold) if f == held]
-        model.train(examples, toxic)
-        model.calibrate(logits, [rows["lang"][int(i)].as_py() for i in order], toxic)
-    return model
+        return pa.RecordBatch.from_arrays([batch["portion"], batch["toxic"], pa.array(langs), pa.array([c.tobytes() for c in codes], pa.binary())], ["portion", "toxic", "lang", "codes"])
+
+    def learn(rows: pa.Table) -> pa.Table:
+        order = np.argsort([crc32(c) for c in rows["codes"].to_pylist()], kind="stable")  # whatever order the rows came in
+        examples = [np.frombuffer(rows["codes"][int(i)].as_py(), np.int64) for i in order]
+        toxic = rows["toxic"].to_numpy()[order] == 1
+        model = _learn(examples, [rows["lang"][int(i)].as_py() for i in order], toxic, max(_STEPS // portions, len(examples) * 5 // 4))
+        return pa.table({"portion": rows["portion"][:1], "average": pa.array([pickle.dumps(_Average(model, examples, toxic))], pa.binary())})
+
+    def add(rows: pa.Table) -> pa.Table:
+        first, *others = [rows["average"][int(i)] for i in np.argsort(rows["portion"].to_numpy())]
+        total = pickle.loads(first.as_py())
+        for other in others:
+            total.add(pickle.loads(other.as_py()))
+        return pa.table({"portion": pa.array([rows["portion"][0].as_py() // _ADDED], pa.int64()), "average": pa.array([pickle.dumps(total)], pa.binary())})
+
+    dealt = texts(docs).join(labels, "doc_id").select(F.pmod(F.xxhash64("doc_id"), F.lit(portions)).alias("portion"), "toxic", "text")
+    encoded = map_batches(dealt, work, "portion long, toxic int, lang string, codes binary")
+    averages = encoded.repartition(portions, "portion").groupBy("portion").applyInArrow(learn, "portion long, average binary")
+    left = portions
+    while left > 1:
+        averages, left = averages.groupBy(F.floor(F.col("portion") / _ADDED)).applyInArrow(add, "portion long, average binary"), -(-left // _ADDED)
+    found = [pickle.loads(row.as_py()) for row in averages.toArrow()["average"]]
+    return found[0].model() if found and found[0].weights[-1] >= 1 else _untrained()
 
 
 def _score(shared, text: str) -> tuple[float]:
