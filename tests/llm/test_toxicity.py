@@ -40,6 +40,20 @@ def test_odd_rows(spark):
     assert isinstance(untrained, ToxicityModel) and all(r.score < 0.7 for r in score_toxicity(asked, untrained).collect())
 
 
+def test_texts_are_dealt_alike_at_every_size(spark, monkeypatch):
+    """A small table of labels is not sent to all tasks either, and no task trains on two portions."""
+    plans, tasks = [], []
+    deal, follow = toxicity.map_batches, type(spark.range(1)).mapInArrow
+    monkeypatch.setattr(toxicity, "map_batches", lambda df, *rest: plans.append(df._jdf.queryExecution().executedPlan().toString()) or deal(df, *rest))
+    monkeypatch.setattr(type(spark.range(1)), "mapInArrow", lambda df, *rest: tasks.append(df) or follow(df, *rest))
+    monkeypatch.setattr(toxicity, "_STEPS", 90)
+    docs = spark.range(90).select(F.col("id").alias("doc_id"), F.concat(F.lit("day "), "id").alias("text"))
+    fit(docs, docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")), 10)
+    assert "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+    held = tasks[-1].groupBy(F.spark_partition_id()).agg(F.countDistinct("portion").alias("n")).collect()
+    assert len(held) == 9 and all(r.n == 1 for r in held)
+
+
 @pytest.mark.parametrize("words", [0, 1, 2, 3, 7, 8, 9, 50])
 def test_training_and_scoring_see_the_whole_text(monkeypatch, words):
     """Parts of seven words give the same strongest responses, at the same places, as the text in one piece."""

@@ -11,6 +11,7 @@ for each language, told by stop words, so that 0.7 separates the two classes bes
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterator
 from functools import partial
 from zlib import crc32
 
@@ -229,14 +230,19 @@ def fit(docs: DataFrame, labels: DataFrame, portion_docs: int = PORTION_DOCS) ->
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         codes, langs = zip(*(encode(t.decode()) for t in batch["text"].to_pylist()))
-        return pa.RecordBatch.from_arrays([batch["portion"], batch["toxic"], pa.array(langs), pa.array([c.tobytes() for c in codes], pa.binary())], ["portion", "toxic", "lang", "codes"])
-
-    def learn(rows: pa.Table) -> pa.Table:
-        order = np.argsort([crc32(c) for c in rows["codes"].to_pylist()], kind="stable")  # whatever order the rows came in
-        examples = [np.frombuffer(rows["codes"][int(i)].as_py(), np.int64) for i in order]
+        return pa.RecordBatch.from_arrays([batch["portion"], batch["toxic"], pa.array(langs), pa.array([c.astype(np.uint32).tobytes() for c in codes], pa.binary())], ["portion", "toxic", "lang", "codes"])
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (own := [b for b in batches if b.num_rows]):
+            return
+        rows = pa.Table.from_batches(own)
+        # Whatever order the rows came in.
+        order = np.argsort([crc32(np.frombuffer(c, np.uint32).astype(np.int64)) for c in rows["codes"].to_pylist()], kind="stable")
+        examples = [np.frombuffer(rows["codes"][int(i)].as_py(), np.uint32).astype(np.int64) for i in order]
         toxic = rows["toxic"].to_numpy()[order] == 1
         model = _learn(examples, [rows["lang"][int(i)].as_py() for i in order], toxic, max(_STEPS // portions, len(examples) * 5 // 4))
-        return pa.table({"portion": rows["portion"][:1], "average": pa.array([pickle.dumps(_Average(model, examples, toxic))], pa.binary())})
+        average = pa.array([pickle.dumps(_Average(model, examples, toxic))], pa.binary())
+        yield pa.RecordBatch.from_arrays([own[0]["portion"][:1], average], ["portion", "average"])
 
     def add(rows: pa.Table) -> pa.Table:
         first, *others = [rows["average"][int(i)] for i in np.argsort(rows["portion"].to_numpy())]
@@ -245,9 +251,11 @@ def fit(docs: DataFrame, labels: DataFrame, portion_docs: int = PORTION_DOCS) ->
             total.add(pickle.loads(other.as_py()))
         return pa.table({"portion": pa.array([rows["portion"][0].as_py() // _ADDED], pa.int64()), "average": pa.array([pickle.dumps(total)], pa.binary())})
 
-    dealt = texts(docs).join(labels, "doc_id").select(F.pmod(F.xxhash64("doc_id"), F.lit(portions)).alias("portion"), "toxic", "text")
+    # Labels grow with the documents, so they are merged with them at every size and never sent to all tasks.
+    dealt = texts(docs).join(labels.hint("merge"), "doc_id").select(F.pmod(F.xxhash64("doc_id"), F.lit(portions)).alias("portion"), "toxic", "text")
     encoded = map_batches(dealt, work, "portion long, toxic int, lang string, codes binary")
-    averages = encoded.repartition(portions, "portion").groupBy("portion").applyInArrow(learn, "portion long, average binary")
+    # A task for each portion: dealt by hash, several would share a task and others stay idle.
+    averages = encoded.repartitionById(portions, F.col("portion").cast("int")).mapInArrow(learn, "portion long, average binary")
     left = portions
     while left > 1:
         averages, left = averages.groupBy(F.floor(F.col("portion") / _ADDED)).applyInArrow(add, "portion long, average binary"), -(-left // _ADDED)
