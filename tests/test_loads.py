@@ -10,7 +10,7 @@ from conftest import data_dir
 from tierline import layers as L
 from tierline import schemas
 from tierline.layers import InjectedFailure
-from tierline.plans.loads import fixture_landing, fresh_layers, load_run, rows_added, seeded_layers
+from tierline.plans.loads import build_silver, fixture_landing, fresh_layers, load_run, rows_added, seeded_layers
 from tierline.sources.landing import TableLanding
 
 PAR1 = bytearray(b"PAR1")
@@ -55,6 +55,17 @@ def edge_landing(spark):
     return TableLanding(listing, landed)
 
 
+def test_silver_rows_are_shuffled_once(spark):
+    """One exchange brings copies together and puts the rows in ranges of the key; the files are in key order."""
+    layers = fresh_layers(spark)
+    load_run(layers, edge_landing(spark), stages=[L.BRONZE])
+    silver = build_silver(layers, (1, 2))
+    assert silver._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    layers.write(L.SILVER, silver, 1)
+    ids = [r[0] for r in layers.read(L.SILVER).coalesce(1).select(schemas.TRANSACTION_ID).collect()]
+    assert sorted(ids) == [1, 1, 1, 6, 7, 8, 9] and ids == sorted(ids)
+
+
 def test_edge_rows(spark):
     layers = fresh_layers(spark)
     report = load_run(layers, edge_landing(spark))

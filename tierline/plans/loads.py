@@ -110,9 +110,10 @@ def build_bronze(layers: Layers, landing: Landing, batches: tuple[int, int]) ->
 
 
 def build_silver(layers: Layers, batches: tuple[int, int]) -> DataFrame:
-    # Only the columns silver keeps go through the de-duplication shuffle.
     bronze = layers.read(L.BRONZE).where(_in(batches)).select(*schemas.SOURCE_COLUMNS, BID)
-    return sorted_for_write(clean(bronze, [BID]), schemas.TRANSACTION_ID)
+    # Copies agree in transaction and batch, so each range holds all copies of its rows and one shuffle does for both steps.
+    ranges = bronze.repartitionByRange(schemas.TRANSACTION_ID, BID)
+    return clean(ranges, [BID]).sortWithinPartitions(schemas.TRANSACTION_ID, BID)
 
 
 def build_dimension(layers: Layers, table: str, batches: tuple[int, int]) -> DataFrame:
